@@ -227,7 +227,8 @@ def term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.term_stats(ngram_terms(spark, tables_dir))
 
 
-def _vocabulary(spark: SparkSession, tables_dir: str):
+def vocabulary_and_counts(spark: SparkSession, tables_dir: str):
+    """Per-post term counts, the modelling vocabulary and the number of posts."""
     posts = cleaned_posts(spark, tables_dir)
     counts = features.ngram_terms(_tokens(spark, tables_dir, posts))
     n_docs = posts.select(F.count(F.lit(1))).scalar()
@@ -236,12 +237,12 @@ def _vocabulary(spark: SparkSession, tables_dir: str):
 
 def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The modelling vocabulary."""
-    return _vocabulary(spark, tables_dir)[1]
+    return vocabulary_and_counts(spark, tables_dir)[1]
 
 
 def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sublinear TF-IDF weights of the cleaned posts."""
-    counts, vocab, n_docs = _vocabulary(spark, tables_dir)
+    counts, vocab, n_docs = vocabulary_and_counts(spark, tables_dir)
     return features.tfidf(counts, vocab, n_docs)
 
 

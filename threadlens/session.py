@@ -32,9 +32,10 @@ def build_session(master: str = "local[*]", app_name: str = "threadlens",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Uses ``spark.checkpoint.dir`` as configured for the cluster and registers it
-    with the SparkContext if that has not happened yet. Raises if neither is set:
-    a reliable checkpoint must live on storage every executor can reach.
+    Uses the folder already registered with the SparkContext, else
+    ``spark.checkpoint.dir`` as configured for the cluster, else a
+    ``_checkpoints`` folder under the session's warehouse folder (where the
+    cluster keeps its tables, so every executor can reach it).
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -42,15 +43,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running this job")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+STORE_ROOT_KEY = "threadlens.store.root"
+
+
 def warehouse_root(spark: SparkSession) -> str:
-    """Default root folder for stored tables: the session's warehouse folder."""
+    """Default root folder for stored tables.
+
+    ``threadlens.store.root`` if set on the session, else a ``threadlens``
+    folder under the session's warehouse folder.
+    """
+    root = spark.conf.get(STORE_ROOT_KEY, None)
+    if root:
+        return root.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/threadlens"
 
 
