@@ -86,19 +86,14 @@ def drop_short_documents(df: DataFrame, min_chars: int = MIN_DOC_CHARS,
     return df.where(F.length(document) >= min_chars)
 
 
-def tag_cleaning_reason(raw: DataFrame, blocked_authors: DataFrame,
-                        min_chars: int = MIN_DOC_CHARS) -> DataFrame:
-    """Deduplicated raw posts with ``document``, ``post_date`` and ``reason``.
-
-    ``reason`` is ``bot``, ``short`` or ``kept``. Rows removed as duplicates are
-    not present; their number is the raw count minus this frame's count.
-    The document regexes run once here, so the cleaned posts and the report are
-    derived from the same expression.
-    """
+def tag_reasons(deduped: DataFrame, blocked_authors: DataFrame,
+                min_chars: int = MIN_DOC_CHARS) -> DataFrame:
+    """Add ``document``, ``post_date`` and ``reason`` (``bot``, ``short`` or
+    ``kept``) to raw posts that already hold one row per post id."""
     if min_chars < 0:
         raise ValueError("min_chars must be non-negative")
-    deduped = flag_blocked(dedup_posts(raw), blocked_authors)
-    with_doc = deduped.withColumn("document", document_expr())
+    flagged = flag_blocked(deduped, blocked_authors)
+    with_doc = flagged.withColumn("document", document_expr())
     reason = (F.when(F.col("_is_bot"), F.lit("bot"))
               .when(F.length("document") < min_chars, F.lit("short"))
               .otherwise(F.lit("kept")))
@@ -108,6 +103,18 @@ def tag_cleaning_reason(raw: DataFrame, blocked_authors: DataFrame,
             .drop("_is_bot"))
 
 
+def tag_cleaning_reason(raw: DataFrame, blocked_authors: DataFrame,
+                        min_chars: int = MIN_DOC_CHARS) -> DataFrame:
+    """Deduplicated raw posts with ``document``, ``post_date`` and ``reason``.
+
+    ``reason`` is ``bot``, ``short`` or ``kept``. Rows removed as duplicates are
+    not present; their number is the raw count minus this frame's count.
+    The document regexes run once here, so the cleaned posts and the report are
+    derived from the same expression.
+    """
+    return tag_reasons(dedup_posts(raw), blocked_authors, min_chars)
+
+
 def kept_posts(tagged: DataFrame) -> DataFrame:
     """The cleaned posts: raw columns, ``document`` and ``post_date`` of kept rows."""
     return tagged.where(F.col("reason") == "kept").select(*schema.CLEAN_POST_COLUMNS)

@@ -30,6 +30,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("slot", T.StringType()),
     T.StructField("row_count", T.LongType()),
     T.StructField("committed_at", T.DoubleType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 
 
@@ -58,8 +59,12 @@ def latest_commit(spark: SparkSession, root: str, name: str):
     return rows[0] if rows else None
 
 
-def write_table(df: DataFrame, root: str, name: str) -> int:
-    """Replace table ``name`` under ``root`` with ``df``; return the rows written."""
+def write_table(df: DataFrame, root: str, name: str, batch_id: int | None = None) -> int:
+    """Replace table ``name`` under ``root`` with ``df``; return the rows written.
+
+    ``batch_id`` records which micro-batch produced the version, so a stream can
+    tell whether a replayed batch was already applied (see :func:`applied`).
+    """
     spark = df.sparkSession
     last = latest_commit(spark, root, name)
     slot = SLOTS[0] if last is None or last.slot == SLOTS[1] else SLOTS[1]
@@ -67,12 +72,18 @@ def write_table(df: DataFrame, root: str, name: str) -> int:
     df.write.mode("overwrite").parquet(target)
     rows = spark.read.parquet(target).count()
     seq = 0 if last is None else last.seq + 1
-    commit = spark.createDataFrame([(seq, slot, rows, time.time())], _LOG_SCHEMA)
+    commit = spark.createDataFrame([(seq, slot, rows, time.time(), batch_id)], _LOG_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(f"{_table_dir(root, name)}/_log")
     log.info("stored %-14s %s rows", name, rows)
     return rows
 
 
+def applied(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
+    """Whether the latest version of a table already includes ``batch_id``."""
+    last = latest_commit(spark, root, name)
+    return last is not None and last.batch_id is not None and last.batch_id >= batch_id
+
+
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the last committed version of a stored table, types intact."""
     last = latest_commit(spark, root, name)
