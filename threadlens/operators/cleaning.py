@@ -142,11 +142,12 @@ def cleaning_report(raw: DataFrame, tagged: DataFrame) -> DataFrame:
     """
     n_input = raw.select(F.count(F.lit(1))).scalar()
     counts = tagged.agg(F.count(F.lit(1)).alias("_n_unique"), *_reason_counts())
-    return counts.select(
-        n_input.cast("long").alias("n_input"),
-        (n_input - F.col("_n_unique")).cast("long").alias("n_duplicate"),
+    with_input = counts.select(n_input.cast("long").alias("n_input"), "*")
+    return with_input.select(
+        "n_input",
+        (F.col("n_input") - F.col("_n_unique")).cast("long").alias("n_duplicate"),
         "n_bot", "n_short", "n_kept",
-        _pct(F.col("n_kept"), n_input).alias("pct_kept"),
+        _pct(F.col("n_kept"), F.col("n_input")).alias("pct_kept"),
     )
 
 

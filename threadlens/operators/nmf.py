@@ -50,7 +50,7 @@ TOL = 1e-4
 SEED = 42
 TOP_TERMS = 8
 OVERSAMPLE = 10
-POWER_ITERS = 5
+POWER_ITERS = 3
 W_SWEEPS = 60
 H_SWEEPS = 10
 CHUNK = 128

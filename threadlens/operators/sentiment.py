@@ -164,12 +164,18 @@ def _scored_hits(posts: DataFrame, rules: Rules, id_col: str, title: str, body:
             g("_caps", -1).alias("c1"), g("_caps", -2).alias("c2"), g("_caps", -3).alias("c3"),
             g("_low", 1).alias("n1"), g("_low", 2).alias("n2"))
 
-    ctx = F.filter(F.transform("_low", context), lambda c: c["w"].isin(candidates))
-    exploded = staged.select(
+    n_tok = F.size("_low")
+    positions = F.filter(F.sequence(F.lit(0), F.greatest(n_tok - 1, F.lit(0))),
+                         lambda i: (i < n_tok) & F.get(F.col("_low"), i).isin(candidates))
+    ctx = F.transform(positions, lambda i: context(None, i))
+    # Everything that reads whole token arrays is computed once per post, before
+    # the explode, so each hit row carries only scalars and its own context.
+    per_post = staged.select(
         id_col, "_n_excl", "_n_q", cap_diff.alias("_cap_diff"),
         first_contrast.alias("_contrast"), contrast_factor.alias("_contrast_factor"),
-        F.explode_outer(ctx).alias("_c"))
-    return exploded
+        ctx.alias("_ctx"))
+    return per_post.select(id_col, "_n_excl", "_n_q", "_cap_diff", "_contrast", "_contrast_factor",
+                           F.explode_outer("_ctx").alias("_c"))
 
 
 def sentiment_score(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, emoji: DataFrame,
