@@ -6,8 +6,8 @@ Two passes over the term occurrences:
    in the JVM with at most 1/support counters per partition) names every term
    whose share of all occurrences exceeds ``support``, plus some false
    positives;
-2. only those candidates, at most 1/support of them and so safe to broadcast,
-   are counted exactly.
+2. only those candidates, at most 1/support of them, are counted exactly, in
+   the same pass that counts all occurrences.
 
 Every term at or above ``report_share`` is reported with its exact count, so
 the estimate error is zero and no term below ``report_share`` is reported.
@@ -41,8 +41,14 @@ def heavy_terms(tokens: DataFrame, report_share: float = REPORT_SHARE,
     candidates = sorted(set(found[0][0])) if found else []
     if not candidates:
         return spark.createDataFrame([], "term string, cf_estimate bigint")
-    cand = spark.createDataFrame([(c,) for c in candidates], "term string")
-    total = occ.select(F.count(F.lit(1))).scalar()
-    counted = (occ.join(F.broadcast(cand), "term")
-               .groupBy("term").agg(F.count(F.lit(1)).cast("long").alias("cf_estimate")))
-    return counted.where(F.col("cf_estimate") >= F.lit(report_share) * total)
+    # one pass: exact counts of the candidates (a hash-set test, at most
+    # 1/support literals) and the total, from the non-candidate remainder
+    tagged = occ.select(F.when(F.col("term").isin(candidates), F.col("term")).alias("term"))
+    counted = tagged.groupBy("term").agg(F.count(F.lit(1)).cast("long").alias("cf_estimate")).persist()
+    try:
+        total = counted.agg(F.sum("cf_estimate")).first()[0] or 0
+        rows = counted.where(F.col("term").isNotNull()).collect()
+    finally:
+        counted.unpersist()
+    keep = [(r.term, r.cf_estimate) for r in rows if r.cf_estimate >= report_share * total]
+    return spark.createDataFrame(keep, "term string, cf_estimate bigint")

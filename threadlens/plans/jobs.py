@@ -228,11 +228,19 @@ def term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vocabulary_and_counts(spark: SparkSession, tables_dir: str):
-    """Per-post term counts, the modelling vocabulary and the number of posts."""
+    """Per-post term counts, the modelling vocabulary and the number of posts.
+
+    The number of posts is taken by one count action and used as a literal, so
+    the cleaning is not re-planned inside every branch that needs it.
+    """
+    from threadlens.plans.topics import local_vocabulary
+
     posts = cleaned_posts(spark, tables_dir)
     counts = features.ngram_terms(_tokens(spark, tables_dir, posts))
-    n_docs = posts.select(F.count(F.lit(1))).scalar()
-    return counts, features.build_vocabulary(features.term_stats(counts), n_docs), n_docs
+    n_docs = posts.count()
+    vocab = local_vocabulary(spark, features.build_vocabulary(features.term_stats(counts), n_docs),
+                             features.MAX_FEATURES)
+    return counts, vocab, n_docs
 
 
 def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:

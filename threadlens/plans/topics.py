@@ -32,7 +32,7 @@ class TopicModel:
     factors: DataFrame         # (topic_id, term_id, weight)
 
 
-def _local_vocabulary(spark: SparkSession, vocabulary: DataFrame, cap: int) -> DataFrame:
+def local_vocabulary(spark: SparkSession, vocabulary: DataFrame, cap: int) -> DataFrame:
     """Materialise the capped vocabulary once, so later joins do not re-run the
     corpus statistics. It has at most ``cap`` rows by construction."""
     rows = bounded_rows(vocabulary, cap, "vocabulary")
@@ -47,7 +47,7 @@ def build_matrix(posts: DataFrame, stop_words: DataFrame,
     counts = features.ngram_terms(features.tokenize(posts, stop_words)).persist(
         StorageLevel.MEMORY_AND_DISK)
     n_docs = posts.count()
-    vocab = _local_vocabulary(
+    vocab = local_vocabulary(
         spark, features.build_vocabulary(features.term_stats(counts), n_docs, min_df, max_df,
                                          max_features), max_features)
     matrix = nmf.prepare_matrix(features.pack_rows(features.tfidf(counts, vocab, n_docs)))

@@ -17,7 +17,7 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -69,8 +69,9 @@ def write_table(df: DataFrame, root: str, name: str, batch_id: int | None = None
     last = latest_commit(spark, root, name)
     slot = SLOTS[0] if last is None or last.slot == SLOTS[1] else SLOTS[1]
     target = f"{_table_dir(root, name)}/{slot}"
-    df.write.mode("overwrite").parquet(target)
-    rows = spark.read.parquet(target).count()
+    written = Observation(f"rows_{name}")
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
+    rows = int(written.get["rows"])
     seq = 0 if last is None else last.seq + 1
     commit = spark.createDataFrame([(seq, slot, rows, time.time(), batch_id)], _LOG_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(f"{_table_dir(root, name)}/_log")
