@@ -74,6 +74,8 @@ def fit_topic_model(posts: DataFrame, stop_words: DataFrame, k: int = nmf.N_TOPI
     fit = nmf.fit_nmf(matrix, n_terms, k, max_iter, tol, seed)
     log.info("nmf: %s topics, %s iterations, error %.4f", k, fit.n_iter,
              fit.trace[-1][1] if fit.trace else float("nan"))
+    # later reads of the matrix come from its checkpoint files, so the cache can go
+    matrix.unpersist()
     doc_topics = all_doc_topics(posts, nmf.document_topics(matrix, fit.h), k)
     factors = nmf.factor_table(spark, fit.h)
     labels = nmf.topic_top_terms(factors, vocab, top_terms)

@@ -40,3 +40,24 @@ def merge_new_posts(stored: DataFrame, batch: DataFrame) -> DataFrame:
 def mark_stored(merged: DataFrame) -> DataFrame:
     """Rows of a merge result as they will be stored: every row now counts as stored."""
     return merged.withColumn("from_batch", F.lit(False))
+
+
+def merge_batch_into_store(batch: DataFrame, root: str, name: str = "posts_merged") -> DataFrame:
+    """Insert a landed batch's unseen ids into the stored table and replace it.
+
+    The stored table holds the ``MERGED_COLUMNS``; rows already there are never
+    updated, so applying the same batch twice leaves the table as it was.
+    Returns the stored table after the merge.
+    """
+    from threadlens.sources import store
+
+    spark = batch.sparkSession
+    current = store.load_table(spark, root, name)
+    as_records = current.select(F.col("post_id").alias("id"), "subreddit", "score",
+                                F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
+                                "ingest_seq", "from_batch")
+    stored_ids = as_records.select("id")
+    unseen = batch.join(stored_ids, "id", "left_anti")
+    inserted = _project(_first_per_id(unseen), from_batch=True)
+    store.write_table(current.unionByName(inserted), root, name)
+    return store.load_table(spark, root, name)
