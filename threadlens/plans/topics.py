@@ -42,27 +42,34 @@ def local_vocabulary(spark: SparkSession, vocabulary: DataFrame, cap: int) -> Da
 def build_matrix(posts: DataFrame, stop_words: DataFrame,
                  max_features: int = features.MAX_FEATURES, min_df: int = features.MIN_DF,
                  max_df: float = features.MAX_DF):
-    """Vocabulary, checkpointed sparse TF-IDF rows and the number of posts."""
+    """Vocabulary, checkpointed sparse TF-IDF rows and the number of posts.
+
+    Every post gets a row, an empty one when it has no vocabulary term, so the
+    fitted model assigns every post without going back to the posts table. The
+    posts are cached only while the matrix is built; afterwards everything
+    reads the checkpoint.
+    """
     spark = posts.sparkSession
-    counts = features.ngram_terms(features.tokenize(posts, stop_words)).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    n_docs = posts.count()
-    vocab = local_vocabulary(
-        spark, features.build_vocabulary(features.term_stats(counts), n_docs, min_df, max_df,
-                                         max_features), max_features)
-    matrix = nmf.prepare_matrix(features.pack_rows(features.tfidf(counts, vocab, n_docs)))
-    counts.unpersist()
+    posts = posts.select("post_id", "document").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = features.ngram_terms(features.tokenize(posts, stop_words)).persist(
+            StorageLevel.MEMORY_AND_DISK)
+        n_docs = posts.count()
+        vocab = local_vocabulary(
+            spark, features.build_vocabulary(features.term_stats(counts), n_docs, min_df, max_df,
+                                             max_features), max_features)
+        packed = features.pack_rows(features.tfidf(counts, vocab, n_docs))
+        rows = posts.select("post_id").join(packed, "post_id", "left").select(
+            "post_id",
+            F.coalesce("term_ids", F.array().cast("array<int>")).alias("term_ids"),
+            F.coalesce("weights", F.array().cast("array<double>")).alias("weights"))
+        matrix = nmf.prepare_matrix(rows)
+        counts.unpersist()
+    finally:
+        posts.unpersist()
     return vocab, matrix, n_docs
 
 
-def all_doc_topics(posts: DataFrame, doc_topics: DataFrame, k: int,
-                   id_col: str = "post_id") -> DataFrame:
-    """W rows for every post; posts without vocabulary terms get all zeros."""
-    zeros = F.array_repeat(F.lit(0.0), k)
-    return (posts.select(id_col).join(doc_topics, id_col, "left")
-            .select(id_col, F.coalesce(F.col("weights"), zeros).alias("weights")))
-
-
 def fit_topic_model(posts: DataFrame, stop_words: DataFrame, k: int = nmf.N_TOPICS,
                     max_iter: int = nmf.MAX_ITER, tol: float = nmf.TOL,
                     seed: int = nmf.SEED, top_terms: int = nmf.TOP_TERMS) -> TopicModel:
@@ -76,7 +83,7 @@ def fit_topic_model(posts: DataFrame, stop_words: DataFrame, k: int = nmf.N_TOPI
              fit.trace[-1][1] if fit.trace else float("nan"))
     # later reads of the matrix come from its checkpoint files, so the cache can go
     matrix.unpersist()
-    doc_topics = all_doc_topics(posts, nmf.document_topics(matrix, fit.h), k)
+    doc_topics = nmf.document_topics(matrix, fit.h)
     factors = nmf.factor_table(spark, fit.h)
     labels = nmf.topic_top_terms(factors, vocab, top_terms)
     return TopicModel(vocabulary=vocab, matrix=matrix, fit=fit, n_documents=n_docs,
