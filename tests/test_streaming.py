@@ -55,3 +55,56 @@ def test_stream_equals_batch_and_resumes_without_rewrites(spark, tmp_path):
     assert sorted(volume.collect()) == sorted(timeseries.daily_counts(batch, key="subreddit").collect())
     quarantine = spark.read.parquet(f"{out}/quarantine").collect()
     assert [r.id for r in quarantine] == ["d"]
+
+
+class _State:
+    """A stand-in for the per-key group state: holds one tuple or nothing."""
+
+    def __init__(self, value=None):
+        self.value = value
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    def update(self, value):
+        self.value = value
+
+
+def _hot_key_chunks():
+    import numpy as np
+    import pandas as pd
+
+    # made-up copies of one post id in shuffled arrival order, some undated,
+    # split into chunks the way Arrow batches would deliver them
+    rng = np.random.default_rng(7)
+    seqs = rng.permutation(np.arange(100, 1100))
+    created = np.where(seqs % 7 == 0, np.nan, 1717286400.0)
+    pdf = pd.DataFrame({"id": "hot", "ingest_seq": seqs, "created_utc": created})
+    return pdf, [pdf.iloc[i:i + 64] for i in range(0, len(pdf), 64)]
+
+
+def test_first_arrival_holds_one_row_per_hot_key():
+    import pandas as pd
+
+    pdf, chunks = _hot_key_chunks()
+    state = _State()
+    out = pd.concat(list(stream_jobs._keep_first(("hot",), iter(chunks), state)))
+    assert len(out) == len(pdf)
+    dated = pdf[pdf["created_utc"].notna()]
+    first = out[out["arrival"] == "first"]
+    assert first["ingest_seq"].tolist() == [dated["ingest_seq"].min()]
+    assert state.value == (int(dated["ingest_seq"].min()),)
+    assert (out["arrival"] == "undated").sum() == pdf["created_utc"].isna().sum()
+    assert (out["arrival"] == "duplicate").sum() == len(dated) - 1
+
+
+def test_first_arrival_after_earlier_batch_is_duplicate():
+    import pandas as pd
+
+    pdf, chunks = _hot_key_chunks()
+    state = _State((5,))
+    out = pd.concat(list(stream_jobs._keep_first(("hot",), iter(chunks), state)))
+    assert (out["arrival"] == "first").sum() == 0
+    assert state.value == (5,)
+    assert (out["arrival"] == "duplicate").sum() == pdf["created_utc"].notna().sum()

@@ -96,25 +96,30 @@ def analyze_corpus(spark: SparkSession, tables_dir: str, store_root: str | None
 
     The cleaned posts are stored, read back and hash-partitioned by post id
     once, so the term counts, the per-post TF-IDF normalisation, the sparse
-    row packing and the sentiment sums need no further shuffle.
+    row packing and the sentiment sums need no further shuffle. The topics and
+    topic_volume tables are aggregated from the stored posts table, so the
+    per-post topic solve and the sentiment scoring run once, and a lost
+    executor re-reads stored rows instead of repeating them.
     """
     root = store_root or warehouse_root(spark)
-    jobs.land_submissions(spark, tables_dir, root)
-    stored = jobs.clean_posts(spark, tables_dir, root)
+    landed = jobs.land_submissions(spark, tables_dir, root)
+    stored = jobs.clean_posts(spark, tables_dir, root, raw=landed)
     posts = cleaning.require_min_corpus(stored).repartition("post_id").persist(
         StorageLevel.MEMORY_AND_DISK)
     model = topics.fit_topic_model(posts, read_table(spark, tables_dir, "stop_words"), k=n_topics)
     labelled = enrich.label_scores(score_posts(spark, tables_dir, posts))
     scored = enrich.enrich_posts(posts, model.assignments, labelled)
-    volume = timeseries.spike_series(scored, key="topic_id")
-    summary = reports.topic_summary(reports.topic_sizes(scored, model.labels),
-                                    reports.topic_sentiment(scored))
-    written = store.save_tables({"posts": enrich.publish_posts(scored), "topics": summary,
-                                 "topic_volume": volume}, root)
+    n_posts = store.write_table(enrich.publish_posts(scored), root, "posts")
+    posts.unpersist()
+    model.matrix.unpersist()
+    published = store.load_table(spark, root, "posts")
+    volume = timeseries.spike_series(published, key="topic_id")
+    summary = reports.topic_summary(reports.topic_sizes(published, model.labels),
+                                    reports.topic_sentiment(published))
+    written = store.save_tables({"topics": summary, "topic_volume": volume}, root)
+    log.info("stored posts: %s rows", n_posts)
     for row in written.collect():
         log.info("stored %s: %s rows", row.table_name, row.row_count)
     n_spikes = store.load_table(spark, root, "topic_volume").where("is_spike").count()
     log.info("spike topic-days: %s", n_spikes)
-    posts.unpersist()
-    model.matrix.unpersist()
     return store.load_table(spark, root, "topics")

@@ -120,15 +120,21 @@ def cleaning_report_by_community(spark: SparkSession, tables_dir: str) -> DataFr
     return cleaning.cleaning_report_by_community(raw, tagged)
 
 
-def clean_posts(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def clean_posts(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                raw: DataFrame | None = None) -> DataFrame:
     """Cleaning job: store the cleaned posts table and log the per-rule counts.
 
-    The reason-tagged rows are observed while the cleaned rows are written,
-    so the document regexes run once for both the table and the report.
+    ``raw`` is the landed raw posts table when a run has stored it already;
+    otherwise the submission records are landed on the fly. The reason-tagged
+    rows are observed while the cleaned rows are written, so the document
+    regexes run once for both the table and the report.
     """
     from pyspark.sql import Observation
 
-    raw, tagged = tagged_posts(spark, tables_dir)
+    if raw is None:
+        raw, tagged = tagged_posts(spark, tables_dir)
+    else:
+        tagged = cleaning.tag_cleaning_reason(raw, read_table(spark, tables_dir, "blocked_authors"))
     seen = Observation("cleaning")
     observed = tagged.observe(
         seen, F.count(F.lit(1)).alias("n_unique"),

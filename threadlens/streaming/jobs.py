@@ -24,7 +24,7 @@ from __future__ import annotations
 
 import logging
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,19 +49,35 @@ OUTPUTS = ("posts", "sentiment", "community_volume", "spike_alerts")
 
 
 def _keep_first(key, frames, state):
-    """Per post id: first dated arrival passes, later copies are duplicates."""
-    pdf = pd.concat(list(frames), ignore_index=True)
-    undated = pdf[pdf["created_utc"].isna()]
-    dated = pdf[pdf["created_utc"].notna()].sort_values("ingest_seq", kind="stable")
-    if len(undated):
-        yield undated.assign(arrival="undated")
-    if len(dated):
-        if state.exists:
+    """Per post id: the first dated arrival passes, later copies are duplicates.
+
+    The copies of one id in a micro-batch arrive as a sequence of Arrow-sized
+    chunks. Each chunk is labelled and emitted as it comes; only the earliest
+    dated row seen so far is held back, so a post id with a very large number
+    of copies never sits in memory at once.
+    """
+    seen = state.exists
+    best = None
+    for pdf in frames:
+        undated = pdf["created_utc"].isna().to_numpy()
+        if undated.any():
+            yield pdf[undated].assign(arrival="undated")
+        dated = pdf[~undated]
+        if dated.empty:
+            continue
+        if not seen:
+            seqs = dated["ingest_seq"].to_numpy()
+            pos = int(np.argmin(seqs))
+            if best is None or seqs[pos] < best["ingest_seq"].iloc[0]:
+                if best is not None:
+                    yield best.assign(arrival="duplicate")
+                best = dated.iloc[[pos]]
+                dated = dated.iloc[np.arange(len(dated)) != pos]
+        if len(dated):
             yield dated.assign(arrival="duplicate")
-        else:
-            labels = ["first"] + ["duplicate"] * (len(dated) - 1)
-            state.update((int(dated["ingest_seq"].iloc[0]),))
-            yield dated.assign(arrival=labels)
+    if best is not None:
+        state.update((int(best["ingest_seq"].iloc[0]),))
+        yield best.assign(arrival="first")
 
 
 def first_arrivals(records: DataFrame) -> DataFrame:
