@@ -92,3 +92,43 @@ def test_solve_w_matches_projected_least_squares():
     grad = w @ (h @ h.T) - x @ h.T
     assert np.all(np.abs(grad[w > 1e-9]) < 1e-6)
     assert np.all(grad[w <= 1e-9] >= -1e-6)
+
+
+def _decode(blocks_df):
+    out = {}
+    for r in blocks_df.collect():
+        indptr = np.frombuffer(r.indptr, dtype=np.int64)
+        indices = np.frombuffer(r.indices, dtype=np.int32)
+        data = np.frombuffer(r.data, dtype=np.float64)
+        for i, pid in enumerate(r.post_ids):
+            lo, hi = indptr[i], indptr[i + 1]
+            out[pid] = (indices[lo:hi].tolist(), data[lo:hi].tolist())
+    return out
+
+
+def test_blocks_round_trip_rows_exactly(spark):
+    x = _planted(seed=3, n_docs=50, n_terms=20, k=2)
+    x[7] = 0.0
+    x[11] = 0.0
+    x[20, :] = np.linspace(0.1, 2.0, 20)
+    matrix = _matrix(spark, x, 3)
+    blocks = nmf.matrix_blocks(matrix, max_nnz=10)
+    got = _decode(blocks)
+    want = {r.post_id: (list(r.term_ids), list(r.weights)) for r in matrix.collect()}
+    assert got == want
+    sizes = [len(np.frombuffer(r.indices, dtype=np.int32)) for r in blocks.collect()]
+    assert max(sizes) == 20 and all(s <= 10 for s in sizes if s != 20)
+
+
+def test_fit_on_blocks_equals_fit_on_rows(spark, planted):
+    x, matrix = planted
+    blocks = nmf.matrix_blocks(matrix, max_nnz=50).cache()
+    on_rows = nmf.fit_nmf(matrix, x.shape[1], k=4, max_iter=10, tol=0)
+    on_blocks = nmf.fit_nmf(blocks, x.shape[1], k=4, max_iter=10, tol=0)
+    assert np.allclose(on_rows.h, on_blocks.h, atol=1e-9)
+    assert np.allclose([e for _, e, _ in on_rows.trace], [e for _, e, _ in on_blocks.trace])
+    w_rows = {r.post_id: r.weights for r in nmf.document_topics(matrix, on_rows.h).collect()}
+    w_blocks = {r.post_id: r.weights for r in nmf.document_topics(blocks, on_rows.h).collect()}
+    assert w_rows.keys() == w_blocks.keys()
+    assert all(np.allclose(w_rows[p], w_blocks[p]) for p in w_rows)
+    blocks.unpersist()

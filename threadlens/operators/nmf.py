@@ -4,7 +4,10 @@ Model: X (posts x terms, sparse) ~ W H with W, H >= 0, minimising
 1/2 ||X - W H||_F^2 without regularisation.
 
 The matrix is held as one sparse row per post ``(post_id, term_ids, weights)``,
-checkpointed to the shared checkpoint folder and cached. H (topics x terms)
+checkpointed to the shared checkpoint folder. For the repeated passes of the
+fit, the rows of each Arrow batch are stacked into compressed sparse row
+blocks held in binary columns and cached, so a pass hands Python a few large
+buffers instead of converting every post's arrays again. H (topics x terms)
 is bounded by the vocabulary cap, so it lives on the driver and is broadcast.
 
 * Start (NNDSVD, Boutsidis and Gallopoulos): the leading singular vectors of X
@@ -53,7 +56,7 @@ OVERSAMPLE = 10
 POWER_ITERS = 3
 W_SWEEPS = 60
 H_SWEEPS = 10
-CHUNK = 128
+CHUNK = 4096
 EPS = 1e-12
 
 
@@ -70,6 +73,88 @@ def _csr(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return rows, indices, data, len(lengths)
 
 
+# A block holds at most this many non-zeros (plus one post's worth), about 24 MB.
+BLOCK_NNZ = 2_000_000
+
+_BLOCK_SCHEMA = T.StructType([
+    T.StructField("post_ids", T.ArrayType(T.StringType())),
+    T.StructField("indptr", T.BinaryType()),
+    T.StructField("indices", T.BinaryType()),
+    T.StructField("data", T.BinaryType()),
+])
+_BLOCK_COLUMNS = [f.name for f in _BLOCK_SCHEMA.fields]
+
+
+def _is_blocked(matrix: DataFrame) -> bool:
+    return "indptr" in matrix.columns
+
+
+def matrix_blocks(matrix: DataFrame, id_col: str = "post_id",
+                  max_nnz: int = BLOCK_NNZ) -> DataFrame:
+    """Stack sparse rows into CSR blocks ``(post_ids, indptr, indices, data)``.
+
+    Each block covers consecutive rows of one Arrow batch, with at most
+    ``max_nnz`` non-zeros unless a single row has more. ``indptr`` holds int64
+    row offsets, ``indices`` int32 term ids and ``data`` float64 weights.
+    """
+    def run(batches):
+        for batch in batches:
+            rows, indices, data, n = _csr(batch)
+            if n == 0:
+                continue
+            indptr = np.zeros(n + 1, dtype=np.int64)
+            np.cumsum(np.bincount(rows, minlength=n), out=indptr[1:])
+            ids = batch.column(id_col).cast(pa.string())
+            start = 0
+            while start < n:
+                end = int(np.searchsorted(indptr, indptr[start] + max_nnz, side="right")) - 1
+                end = min(max(end, start + 1), n)
+                lo, hi = int(indptr[start]), int(indptr[end])
+                post_ids = pa.ListArray.from_arrays(pa.array([0, end - start], pa.int32()),
+                                                    ids.slice(start, end - start))
+                yield pa.RecordBatch.from_arrays([
+                    post_ids,
+                    pa.array([(indptr[start:end + 1] - lo).tobytes()], pa.binary()),
+                    pa.array([indices[lo:hi].astype(np.int32).tobytes()], pa.binary()),
+                    pa.array([data[lo:hi].tobytes()], pa.binary()),
+                ], names=_BLOCK_COLUMNS)
+                start = end
+
+    return matrix.select(id_col, "term_ids", "weights").mapInArrow(run, _BLOCK_SCHEMA)
+
+
+def _pieces(batch: pa.RecordBatch):
+    """CSR pieces ``(rows, indices, data, n, ids)`` of a batch of rows or of blocks;
+    ``ids`` is the Arrow array of post ids, or None when not selected."""
+    if "indptr" not in batch.schema.names:
+        ids = batch.column("post_id") if "post_id" in batch.schema.names else None
+        yield (*_csr(batch), ids)
+        return
+    has_ids = "post_ids" in batch.schema.names
+    for i in range(batch.num_rows):
+        indptr = np.frombuffer(batch.column("indptr")[i].as_buffer(), dtype=np.int64)
+        indices = np.frombuffer(batch.column("indices")[i].as_buffer(), dtype=np.int32)
+        data = np.frombuffer(batch.column("data")[i].as_buffer(), dtype=np.float64)
+        n = len(indptr) - 1
+        rows = np.repeat(np.arange(n), np.diff(indptr))
+        ids = batch.column("post_ids")[i].values if has_ids else None
+        yield rows, indices.astype(np.int64), data, n, ids
+
+
+def _cached_blocks(matrix: DataFrame) -> tuple[DataFrame, bool]:
+    """The matrix as cached CSR blocks, and whether this call cached them."""
+    if _is_blocked(matrix):
+        return matrix, False
+    return matrix_blocks(matrix).persist(StorageLevel.MEMORY_AND_DISK), True
+
+
+def _payload(matrix: DataFrame) -> DataFrame:
+    """The columns a partial-sum pass reads, in either form."""
+    if _is_blocked(matrix):
+        return matrix.select("indptr", "indices", "data")
+    return matrix.select("term_ids", "weights")
+
+
 def _times_dense(rows, indices, data, n, dense_t: np.ndarray) -> np.ndarray:
     """X_batch @ D^T for D given as (r x terms): result (n x r)."""
     out = np.empty((n, dense_t.shape[0]))
@@ -112,37 +197,44 @@ def solve_w(r: np.ndarray, gram: np.ndarray, sweeps: int = W_SWEEPS) -> np.ndarr
 def _pack(vec: np.ndarray, n_chunks: int) -> pa.RecordBatch:
     padded = np.zeros(n_chunks * CHUNK)
     padded[: vec.size] = vec
-    mat = padded.reshape(n_chunks, CHUNK)
-    arrays = [pa.array(np.arange(n_chunks, dtype=np.int32))]
-    arrays += [pa.array(mat[:, i]) for i in range(CHUNK)]
-    return pa.RecordBatch.from_arrays(arrays, names=["chunk"] + [f"v{i}" for i in range(CHUNK)])
+    offsets = pa.array(np.arange(0, n_chunks * CHUNK + 1, CHUNK, dtype=np.int32))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.arange(n_chunks, dtype=np.int32)), pa.ListArray.from_arrays(offsets, pa.array(padded))],
+        names=["chunk", "values"])
 
 
-_PARTIAL_SCHEMA = T.StructType(
-    [T.StructField("chunk", T.IntegerType())]
-    + [T.StructField(f"v{i}", T.DoubleType()) for i in range(CHUNK)])
+_PARTIAL_SCHEMA = T.StructType([T.StructField("chunk", T.IntegerType()),
+                                T.StructField("values", T.ArrayType(T.DoubleType()))])
 
 
 def _sum_partials(matrix: DataFrame, kernel, size: int) -> np.ndarray:
-    """Run ``kernel`` over every partition and sum its flat partial vectors.
-
-    Partials travel as rows of ``CHUNK`` doubles and are summed by a Spark
-    aggregation; only the ``size`` totals reach the driver.
+    """Run ``kernel`` over the CSR pieces of every partition and sum its flat
+    partial vectors.
+
+    Each partition's partial travels as rows of ``CHUNK`` doubles, one per
+    chunk; Spark sums them per chunk with the vector sum of ``Summarizer``
+    (partial sums map-side, then one row per chunk after the shuffle), so the
+    reduction is spread over the chunks and only the ``size`` totals reach
+    the driver.
     """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
     n_chunks = -(-size // CHUNK)
 
     def run(batches):
         acc = np.zeros(size)
         for batch in batches:
-            if batch.num_rows:
-                acc += kernel(batch)
+            for rows, idx, data, n, _ in _pieces(batch):
+                if n:
+                    acc += kernel(rows, idx, data, n)
         yield _pack(acc, n_chunks)
 
-    partials = matrix.select("term_ids", "weights").mapInArrow(run, _PARTIAL_SCHEMA)
-    sums = partials.groupBy("chunk").agg(*[F.sum(f"v{i}").alias(f"v{i}") for i in range(CHUNK)])
+    partials = _payload(matrix).mapInArrow(run, _PARTIAL_SCHEMA)
+    sums = partials.groupBy("chunk").agg(Summarizer.sum(array_to_vector("values")).alias("total"))
     out = np.zeros(n_chunks * CHUNK)
     for row in sums.collect():
-        out[row[0] * CHUNK:(row[0] + 1) * CHUNK] = row[1:]
+        out[row.chunk * CHUNK:(row.chunk + 1) * CHUNK] = row.total.toArray()
     return out[:size]
 
 
@@ -152,26 +244,43 @@ def _sum_partials(matrix: DataFrame, kernel, size: int) -> np.ndarray:
 class Start:
     h: np.ndarray
     singular_values: np.ndarray
+    x_norm2: float = 0.0
 
 
 def nndsvd_start(matrix: DataFrame, n_terms: int, k: int = N_TOPICS, seed: int = SEED,
                  oversample: int = OVERSAMPLE, power_iters: int = POWER_ITERS) -> Start:
     """Non-negative starting H from the top ``k`` singular triplets of X."""
+    if power_iters < 1:
+        raise ValueError("need at least one pass over the matrix (power_iters >= 1)")
+    matrix, owned = _cached_blocks(matrix)
+    try:
+        return _nndsvd(matrix, n_terms, k, seed, oversample, power_iters)
+    finally:
+        if owned:
+            matrix.unpersist()
+
+
+def _nndsvd(matrix: DataFrame, n_terms: int, k: int, seed: int, oversample: int,
+            power_iters: int) -> Start:
     spark = matrix.sparkSession
     sc = spark.sparkContext
     l = min(k + oversample, n_terms)
     rng = np.random.default_rng(seed)
     q, _ = np.linalg.qr(rng.standard_normal((n_terms, l)))
-    basis, gram = q, None
-    for _ in range(power_iters):
+    basis, gram, x2 = q, None, 0.0
+    for it in range(power_iters):
         bq = sc.broadcast(q.T.copy())
 
-        def kernel(batch, bq=bq):
-            rows, idx, data, n = _csr(batch)
+        def kernel(rows, idx, data, n, bq=bq, first=it == 0):
             y = _times_dense(rows, idx, data, n, bq.value)
-            return _transpose_times(rows, idx, data, n_terms, y).ravel()
-
-        z = _sum_partials(matrix, kernel, l * n_terms).reshape(l, n_terms).T
+            part = _transpose_times(rows, idx, data, n_terms, y).ravel()
+            # the first pass also sums ||X||^2, which the fit needs for its error
+            return np.append(part, float(data @ data)) if first else part
+
+        sums = _sum_partials(matrix, kernel, l * n_terms + (it == 0))
+        if it == 0:
+            x2 = float(sums[-1])
+        z = sums[: l * n_terms].reshape(l, n_terms).T
         bq.unpersist()
         basis, gram = q, q.T @ z
         q, _ = np.linalg.qr(z)
@@ -182,8 +291,7 @@ def nndsvd_start(matrix: DataFrame, n_terms: int, k: int = N_TOPICS, seed: int =
     v = basis @ evecs[:, order]
     bv = sc.broadcast((v / np.maximum(sigma, EPS)).T.copy())
 
-    def sign_kernel(batch):
-        rows, idx, data, n = _csr(batch)
+    def sign_kernel(rows, idx, data, n):
         u = _times_dense(rows, idx, data, n, bv.value)
         return np.concatenate([np.sum(np.maximum(u, 0) ** 2, axis=0),
                                np.sum(np.minimum(u, 0) ** 2, axis=0)])
@@ -205,7 +313,7 @@ def nndsvd_start(matrix: DataFrame, n_terms: int, k: int = N_TOPICS, seed: int =
         else:
             h[j] = np.sqrt(sigma[j] * mn) * vn / max(vnn, EPS)
     h[h < 1e-12] = 0.0
-    return Start(h=h, singular_values=sigma)
+    return Start(h=h, singular_values=sigma, x_norm2=x2)
 
 
 # ---------------------------------------------------------------- fit
@@ -235,14 +343,14 @@ def _error2(x2: float, a: np.ndarray, b: np.ndarray, h: np.ndarray) -> float:
 
 
 def prepare_matrix(packed: DataFrame) -> DataFrame:
-    """Checkpoint the packed rows to the shared checkpoint folder and cache them.
+    """Checkpoint the packed rows to the shared checkpoint folder.
 
     The checkpoint cuts the lineage back to the text jobs, so a lost executor
-    re-reads its rows instead of recomputing the features.
+    re-reads its rows instead of recomputing the features. The fit caches its
+    own block form of these rows for its repeated passes.
     """
     checkpoint_dir(packed.sparkSession)
-    cut = packed.checkpoint(eager=True)
-    return cut.persist(StorageLevel.MEMORY_AND_DISK)
+    return packed.checkpoint(eager=True)
 
 
 def fit_nmf(matrix: DataFrame, n_terms: int, k: int = N_TOPICS, max_iter: int = MAX_ITER,
@@ -250,16 +358,26 @@ def fit_nmf(matrix: DataFrame, n_terms: int, k: int = N_TOPICS, max_iter: int =
     """Fit H by alternating exact W solves and HALS updates of H.
 
     ``matrix`` holds ``(post_id, term_ids, weights)`` rows (see
-    :func:`prepare_matrix`). Returns H balanced against W, and the error trace.
+    :func:`prepare_matrix`) or their blocks (see :func:`matrix_blocks`); rows
+    are blocked and cached for the duration of the fit. Returns H balanced
+    against W, and the error trace.
     """
     if k < 1 or max_iter < 1 or tol < 0:
         raise ValueError("need k >= 1, max_iter >= 1 and tol >= 0")
     if n_terms < k:
         raise ValueError(f"{n_terms} terms cannot carry {k} topics")
+    matrix, owned = _cached_blocks(matrix)
+    try:
+        return _fit(matrix, n_terms, k, max_iter, tol, seed)
+    finally:
+        if owned:
+            matrix.unpersist()
+
+
+def _fit(matrix: DataFrame, n_terms: int, k: int, max_iter: int, tol: float, seed: int) -> Fit:
     sc = matrix.sparkSession.sparkContext
-    x2 = float(matrix.select(F.sum(F.aggregate(
-        "weights", F.lit(0.0), lambda acc, x: acc + x * x))).first()[0] or 0.0)
     start = nndsvd_start(matrix, n_terms, k, seed)
+    x2 = start.x_norm2
     h = start.h
     trace = []
     prev = None
@@ -268,9 +386,8 @@ def fit_nmf(matrix: DataFrame, n_terms: int, k: int = N_TOPICS, max_iter: int =
     for it in range(1, max_iter + 1):
         bh = sc.broadcast(h)
 
-        def kernel(batch, bh=bh):
+        def kernel(rows, idx, data, n, bh=bh):
             hh = bh.value
-            rows, idx, data, n = _csr(batch)
             w = solve_w(_times_dense(rows, idx, data, n, hh), hh @ hh.T)
             a_part = _transpose_times(rows, idx, data, hh.shape[1], w)
             return np.concatenate([a_part.ravel(), (w.T @ w).ravel()])
@@ -305,13 +422,17 @@ def document_topics(matrix: DataFrame, h: np.ndarray, id_col: str = "post_id") -
         hh = bh.value
         gram = hh @ hh.T
         for batch in batches:
-            rows, idx, data, n = _csr(batch)
-            w = solve_w(_times_dense(rows, idx, data, n, hh), gram) if n else np.zeros((0, hh.shape[0]))
-            offsets = pa.array(np.arange(0, w.size + 1, hh.shape[0], dtype=np.int32))
-            lists = pa.ListArray.from_arrays(offsets, pa.array(w.ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(id_col), lists], names=[id_col, "weights"])
-
-    return matrix.select(id_col, "term_ids", "weights").mapInArrow(run, schema)
+            for rows, idx, data, n, ids in _pieces(batch):
+                w = solve_w(_times_dense(rows, idx, data, n, hh), gram) if n else np.zeros((0, hh.shape[0]))
+                offsets = pa.array(np.arange(0, w.size + 1, hh.shape[0], dtype=np.int32))
+                lists = pa.ListArray.from_arrays(offsets, pa.array(w.ravel()))
+                yield pa.RecordBatch.from_arrays([ids.cast(pa.string()), lists], names=[id_col, "weights"])
+
+    if _is_blocked(matrix):
+        source = matrix.select(F.col("post_ids").alias("post_ids"), "indptr", "indices", "data")
+    else:
+        source = matrix.select(F.col(id_col).alias("post_id"), "term_ids", "weights")
+    return source.mapInArrow(run, schema)
 
 
 # ---------------------------------------------------------------- model tables

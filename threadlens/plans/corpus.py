@@ -111,7 +111,6 @@ def analyze_corpus(spark: SparkSession, tables_dir: str, store_root: str | None
     scored = enrich.enrich_posts(posts, model.assignments, labelled)
     n_posts = store.write_table(enrich.publish_posts(scored), root, "posts")
     posts.unpersist()
-    model.matrix.unpersist()
     published = store.load_table(spark, root, "posts")
     volume = timeseries.spike_series(published, key="topic_id")
     summary = reports.topic_summary(reports.topic_sizes(published, model.labels),

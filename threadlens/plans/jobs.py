@@ -18,7 +18,7 @@ from threadlens.functions.text import normalize_text as normalize_expr
 from threadlens.functions.text import strip_markup as strip_markup_expr
 from threadlens.functions.text import strip_urls as strip_urls_expr
 from threadlens.operators import cleaning, features, heavy_terms, timeseries
-from threadlens.session import warehouse_root
+from threadlens.session import bounded_rows, warehouse_root
 from threadlens.sources import listings, store, synthetic
 from threadlens.sources.landing import land_submissions as land_records
 from threadlens.sources.landing import ingest_posts as ingest_records
@@ -199,8 +199,9 @@ def collect_posts(spark: SparkSession, tables_dir: str, store_root: str | None =
 def synthetic_posts(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Synthetic posts for the monitored communities, as many as the landed records."""
     communities = read_table(spark, tables_dir, "communities")
-    names = [r.subreddit for r in communities.where(F.col("monitored"))
-             .select("subreddit").orderBy("subreddit").collect()]
+    monitored = communities.where(F.col("monitored")).select("subreddit").distinct()
+    names = sorted(r.subreddit for r in bounded_rows(monitored, synthetic.MAX_COMMUNITIES,
+                                                     "monitored community table"))
     n_records = _submissions(spark, tables_dir).count()
     per_community = -(-n_records // max(len(names), 1))
     return synthetic.synthetic_posts(spark, names, per_community, seed)

@@ -21,7 +21,7 @@ class TopicModel:
     """A fitted topic model and the tables derived from it."""
 
     vocabulary: DataFrame      # (term_id, term, df, cf)
-    matrix: DataFrame          # (post_id, term_ids, weights), checkpointed and cached
+    matrix: DataFrame          # (post_id, term_ids, weights), checkpointed
     fit: nmf.Fit
     n_documents: int
     n_terms: int
@@ -81,8 +81,6 @@ def fit_topic_model(posts: DataFrame, stop_words: DataFrame, k: int = nmf.N_TOPI
     fit = nmf.fit_nmf(matrix, n_terms, k, max_iter, tol, seed)
     log.info("nmf: %s topics, %s iterations, error %.4f", k, fit.n_iter,
              fit.trace[-1][1] if fit.trace else float("nan"))
-    # later reads of the matrix come from its checkpoint files, so the cache can go
-    matrix.unpersist()
     doc_topics = nmf.document_topics(matrix, fit.h)
     factors = nmf.factor_table(spark, fit.h)
     labels = nmf.topic_top_terms(factors, vocab, top_terms)
