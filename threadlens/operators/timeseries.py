@@ -136,11 +136,37 @@ def spike_series(posts: DataFrame, key: str = "topic_id", date: str = "post_date
                  window_days: int = WINDOW_DAYS, threshold: float = THRESHOLD,
                  min_periods: int = MIN_PERIODS) -> DataFrame:
     """Zero-filled daily volume with trailing baseline, z-score and spike flag."""
-    volume = daily_topic_volume(posts, key, date)
+    return spike_series_of_counts(daily_counts(posts, key, date), key, date, window_days,
+                                  threshold, min_periods)
+
+
+def spike_series_of_counts(counts: DataFrame, key: str = "topic_id", date: str = "post_date",
+                           window_days: int = WINDOW_DAYS, threshold: float = THRESHOLD,
+                           min_periods: int = MIN_PERIODS) -> DataFrame:
+    """:func:`spike_series` from the posts per key and day.
+
+    The counts are read three times (the series and the first and last date),
+    so a caller whose posts are expensive to derive should pass counts that are
+    stored or checkpointed.
+    """
+    volume = densify_counts(counts, key, date)
     base = rolling_baseline(volume, key, date, window_days, min_periods)
     return detect_spikes(base, key, date, threshold, window_days, min_periods)
 
 
+def checkpointed_daily_counts(posts: DataFrame, key: str = "topic_id",
+                              date: str = "post_date") -> DataFrame:
+    """Posts per key and day, written to the session's shared checkpoint folder.
+
+    The table has at most one row per key and day, so writing it is cheap, and
+    it spares the series from deriving the posts once per read.
+    """
+    from threadlens.session import checkpoint_dir
+
+    checkpoint_dir(posts.sparkSession)
+    return daily_counts(posts, key, date).checkpoint(eager=True)
+
+
 def approx_daily_volume(records: DataFrame, key: str = "subreddit", id_col: str = "id",
                         epoch_col: str = "created_utc", rsd: float = 0.005) -> DataFrame:
     """Distinct posts per key and UTC day from a HyperLogLog++ sketch.

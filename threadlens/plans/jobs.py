@@ -272,7 +272,8 @@ def community_spike_report(spark: SparkSession, tables_dir: str,
                            store_root: str | None = None) -> DataFrame:
     """Community volume job: zero-filled daily volume per community with the
     trailing baseline and spike flag, stored as ``topic_volume``."""
-    report = timeseries.spike_series(cleaned_posts(spark, tables_dir), key="subreddit")
+    counts = timeseries.checkpointed_daily_counts(cleaned_posts(spark, tables_dir), key="subreddit")
+    report = timeseries.spike_series_of_counts(counts, key="subreddit")
     root = _root(spark, store_root)
     store.write_table(report, root, "topic_volume")
     stored = store.load_table(spark, root, "topic_volume")
@@ -288,7 +289,8 @@ def approx_community_day_volume(spark: SparkSession, tables_dir: str) -> DataFra
 def save_tables(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Store posts, topics and topic_volume and return each table's row count."""
     posts = cleaned_posts(spark, tables_dir)
-    volume = timeseries.spike_series(posts, key="subreddit")
+    counts = timeseries.checkpointed_daily_counts(posts, key="subreddit")
+    volume = timeseries.spike_series_of_counts(counts, key="subreddit")
     tables = {"posts": posts, "topics": read_table(spark, tables_dir, "communities"),
               "topic_volume": volume}
     return store.save_tables(tables, _root(spark, store_root))
@@ -297,7 +299,8 @@ def save_tables(spark: SparkSession, tables_dir: str, store_root: str | None = N
 def load_tables(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """The stored community topic_volume table read back, types intact."""
     root = _root(spark, store_root)
-    volume = timeseries.spike_series(cleaned_posts(spark, tables_dir), key="subreddit")
+    counts = timeseries.checkpointed_daily_counts(cleaned_posts(spark, tables_dir), key="subreddit")
+    volume = timeseries.spike_series_of_counts(counts, key="subreddit")
     store.write_table(volume, root, "topic_volume")
     return store.load_table(spark, root, "topic_volume")
 
