@@ -18,7 +18,7 @@ from threadlens.functions.text import normalize_text as normalize_expr
 from threadlens.functions.text import strip_markup as strip_markup_expr
 from threadlens.functions.text import strip_urls as strip_urls_expr
 from threadlens.operators import cleaning, features, heavy_terms, timeseries
-from threadlens.session import bounded_rows, warehouse_root
+from threadlens.session import bounded_rows, checkpoint_dir, warehouse_root
 from threadlens.sources import listings, store, synthetic
 from threadlens.sources.landing import land_submissions as land_records
 from threadlens.sources.landing import ingest_posts as ingest_records
@@ -234,17 +234,28 @@ def term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.term_stats(ngram_terms(spark, tables_dir))
 
 
+def checkpointed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every cleaned post, written to the session's shared checkpoint folder.
+
+    Jobs that read the tokens more than once (corpus statistics, then weights)
+    read this copy instead of running the cleaning and tokenising again.
+    """
+    checkpoint_dir(spark)
+    return _tokens(spark, tables_dir).checkpoint(eager=True)
+
+
 def vocabulary_and_counts(spark: SparkSession, tables_dir: str):
     """Per-post term counts, the modelling vocabulary and the number of posts.
 
-    The number of posts is taken by one count action and used as a literal, so
-    the cleaning is not re-planned inside every branch that needs it.
+    The tokens (one row per cleaned post, none dropped) are checkpointed once;
+    the number of posts is counted from them and used as a literal, and the
+    term counts are derived from them for both the statistics and the weights.
     """
     from threadlens.plans.topics import local_vocabulary
 
-    posts = cleaned_posts(spark, tables_dir)
-    counts = features.ngram_terms(_tokens(spark, tables_dir, posts))
-    n_docs = posts.count()
+    tokens = checkpointed_tokens(spark, tables_dir)
+    counts = features.ngram_terms(tokens)
+    n_docs = tokens.count()
     vocab = local_vocabulary(spark, features.build_vocabulary(features.term_stats(counts), n_docs),
                              features.MAX_FEATURES)
     return counts, vocab, n_docs
@@ -263,7 +274,7 @@ def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_heavy_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most frequent terms of the cleaned posts, found without counting every term."""
-    return heavy_terms.heavy_terms(_tokens(spark, tables_dir))
+    return heavy_terms.heavy_terms(checkpointed_tokens(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- volume and spikes
