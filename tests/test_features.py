@@ -77,3 +77,11 @@ def test_heavy_terms_match_brute_force(spark):
     total = sum(c.values())
     expected = {t: n for t, n in c.items() if n >= 0.01 * total}
     assert got == expected
+
+
+def test_checkpointed_tokens_equal_tokens(spark, odd_dir):
+    from threadlens.plans import jobs
+
+    cut = jobs.checkpointed_tokens(spark, odd_dir)
+    plain = jobs.tokenize(spark, odd_dir)
+    assert cut.exceptAll(plain).count() == 0 and plain.exceptAll(cut).count() == 0

@@ -41,3 +41,14 @@ def test_grid_is_global_and_zero_filled(spark):
     assert len(vol) == 10 and sum(r.post_count for r in vol) == 2
     grid = timeseries.topic_day_grid(df).collect()
     assert len(grid) == 10
+
+
+def test_series_from_checkpointed_counts_equals_series_from_posts(spark, odd_dir):
+    from threadlens.plans import jobs
+
+    posts = jobs.cleaned_posts(spark, odd_dir)
+    direct = timeseries.spike_series(posts, key="subreddit")
+    counts = timeseries.checkpointed_daily_counts(posts, key="subreddit")
+    via_counts = timeseries.spike_series_of_counts(counts, key="subreddit")
+    assert direct.count() > 0
+    assert direct.exceptAll(via_counts).count() == 0 and via_counts.exceptAll(direct).count() == 0
