@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.session import bounded_rows
+from threadlens.session import bounded_rows, broadcast_if_small
 
 MIN_DF = 3
 MAX_DF = 0.85
@@ -99,10 +99,12 @@ def tfidf(counts: DataFrame, vocabulary: DataFrame, n_docs: Column | int,
 
     raw = (1 + ln tf) * (ln((1 + N) / (1 + df)) + 1) with N counting every post,
     including those with no vocabulary term; each post's weights are divided
-    by their Euclidean norm. Posts without vocabulary terms give no rows.
+    by their Euclidean norm. Posts without vocabulary terms give no rows. The
+    vocabulary is broadcast when its row count is proven small (as the capped
+    vocabulary is), else joined by a shuffle.
     """
     n = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
-    vocab = F.broadcast(vocabulary.select("term", "term_id", "df"))
+    vocab = broadcast_if_small(vocabulary.select("term", "term_id", "df"))
     joined = counts.join(vocab, "term")
     idf = F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
     raw = (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * idf

@@ -43,7 +43,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadlens.session import checkpoint_dir
+from threadlens.session import broadcast_if_small, checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -459,7 +459,7 @@ def topic_top_terms(h_long: DataFrame, vocabulary: DataFrame, n: int = TOP_TERMS
     from pyspark.sql import Window
 
     w = Window.partitionBy("topic_id").orderBy(F.desc("weight"), F.asc("term_id"))
-    ranked = (h_long.join(F.broadcast(vocabulary.select("term_id", "term")), "term_id")
+    ranked = (h_long.join(broadcast_if_small(vocabulary.select("term_id", "term")), "term_id")
               .withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n))
     return ranked.groupBy("topic_id").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_rank", "term"))),
@@ -503,7 +503,7 @@ def model_diagnostics(packed: DataFrame, doc_topics: DataFrame, term_topics: Dat
     entries = (packed.join(doc_topics.withColumnRenamed("weights", "_w"), id_col)
                .select("_w", F.explode(F.arrays_zip("term_ids", "weights")).alias("_e"))
                .select("_w", F.col("_e.term_ids").alias("term_id"), F.col("_e.weights").alias("x")))
-    hcols = F.broadcast(term_topics.withColumnRenamed("weights", "_h"))
+    hcols = broadcast_if_small(term_topics.withColumnRenamed("weights", "_h"))
     cross = entries.join(hcols, "term_id").select(F.sum(F.col("x") * _dot(F.col("_w"), F.col("_h")))).scalar()
     gw = _gram(doc_topics, "weights", k)
     gh = _gram(term_topics, "weights", k)
