@@ -19,7 +19,9 @@ from threadlens.llm.stored import stored
 
 SEGMENTS = 4
 SEGMENT_BITS = 64 // SEGMENTS
-_STEP_PROBES = 10_000  # lookups per query after which bounds are checked again
+# Lookups per query after which bounds are checked again: few at first, since the
+# best distances so far keep later steps from passing on codes that are too far away.
+_FIRST_PROBES, _MOST_PROBES = 100, 10_000
 
 
 def sign_code(vector: Column) -> Column:
@@ -40,7 +42,8 @@ def _steps() -> list[tuple[list[tuple[int, int]], int]]:
     for radius in range(SEGMENT_BITS + 1):
         flips = [sum(1 << b for b in bits) for bits in combinations(range(SEGMENT_BITS), radius)]
         for segment in range(SEGMENTS):
-            if probes and len(probes) + len(flips) > _STEP_PROBES:
+            most = min(_FIRST_PROBES * 8 ** len(steps), _MOST_PROBES)
+            if probes and len(probes) + len(flips) > most:
                 steps.append((probes, SEGMENTS * radius + segment - 1))
                 probes = []
             probes = probes + [(segment, f) for f in flips]
