@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +102,11 @@ def _sequences(batches, folder: str, length: int):
         yield docs, held, narrow(b"".join(buffer) + end * (length - held))
 
 
+def _grouped(sequences, size: int = 512):
+    while group := list(islice(sequences, size)):
+        yield group
+
+
 def write_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text", key: int = KEY,
                  sequence_tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES,
                  tokenizer_dir: str | None = None) -> ShardSet:
@@ -115,11 +121,14 @@ def write_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
 
     def number(batches):
-        part = TaskContext.get().partitionId()
-        for n, (ids, used, tokens) in enumerate(_sequences(batches, folder, sequence_tokens)):
-            yield pa.record_batch([pa.array([part], pa.int32()), pa.array([n], pa.int64()),
-                                   pa.array([used], pa.int32()), pa.array([zlib.crc32(tokens)], pa.int64()),
-                                   pa.array([ids], pa.list_(pa.int64()))], ["part", "n", "tokens", "crc32", "doc_ids"])
+        part, first = TaskContext.get().partitionId(), 0
+        for group in _grouped(_sequences(batches, folder, sequence_tokens)):
+            ids, used, tokens = zip(*group)
+            yield pa.record_batch([pa.array([part] * len(group), pa.int32()),
+                                   pa.array(range(first, first + len(group)), pa.int64()), pa.array(used, pa.int32()),
+                                   pa.array(map(zlib.crc32, tokens), pa.int64()), pa.array(ids, pa.list_(pa.int64()))],
+                                  ["part", "n", "tokens", "crc32", "doc_ids"])
+            first += len(group)
 
     numbered = stored(source.mapInArrow(
         number, "part int, n bigint, tokens int, crc32 bigint, doc_ids array<bigint>")).frame
@@ -129,19 +138,22 @@ def write_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
         starts[part], total = total, total + sizes[part]
 
     def place(batches):
-        part, n = TaskContext.get().partitionId(), 0
-        for n, (_, _, tokens) in enumerate(_sequences(batches, folder, sequence_tokens), 1):
-            if n > sizes.get(part, 0):
-                break
-            slot = training_slots(np.array([starts[part] + n - 1]), total, key)
-            yield pa.record_batch([pa.array(slot), pa.array(slot // shard_sequences), pa.array([tokens], pa.binary())],
+        part, first = TaskContext.get().partitionId(), 0
+        for group in _grouped(_sequences(batches, folder, sequence_tokens)):
+            if first + len(group) > sizes.get(part, 0):
+                raise ValueError(changed.format(part))
+            slots = training_slots(np.arange(first, first + len(group)) + starts[part], total, key)
+            yield pa.record_batch([pa.array(slots), pa.array((slots // shard_sequences).astype(np.int32)),
+                                   pa.array([tokens for _, _, tokens in group], pa.binary())],
                                   ["slot", "shard", "tokens"])
-        if n != sizes.get(part, 0):
-            raise ValueError(f"partition {part} of the documents changed while its shards were written")
+            first += len(group)
+        if first != sizes.get(part, 0):
+            raise ValueError(changed.format(part))
 
+    changed = "partition {} of the documents changed while its shards were written"
     shards = max(1, -(-total // shard_sequences))
-    (source.mapInArrow(place, "slot bigint, shard bigint, tokens binary")
-     .repartitionByRange(shards, "shard").sortWithinPartitions("shard", "slot")
+    (source.mapInArrow(place, "slot bigint, shard int, tokens binary")
+     .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot")
      .select("shard", F.col("tokens").cast("string").alias("value"))
      .write.partitionBy("shard").option("lineSep", _SEPARATOR.decode()).text(path))
 

@@ -8,40 +8,21 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from functools import lru_cache
 
-import numpy as np
 import tiktoken
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_BYTES = 4
-_CACHED_WORDS = 300_000
-
-
-class _WordIds(dict):
-    """Ids of words with their leading space, as bytes; None where a word has white
-    space at an end, since the split then depends on what stands beside it."""
-
-    def __init__(self, encoding: tiktoken.Encoding):
-        super().__init__()
-        self.encoding = encoding
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes | None:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        self[word] = ids = self.encode(" " + word) if word and word == word.strip() else None
-        return ids
 
 
 @lru_cache(maxsize=2)
-def _word_ids(folder: str) -> _WordIds:
+def _encoding(folder: str) -> tiktoken.Encoding:
     with open(os.path.join(folder, RANK_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return _WordIds(tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}))
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def tokenizer_folder(folder: str | None = None) -> str:
@@ -50,18 +31,5 @@ def tokenizer_folder(folder: str | None = None) -> str:
 
 
 def token_ids(text: str | None, folder: str) -> bytes:
-    """Little-endian unsigned 32-bit ids of a text; strings of special tokens are text.
-
-    The pattern never splits a word from the one space before it, so texts with
-    single spaces are put together from cached words; others are encoded whole.
-    """
-    if not text:
-        return b""
-    words = _word_ids(folder)
-    first, *rest = text.split(" ")
-    if first and first == first.strip():
-        try:
-            return words.encode(first) + b"".join(map(words.__getitem__, rest))
-        except TypeError:
-            pass
-    return words.encode(text)
+    """Unsigned 32-bit ids of a text, little-endian; strings of special tokens are text."""
+    return array("I", _encoding(folder).encode_ordinary(text)).tobytes() if text else b""
