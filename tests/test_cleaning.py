@@ -2,6 +2,7 @@ from pyspark.sql import functions as F
 
 from threadlens import schema
 from threadlens.operators import cleaning
+from threadlens.plans import jobs
 from threadlens.sources.landing import ingest_posts
 
 A60, A59, A30, B29, A80, B80 = "a" * 60, "a" * 59, "a" * 30, "b" * 29, "a" * 80, "b" * 80
@@ -84,3 +85,16 @@ def test_dedup_plan_limits_before_shuffle(spark, small_dir):
     plan = jobs.dedup_posts(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_fetch_times_do_not_depend_on_the_session_zone(spark, small_dir):
+    got = []
+    for zone in ("UTC", "America/New_York"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            merged = jobs.merge_listings(spark, small_dir)
+            got.append(sorted((r.post_id, r.at) for r in merged.select(
+                "post_id", F.unix_micros("fetched_at").alias("at")).collect()))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got[0] == got[1]

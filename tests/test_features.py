@@ -1,6 +1,9 @@
 import math
 
+from pyspark.sql import functions as F
+
 from threadlens.operators import features, heavy_terms
+from threadlens.plans import jobs
 
 DOCS = [
     ("1", "market bitcoin bitcoin etf"),
@@ -85,3 +88,12 @@ def test_checkpointed_tokens_equal_tokens(spark, odd_dir):
     cut = jobs.checkpointed_tokens(spark, odd_dir)
     plain = jobs.tokenize(spark, odd_dir)
     assert cut.exceptAll(plain).count() == 0 and plain.exceptAll(cut).count() == 0
+
+
+def test_joined_stop_words_give_the_same_tokens(spark, odd_dir):
+    posts = jobs.cleaned_posts(spark, odd_dir)
+    stops = spark.read.parquet(f"{odd_dir}/stop_words.parquet")
+    posts = posts.unionByName(posts.limit(3).withColumn("document", F.lit("")))
+    in_place = features.tokenize(posts, stops)
+    joined = features.tokenize(posts, stops, literal_words=5)
+    assert in_place.exceptAll(joined).count() == 0 and joined.count() == in_place.count()

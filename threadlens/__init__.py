@@ -11,7 +11,7 @@ plan.
 Sub-packages:
 
 * ``functions``  column expressions (text normalisation, dates, rounding)
-* ``sources``    landing, listings, synthetic data, table store, upserts
+* ``sources``    landing, listings, planted defects, table store, upserts
 * ``operators``  cleaning, features, topic model, sentiment, time series, reports
 * ``plans``      whole jobs that read a folder of tables and run operators
 * ``streaming``  Structured Streaming versions of the cleaning and volume jobs

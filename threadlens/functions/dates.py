@@ -27,3 +27,9 @@ def utc_date_of_timestamp(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp column, whatever the session time zone."""
     days = F.floor(F.unix_micros(_col(ts)) / (SECONDS_PER_DAY * 1_000_000)).cast("int")
     return F.date_from_unix_date(days)
+
+
+def utc_instant(wall_time: Column | str) -> Column:
+    """The instant of a zoneless time that is meant in UTC, whatever the session's zone."""
+    local = F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall_time)
+    return local.cast("timestamp")

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from threadlens import schema
 from threadlens.functions.dates import utc_date_of_timestamp
 from threadlens.functions.text import normalize_text
-from threadlens.session import broadcast_if_small
 
 MIN_DOC_CHARS = 60
 MIN_CORPUS = 50
@@ -46,7 +45,7 @@ def dedup_posts(raw: DataFrame, key: str = "post_id", order: str = "ingest_seq")
 def _blocked_names(blocked_authors: DataFrame) -> DataFrame:
     names = blocked_authors.select(F.col("author").alias("_blocked")).where(
         F.col("_blocked").isNotNull()).distinct()
-    return broadcast_if_small(names)
+    return names
 
 
 def flag_blocked(df: DataFrame, blocked_authors: DataFrame, author: str = "author") -> DataFrame:

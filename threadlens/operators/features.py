@@ -12,19 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.session import bounded_rows, broadcast_if_small
 
 MIN_DF = 3
 MAX_DF = 0.85
 MAX_FEATURES = 5_000
-MAX_STOP_WORDS = 100_000
-
-
-def stop_word_list(stop_words: DataFrame, column: str = "word") -> list[str]:
-    """The stop words as a Python list, after proving the table is small."""
-    rows = bounded_rows(stop_words.select(column).where(F.col(column).isNotNull()).distinct(),
-                        MAX_STOP_WORDS, "stop word table")
-    return sorted(r[0] for r in rows)
+LITERAL_STOP_WORDS = 100_000  # beyond these, stop words are joined instead
 
 
 def tokens_expr(document: Column, stop_words: list[str]) -> Column:
@@ -42,11 +34,23 @@ def tokens_expr(document: Column, stop_words: list[str]) -> Column:
 
 
 def tokenize(posts: DataFrame, stop_words: DataFrame, id_col: str = "post_id",
-             document: str = "document") -> DataFrame:
-    """``(post_id, tokens)``: order and repeats kept; no words gives an empty list."""
-    stops = stop_word_list(stop_words)
-    return posts.select(id_col, tokens_expr(F.coalesce(F.col(document), F.lit("")), stops)
-                        .alias("tokens"))
+             document: str = "document", literal_words: int = LITERAL_STOP_WORDS) -> DataFrame:
+    """``(post_id, tokens)``: order and repeats kept; no words gives an empty list.
+
+    Up to ``literal_words`` stop words are tested in place; a larger table is joined
+    with the words, which gives the same tokens.
+    """
+    stops = stop_words.select(F.col("word").alias("_word")).where(F.col("_word").isNotNull()).distinct()
+    listed = [r[0] for r in stops.limit(literal_words + 1).collect()]
+    text = F.coalesce(F.col(document), F.lit(""))
+    if len(listed) <= literal_words:
+        return posts.select(id_col, tokens_expr(text, sorted(listed)).alias("tokens"))
+    words = (posts.select(id_col, F.monotonically_increasing_id().alias("_row"), tokens_expr(text, []).alias("_all"))
+             .select(id_col, "_row", F.posexplode_outer("_all").alias("_at", "_token")))
+    kept = F.when(F.col("_word").isNull() & F.col("_token").isNotNull(), F.struct("_at", "_token"))
+    return (words.join(stops, F.col("_token") == F.col("_word"), "left").groupBy(id_col, "_row")
+            .agg(F.array_sort(F.collect_list(kept)).alias("_kept"))
+            .select(id_col, F.col("_kept._token").alias("tokens")))
 
 
 def ngrams_expr(tokens: Column) -> Column:
@@ -104,7 +108,7 @@ def tfidf(counts: DataFrame, vocabulary: DataFrame, n_docs: Column | int,
     vocabulary is), else joined by a shuffle.
     """
     n = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
-    vocab = broadcast_if_small(vocabulary.select("term", "term_id", "df"))
+    vocab = vocabulary.select("term", "term_id", "df")
     joined = counts.join(vocab, "term")
     idf = F.log((F.lit(1.0) + n) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
     raw = (F.lit(1.0) + F.log(F.col("tf").cast("double"))) * idf

@@ -43,13 +43,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadlens.session import broadcast_if_small, checkpoint_dir
+from threadlens.session import checkpoint_dir
 
 log = logging.getLogger(__name__)
 
 N_TOPICS = 10
 MAX_ITER = 400
-TOL = 1e-4
+TOL = 1e-3  # share of the gain so far below which an iteration is the last
 SEED = 42
 TOP_TERMS = 8
 OVERSAMPLE = 10
@@ -401,7 +401,9 @@ def _fit(matrix: DataFrame, n_terms: int, k: int, max_iter: int, tol: float, see
         change = None if prev is None else abs(prev - err) / max(prev, EPS)
         trace.append((it, err, change))
         log.info("nmf iteration %s: error %.6f", it, err)
-        if change is not None and change < tol:
+        # most of the error can never be explained, so progress is measured against
+        # what the fit has gained so far
+        if prev is not None and prev - err <= tol * (trace[0][1] - err):
             break
         prev = err
     # balance: equal norms of each W column and H row
@@ -459,7 +461,7 @@ def topic_top_terms(h_long: DataFrame, vocabulary: DataFrame, n: int = TOP_TERMS
     from pyspark.sql import Window
 
     w = Window.partitionBy("topic_id").orderBy(F.desc("weight"), F.asc("term_id"))
-    ranked = (h_long.join(broadcast_if_small(vocabulary.select("term_id", "term")), "term_id")
+    ranked = (h_long.join(vocabulary.select("term_id", "term"), "term_id")
               .withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n))
     return ranked.groupBy("topic_id").agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_rank", "term"))),
@@ -503,7 +505,7 @@ def model_diagnostics(packed: DataFrame, doc_topics: DataFrame, term_topics: Dat
     entries = (packed.join(doc_topics.withColumnRenamed("weights", "_w"), id_col)
                .select("_w", F.explode(F.arrays_zip("term_ids", "weights")).alias("_e"))
                .select("_w", F.col("_e.term_ids").alias("term_id"), F.col("_e.weights").alias("x")))
-    hcols = broadcast_if_small(term_topics.withColumnRenamed("weights", "_h"))
+    hcols = term_topics.withColumnRenamed("weights", "_h")
     cross = entries.join(hcols, "term_id").select(F.sum(F.col("x") * _dot(F.col("_w"), F.col("_h")))).scalar()
     gw = _gram(doc_topics, "weights", k)
     gh = _gram(term_topics, "weights", k)

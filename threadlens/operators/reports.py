@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.numeric import round_half_even
-from threadlens.session import broadcast_if_small
 
 DEFAULT_TOPICS = (0, 1, 2)
 DETAIL_TOPIC = 3
@@ -29,7 +28,7 @@ def exact_mean(col: str, digits: int) -> Column:
 def topic_sizes(scored: DataFrame, labels: DataFrame) -> DataFrame:
     """Posts per topic with the topic's label; topics winning no post are absent."""
     sizes = scored.groupBy("topic_id").agg(F.count(F.lit(1)).cast("long").alias("post_count"))
-    return sizes.join(broadcast_if_small(labels.select("topic_id", "top_terms")), "topic_id") \
+    return sizes.join(labels.select("topic_id", "top_terms"), "topic_id") \
         .select("topic_id", "top_terms", "post_count")
 
 
@@ -113,7 +112,7 @@ def largest_topics(topics: DataFrame, n: int = 3) -> DataFrame:
 def top_spikes(volume: DataFrame, selected: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` strongest spike days of the selected topics, rounded to two
     decimals before ordering."""
-    ids = broadcast_if_small(selected.select("topic_id").distinct())
+    ids = selected.select("topic_id").distinct()
     spikes = volume.where(F.col("is_spike")).join(ids, "topic_id", "left_semi").select(
         "topic_id", "post_date", "post_count",
         round_half_even("rolling_mean", 2).alias("rolling_mean"),

@@ -38,7 +38,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.numeric import round_half_even
-from threadlens.session import bounded_rows, broadcast_if_small
+from threadlens.session import bounded_rows
 
 # Constants of the scoring rules (Hutto and Gilbert, 2014).
 CAPS_STEP = 0.733
@@ -183,7 +183,7 @@ def sentiment_score(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
     """``(post_id, sentiment_score)`` in [-1, 1] for every post; no hit gives 0."""
     rules = Rules(lexicon, modifiers, emoji)
     hits = _scored_hits(posts, rules, id_col, title, body)
-    lex = broadcast_if_small(lexicon.select(F.lower("token").alias("_lw"), F.col("valence").alias("_val")))
+    lex = lexicon.select(F.lower("token").alias("_lw"), F.col("valence").alias("_val"))
     joined = hits.join(lex, F.col("_c.w") == F.col("_lw"), "left")
 
     def c(field: str) -> Column:

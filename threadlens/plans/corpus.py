@@ -102,9 +102,11 @@ def analyze_corpus(spark: SparkSession, tables_dir: str, store_root: str | None
     executor re-reads stored rows instead of repeating them.
     """
     root = store_root or warehouse_root(spark)
+    # too small a landing stops the run before any stored table is replaced
+    cleaning.require_min_corpus(jobs.cleaned_posts(spark, tables_dir))
     landed = jobs.land_submissions(spark, tables_dir, root)
     stored = jobs.clean_posts(spark, tables_dir, root, raw=landed)
-    posts = cleaning.require_min_corpus(stored).repartition("post_id").persist(
+    posts = stored.repartition("post_id").persist(
         StorageLevel.MEMORY_AND_DISK)
     model = topics.fit_topic_model(posts, read_table(spark, tables_dir, "stop_words"), k=n_topics)
     labelled = enrich.label_scores(score_posts(spark, tables_dir, posts))

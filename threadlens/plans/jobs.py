@@ -18,8 +18,8 @@ from threadlens.functions.text import normalize_text as normalize_expr
 from threadlens.functions.text import strip_markup as strip_markup_expr
 from threadlens.functions.text import strip_urls as strip_urls_expr
 from threadlens.operators import cleaning, features, heavy_terms, timeseries
-from threadlens.session import bounded_rows, checkpoint_dir, warehouse_root
-from threadlens.sources import listings, store, synthetic
+from threadlens.session import checkpoint_dir, warehouse_root
+from threadlens.sources import defects, listings, store
 from threadlens.sources.landing import land_submissions as land_records
 from threadlens.sources.landing import ingest_posts as ingest_records
 from threadlens.sources.landing import read_submissions, read_table
@@ -192,24 +192,13 @@ def collect_posts(spark: SparkSession, tables_dir: str, store_root: str | None =
     root = _root(spark, store_root)
     n = store.write_table(posts, root, "collected_posts")
     n_read = communities.where(F.col("monitored")).count()
-    log.info("collected %s unique posts across %s communities", n, n_read)
+    log.info("raw posts stored: %s, from %s monitored communities", n, n_read)
     return store.load_table(spark, root, "collected_posts")
 
 
-def synthetic_posts(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Synthetic posts for the monitored communities, as many as the landed records."""
-    communities = read_table(spark, tables_dir, "communities")
-    monitored = communities.where(F.col("monitored")).select("subreddit").distinct()
-    names = sorted(r.subreddit for r in bounded_rows(monitored, synthetic.MAX_COMMUNITIES,
-                                                     "monitored community table"))
-    n_records = _submissions(spark, tables_dir).count()
-    per_community = -(-n_records // max(len(names), 1))
-    return synthetic.synthetic_posts(spark, names, per_community, seed)
-
-
 def inject_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw posts with about 3% of bodies blanked and the first 20 posts re-delivered."""
-    return synthetic.inject_defects(raw_posts(spark, tables_dir))
+    return defects.inject_defects(raw_posts(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- text features
@@ -282,12 +271,12 @@ def approx_heavy_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 def community_spike_report(spark: SparkSession, tables_dir: str,
                            store_root: str | None = None) -> DataFrame:
     """Community volume job: zero-filled daily volume per community with the
-    trailing baseline and spike flag, stored as ``topic_volume``."""
+    trailing baseline and spike flag, stored as ``community_volume``."""
     counts = timeseries.checkpointed_daily_counts(cleaned_posts(spark, tables_dir), key="subreddit")
     report = timeseries.spike_series_of_counts(counts, key="subreddit")
     root = _root(spark, store_root)
-    store.write_table(report, root, "topic_volume")
-    stored = store.load_table(spark, root, "topic_volume")
+    store.write_table(report, root, "community_volume")
+    stored = store.load_table(spark, root, "community_volume")
     log.info("community spikes: %s spike rows", stored.where("is_spike").count())
     return stored
 
@@ -304,12 +293,12 @@ def save_tables(spark: SparkSession, tables_dir: str, store_root: str | None = N
     volume = timeseries.spike_series_of_counts(counts, key="subreddit")
     tables = {"posts": posts, "topics": read_table(spark, tables_dir, "communities"),
               "topic_volume": volume}
-    return store.save_tables(tables, _root(spark, store_root))
+    return store.save_tables(tables, _root(spark, store_root) + "/community_tables")
 
 
 def load_tables(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """The stored community topic_volume table read back, types intact."""
-    root = _root(spark, store_root)
+    root = _root(spark, store_root) + "/community_tables"
     counts = timeseries.checkpointed_daily_counts(cleaned_posts(spark, tables_dir), key="subreddit")
     volume = timeseries.spike_series_of_counts(counts, key="subreddit")
     store.write_table(volume, root, "topic_volume")

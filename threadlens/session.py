@@ -1,13 +1,8 @@
-"""Session helpers: building a session, checkpoint folders and bounded broadcasts."""
+"""Session helpers: building a session, checkpoint folders and small rule tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Dimension tables (blocked authors, lexicon, modifiers, stop words, glossary)
-# are broadcast only when their row count is at most this bound.
-BROADCAST_MAX_ROWS = 1_000_000
 
 
 def build_session(master: str = "local[*]", app_name: str = "threadlens",
@@ -69,13 +64,3 @@ def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; it is meant to be a small rule table")
     return rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast for a dimension table whose row count is proven small.
-
-    Above the bound the table is returned as is, and the planner falls back to a
-    shuffle join (with AQE skew handling) instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -1 +1 @@
-"""Sources and sinks: landing, listings, synthetic posts, the table store, upserts."""
+"""Sources and sinks: landing, listings, planted defects, the table store, upserts."""

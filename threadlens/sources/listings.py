@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.functions.dates import utc_instant
 from threadlens.operators.cleaning import dedup_first
-from threadlens.session import bounded_rows, broadcast_if_small
+from threadlens.session import bounded_rows
 from threadlens.sources.landing import ingest_posts
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ def select_listing(records: DataFrame, communities: DataFrame) -> DataFrame:
         "subreddit", F.col("listing_sort").alias("_sort"), F.col("listing_limit").alias("_limit"))
     limits = bounded_rows(monitored.agg(F.max("_limit").alias("m")), 1, "limit")
     max_limit = limits[0].m if limits and limits[0].m is not None else 0
-    posts = first_record_per_id(records).join(broadcast_if_small(monitored), "subreddit")
+    posts = first_record_per_id(records).join(monitored, "subreddit")
     hot = F.when(F.col("_sort") == "hot", F.col("ingest_seq"))
     new = F.when(F.col("_sort") == "new", F.col("created_utc"))
     top = F.when(F.col("_sort") == "top", F.col("score"))
@@ -60,7 +61,7 @@ def merge_listings(*listings: DataFrame) -> DataFrame:
     first = dedup_first(merged, "id", [F.col("fetched_at").asc(), F.col("ingest_seq").asc()])
     return first.select(
         F.col("id").alias("post_id"), "subreddit", "listing",
-        F.col("fetched_at").cast("timestamp").alias("fetched_at"),
+        utc_instant("fetched_at").alias("fetched_at"),
         "score", "num_comments", "ingest_seq")
 
 

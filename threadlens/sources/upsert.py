@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.functions.dates import utc_instant
 from threadlens.operators.cleaning import dedup_first
 
 MERGED_COLUMNS = ["post_id", "subreddit", "score", "fetched_at", "ingest_seq", "from_batch"]
@@ -17,7 +18,7 @@ def _first_per_id(records: DataFrame) -> DataFrame:
 def _project(records: DataFrame, from_batch: bool) -> DataFrame:
     return records.select(
         F.col("id").alias("post_id"), "subreddit", "score",
-        F.col("fetched_at").cast("timestamp").alias("fetched_at"), "ingest_seq",
+        utc_instant("fetched_at").alias("fetched_at"), "ingest_seq",
         F.lit(from_batch).alias("from_batch"))
 
 
@@ -53,10 +54,7 @@ def merge_batch_into_store(batch: DataFrame, root: str, name: str = "posts_merge
 
     spark = batch.sparkSession
     current = store.load_table(spark, root, name)
-    as_records = current.select(F.col("post_id").alias("id"), "subreddit", "score",
-                                F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
-                                "ingest_seq", "from_batch")
-    stored_ids = as_records.select("id")
+    stored_ids = current.select(F.col("post_id").alias("id"))
     unseen = batch.join(stored_ids, "id", "left_anti")
     inserted = _project(_first_per_id(unseen), from_batch=True)
     store.write_table(current.unionByName(inserted), root, name)

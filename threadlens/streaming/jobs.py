@@ -32,7 +32,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from threadlens import schema
 from threadlens.operators import cleaning, enrich, sentiment, timeseries
-from threadlens.session import checkpoint_dir
 from threadlens.sources import store
 from threadlens.sources.landing import ingest_posts
 
@@ -162,14 +161,15 @@ def run_cleaning_stream(spark: SparkSession, landing_dir: str, blocked_authors:
     """Process every landed file available now, batch by batch, then stop.
 
     ``checkpoint`` holds the source offsets and the first-arrival state; a rerun
-    with the same checkpoint resumes after the last committed batch.
+    with the same checkpoint resumes after the last committed batch. It lies under
+    ``out_root`` by default, so a later session finds it.
     """
     unknown = set(outputs) - set(OUTPUTS)
     if unknown:
         raise ValueError(f"unknown outputs: {sorted(unknown)}")
     if "sentiment" in outputs and lexicon is None:
         raise ValueError("the sentiment output needs the lexicon, modifier and emoji tables")
-    checkpoint = checkpoint or f"{checkpoint_dir(spark).rstrip('/')}/streams/{out_root.rstrip('/').split('/')[-1]}"
+    checkpoint = checkpoint or f"{out_root.rstrip('/')}/_checkpoint"
     records = (spark.readStream.schema(schema.SUBMISSIONS)
                .option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir))
     handler = _Batches(out_root, blocked_authors, tuple(outputs), lexicon, modifiers, emoji, min_chars)
