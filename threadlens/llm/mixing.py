@@ -96,7 +96,7 @@ class Mixture:
 
         kept = [c for c in docs.columns if c not in ("source_size", "target", "shards")]
         known = docs.withColumn("_place", _place(docs, self.seed)).select(*kept, "_place").join(
-            self.sources, F.col(self.source_col).cast("string").eqNullSafe(F.col("_source")))
+            F.broadcast(self.sources), F.col(self.source_col).cast("string").eqNullSafe(F.col("_source")))
         copies = F.col("_passes") + (F.col("_place") <= F.col("_cut")).cast("int")
         block = _block(F.col("_place"), F.col("_blocks"))
         return known.select(*kept, F.col("_size").alias("source_size"), F.col("_target").alias("target"),
@@ -147,7 +147,7 @@ def plan_mixture(docs: DataFrame, source_col: str = "source", text_col: str = "t
                         target - passes * row["size"]))
     sources = spark.createDataFrame(planned, "_source string, _number bigint, _size bigint, _target double, "
                                              "_blocks bigint, _passes int, _rest double")
-    placed = (sized.frame.join(sources, F.col("source").eqNullSafe(F.col("_source")))
+    placed = (sized.frame.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_source")))
               .withColumn("_block", _block(F.col("place"), F.col("_blocks"))))
     order = Window.partitionBy("_number").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (placed.groupBy("_number", "_block", "_rest").agg(F.sum("size").alias("words"))
