@@ -1,6 +1,6 @@
 import pytest
 
-from threadlens.operators.sentiment import sentiment_label, sentiment_score
+from threadlens.operators.sentiment import Rules, score_text, sentiment_label, sentiment_score
 
 GOLDEN = [
     ("good", 0.4588), ("not good", -0.3570), ("very good", 0.5095), ("slightly good", 0.4033),
@@ -33,6 +33,14 @@ def test_golden_scores(spark, rules):
         assert got[str(i)] == pytest.approx(expected, abs=1e-4), text
 
 
+def test_phrases_of_any_length_merge():
+    rules = Rules({"good": 2.0, "moon": 1.2}, {"to the moon": ("idiom", 2.5), "moon": ("idiom", 1.0),
+                                               "not in a million years": ("negator", -1.0)}, {"🚀🚀": "to the moon", "🚀": "good"})
+    assert rules.tokens("up🚀🚀!") == ["up", "to the moon", "!"]
+    assert score_text("not in a million years good", rules) == -score_text("good", rules) != 0
+    assert score_text("to the moon", rules) == pytest.approx(2.5 / (2.5 ** 2 + 15) ** 0.5, abs=1e-4)
+
+
 def test_scores_are_bounded_on_real_posts(spark, small_dir):
     from threadlens.plans import corpus
     scores = corpus.sentiment_score(spark, small_dir)

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from threadlens.sources import store
 
 
@@ -17,14 +19,29 @@ def test_round_trip_keeps_types_and_replaces(spark, tmp_path):
     assert store.load_table(spark, root, "topic_volume").count() == 1
 
 
-def test_unfinished_write_is_invisible(spark, tmp_path):
+def test_a_run_that_stops_changes_no_table(spark, tmp_path):
+    root = str(tmp_path / "tables")
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    store.save_tables({"a": df, "b": df}, root)
+    with pytest.raises(RuntimeError, match="stopped"):
+        with store.replacing(spark, root) as tables:
+            tables.write("a", df.where("x = 2"))
+            raise RuntimeError("stopped between two tables")
+    a, b = store.load_tables(spark, root, "a", "b")
+    assert sorted(a.collect()) == sorted(b.collect()) == [(1,), (2,)]
+    store.save_tables({"a": df.where("x = 2"), "b": df.where("x = 1")}, root)
+    a, b = store.load_tables(spark, root, "a", "b")
+    assert (a.collect(), b.collect()) == ([(2,)], [(1,)])
+
+
+def test_appended_rows_leave_the_others_alone(spark, tmp_path):
     root = str(tmp_path / "tables")
     df = spark.createDataFrame([(1,), (2,)], "x int")
     store.write_table(df, root, "t")
-    last = store.latest_commit(spark, root, "t")
-    other = "v1" if last.slot == "v0" else "v0"
-    # a write that stopped before its commit: data in the other slot, no commit row
-    spark.createDataFrame([(9,)], "x int").write.mode("overwrite").parquet(f"{root}/t/{other}")
+    with store.replacing(spark, root) as tables:
+        assert tables.append("t", df.where("x = 2")) == 1
+        assert tables.append("t", df.where("x = 3")) == 0
+    assert sorted(r.x for r in store.load_table(spark, root, "t").collect()) == [1, 2, 2]
+    assert store.stored_version(spark, root, "t")["rows"] == 3
+    store.write_table(df, root, "t")
     assert sorted(r.x for r in store.load_table(spark, root, "t").collect()) == [1, 2]
-    store.write_table(df.where("x = 2"), root, "t")
-    assert [r.x for r in store.load_table(spark, root, "t").collect()] == [2]

@@ -25,7 +25,7 @@ def enrich_posts(posts: DataFrame, assignments: DataFrame, labelled: DataFrame,
     topics = assignments.select(id_col, "topic_id", "topic_weight")
     scores = labelled.select(id_col, "sentiment_score", "sentiment_label")
     return (posts.join(topics, id_col, "left").join(scores, id_col, "left")
-            .select(*schema.SCORED_POST_COLUMNS))
+            .select(*posts.columns, "topic_id", "topic_weight", "sentiment_score", "sentiment_label"))
 
 
 def publish_posts(scored: DataFrame) -> DataFrame:

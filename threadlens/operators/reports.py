@@ -11,6 +11,8 @@ half to even, so a mean lying exactly on a rounding half is decided exactly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from threadlens.functions.numeric import round_half_even
 
 DEFAULT_TOPICS = (0, 1, 2)
 DETAIL_TOPIC = 3
+DETAIL_POSTS = 25
 
 
 def exact_mean(col: str, digits: int) -> Column:
@@ -122,7 +125,7 @@ def top_spikes(volume: DataFrame, selected: DataFrame, n: int = 10) -> DataFrame
         "rank", "topic_id", "post_date", "post_count", "rolling_mean", "zscore")
 
 
-def top_posts(scored: DataFrame, topic_id: int = DETAIL_TOPIC, n: int = 25) -> DataFrame:
+def top_posts(scored: DataFrame, topic_id: int = DETAIL_TOPIC, n: int = DETAIL_POSTS) -> DataFrame:
     """The ``n`` highest-scored posts of one topic, weight to three decimals."""
     order = [F.col("score").desc(), F.col("post_id").asc()]
     top = scored.where(F.col("topic_id") == topic_id).orderBy(*order).limit(n)
@@ -155,6 +158,29 @@ def topic_sentiment_trend(scored: DataFrame) -> DataFrame:
         exact_mean("sentiment_score", 3).alias("avg_sentiment"))
 
 
+def weekly_digest(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """What each community discussed in the last seven days, next to the seven before.
+
+    One row per community and topic with a post in either week: posts of both weeks,
+    growth (null without earlier posts), exact mean sentiments to three decimals and
+    this week's best-scored post (ties by id). Weeks end on the last date of all posts.
+    """
+    latest = scored.select(F.max("post_date")).scalar()
+    age = F.date_diff(latest, F.col("post_date"))
+    recent = scored.withColumn("_new", age < 7).where(age < 14).select(
+        "subreddit", "topic_id", "_new", F.when(F.col("_new"), F.col("sentiment_score")).alias("_now"),
+        F.when(~F.col("_new"), F.col("sentiment_score")).alias("_before"),
+        F.when(F.col("_new"), F.struct((-F.col("score")).alias("order"), "post_id")).alias("_best"))
+    weeks = recent.groupBy("subreddit", "topic_id").agg(
+        F.count_if("_new").cast("long").alias("post_count"), F.count_if(~F.col("_new")).cast("long").alias("previous_count"),
+        exact_mean("_now", 3).alias("avg_sentiment"), exact_mean("_before", 3).alias("previous_sentiment"),
+        F.min("_best").getField("post_id").alias("top_post_id"))
+    growth = F.when(F.col("previous_count") > 0, F.col("post_count") / F.col("previous_count"))
+    return weeks.join(labels, "topic_id").select(
+        "subreddit", "topic_id", "top_terms", "post_count", "previous_count", growth.alias("growth"),
+        "avg_sentiment", "previous_sentiment", "top_post_id")
+
+
 def community_sentiment_daily(scored: DataFrame) -> DataFrame:
     """Daily mean sentiment and label counts per community."""
     label = F.col("sentiment_label")
@@ -164,3 +190,44 @@ def community_sentiment_daily(scored: DataFrame) -> DataFrame:
         F.count_if(label == "negative").cast("long").alias("n_negative"),
         F.count_if(label == "neutral").cast("long").alias("n_neutral"),
         F.count_if(label == "positive").cast("long").alias("n_positive"))
+
+
+def dashboard(posts: DataFrame, topics: DataFrame, volume: DataFrame) -> DataFrame:
+    """All dashboard panels in one table, from the three stored result tables.
+
+    ``(panel, rank, topic_id, post_date, label, value)``, ranked from 1 within each panel:
+
+    * ``headline``: posts, topics, communities and spike topic-days;
+    * ``topics``: every topic with its size, smallest first;
+    * ``sentiment``: posts per sentiment label, most frequent first;
+    * ``volume``: daily posts of the three largest topics;
+    * ``spikes``: the strongest spike days of these topics, with their z-score;
+    * ``detail``: the best-scored posts of the largest topic.
+    """
+    def panel(name: str, df: DataFrame, label: str | None, value: str) -> DataFrame:
+        def column(wanted: str | None, kind: str) -> Column:
+            return (F.col(wanted) if wanted in df.columns else F.lit(None)).cast(kind)
+
+        return df.select(F.lit(name).alias("panel"), F.col("rank").cast("int").alias("rank"),
+                         column("topic_id", "int").alias("topic_id"), column("post_date", "date").alias("post_date"),
+                         column(label, "string").alias("label"), column(value, "double").alias("value"))
+
+    figures = ["n_posts", "n_topics", "n_communities", "n_spike_days"]
+    headline = overview(posts, topics, volume).select(F.posexplode(F.array(
+        *[F.struct(F.lit(name).alias("label"), F.col(name).alias("value")) for name in figures])).alias("at", "entry"))
+    largest = largest_topics(topics)
+    moods = _ranked(sentiment_distribution(posts), [F.col("n").desc(), F.col("sentiment_label").asc()])
+    days = volume.join(largest.select("topic_id"), "topic_id", "left_semi")
+    first = largest.where("rank = 1").select("topic_id")
+    best = [F.col("score").desc(), F.col("post_id").asc()]
+    detail = (posts.select("topic_id", "post_id", "score").join(first, "topic_id", "left_semi")
+              .orderBy(*best).limit(DETAIL_POSTS))
+    panels = [
+        panel("headline", headline.select((F.col("at") + 1).alias("rank"), "entry.*"), "label", "value"),
+        panel("topics", topics_by_volume(topics), "top_terms", "post_count"),
+        panel("sentiment", moods, "sentiment_label", "n"),
+        panel("volume", _ranked(days, [F.col("topic_id").asc(), F.col("post_date").asc()]), None, "post_count"),
+        panel("spikes", top_spikes(volume, largest), None, "zscore"),
+        panel("detail", _ranked(detail, best), "post_id", "score"),
+    ]
+    return reduce(DataFrame.unionByName, panels)

@@ -1,45 +1,38 @@
-"""Rule-based sentiment of raw post text, after Hutto and Gilbert (2014).
+"""Rule-based sentiment of raw text, after Hutto and Gilbert (2014).
 
 The lexicon (token -> valence), the polarity modifiers (negators, boosters,
 dampeners, idioms, contrast words) and the emoji glossary are input tables.
 The rules, in order:
 
-1. Emoji are replaced by their glossary description.
-2. Tokens are split on white space; punctuation is stripped from both ends
-   unless two or fewer characters would remain (so ``:)`` survives); lexicon
-   lookups are in lower case.
-3. Capitals: if some but not all tokens are written in capitals, a capitalised
-   lexicon word moves ``CAPS_STEP`` away from zero.
-4. A phrase of two or three words with a non-zero value ending at a token gives
-   that token the phrase's value (``to the moon``). Words that begin a phrase
-   score nothing themselves, and a zero-valued phrase only cancels other rules
-   (``without doubt`` is no negation, ``kind of`` no lexicon hit).
-5. Boosters and dampeners up to three tokens before a lexicon word move it
-   away from or towards zero by their step, scaled by 1, 0.95 and 0.9 with
-   distance; a capitalised modifier adds ``CAPS_STEP``.
-6. After each of those steps, a negator at that distance multiplies the value
-   by its factor. A lexicon word that is also a negator (``no``) scores nothing
-   itself when a lexicon word follows it directly.
-7. Contrast: values before the first contrast word (``but``) are multiplied by
-   ``BEFORE_CONTRAST``, values after it by the contrast word's factor.
-8. The sum moves away from zero by ``EXCLAIM_STEP`` per ``!`` (at most four),
-   and by ``QUESTION_STEP`` per ``?`` when there are two or three of them or by
-   ``QUESTION_MAX`` for more.
-9. Compound score s / sqrt(s^2 + ALPHA), rounded to four decimals.
-
-The job keeps only lexicon and phrase hits before exploding tokens, joins the
-lexicon by broadcast, and sums per post with a map-side partial aggregation, so
-only one small row per post is shuffled.
+1. Emoji become their glossary description, set off by spaces.
+2. Tokens are split at white space; ASCII punctuation around them is stripped if
+   three or more characters remain (so ``:)`` survives). They are looked up in
+   lower case. The words of a phrase in the modifier table merge into one token.
+3. An idiom has its own value. Any other token has its lexicon valence, but boosters,
+   dampeners and negators directly before a lexicon token have none.
+4. If some but not all tokens are in capitals, theirs move ``CAPS_STEP`` away from zero.
+5. The three tokens before act, nearest first: boosters and dampeners add their step,
+   less with distance; negators multiply by their factor.
+6. Values before the first contrast word (``but``) are multiplied by
+   ``BEFORE_CONTRAST``, values after it by that word's factor.
+7. The sum s moves away from zero with ``!`` and ``?``; a zero never moves. The score
+   is s / sqrt(s^2 + ALPHA), rounded to four decimals.
+
+Texts stay where they are: each is scored by itself in Arrow batches, without any
+shuffle. The rule tables are vocabularies kept by hand and go to every executor.
 """
 
 from __future__ import annotations
 
+import math
+import re
+import string
+from dataclasses import dataclass, field
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.functions.numeric import round_half_even
-from threadlens.session import bounded_rows
-
 # Constants of the scoring rules (Hutto and Gilbert, 2014).
 CAPS_STEP = 0.733
 DISTANCE_SCALE = (1.0, 0.95, 0.9)
@@ -52,13 +45,6 @@ ALPHA = 15.0
 POSITIVE_CUTOFF = 0.05
 NEGATIVE_CUTOFF = -0.05
 
-MAX_LEXICON = 1_000_000
-MAX_RULES = 100_000
-
-SPACE_RUN = r"[\t-\r\x1c-\x20\x85\p{Z}]+"
-# ASCII punctuation at either end of a token.
-EDGE_PUNCT = r"^[!-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+$"
-
 
 def sentiment_label(score: Column | str) -> Column:
     """``negative`` at or below -0.05, ``neutral`` up to and including 0.05,
@@ -69,169 +55,97 @@ def sentiment_label(score: Column | str) -> Column:
             .when(s > POSITIVE_CUTOFF, F.lit("positive")))
 
 
-def _lit_map(pairs: dict) -> Column:
-    if not pairs:
-        return F.create_map().cast("map<string,double>")
-    keys = F.array(*[F.lit(k) for k in pairs])
-    vals = F.array(*[F.lit(float(v)) for v in pairs.values()])
-    return F.map_from_arrays(keys, vals)
-
-
+@dataclass
 class Rules:
-    """The modifier, phrase and emoji tables, proven small and held as literals."""
-
-    def __init__(self, lexicon: DataFrame, modifiers: DataFrame, emoji: DataFrame):
-        lex = bounded_rows(lexicon.select("token").where(F.col("token").isNotNull()).distinct(),
-                           MAX_LEXICON, "lexicon")
-        self.lexicon_words = sorted(r[0] for r in lex)
-        mods = bounded_rows(modifiers.select("phrase", "kind", "value"), MAX_RULES, "modifier table")
-        self.negators = {r.phrase: r.value for r in mods if r.kind == "negator" and " " not in r.phrase}
-        self.steps = {r.phrase: r.value for r in mods
-                      if r.kind in ("booster", "dampener") and " " not in r.phrase}
-        self.contrast = {r.phrase: r.value for r in mods if r.kind == "contrast" and " " not in r.phrase}
-        phrases = {r.phrase: r.value for r in mods if " " in r.phrase.strip()}
-        if any(len(p.split()) > 3 for p in phrases):
-            raise ValueError("phrases of more than three words are not supported")
-        self.valued = {p: v for p, v in phrases.items() if v != 0.0}
-        self.masking = sorted(phrases)
-        self.phrase_ends = sorted({p.split()[-1] for p in self.valued})
-        glossary = bounded_rows(emoji.select("emoji", "description"), MAX_RULES, "emoji glossary")
-        self.emoji = {r.emoji: r.description for r in glossary if r.emoji}
-
-
-def _replace_emoji(text: Column, rules: Rules) -> Column:
-    """Put spaces around every glossary emoji (longest first), then the tokens
-    that are emoji are replaced by their description words."""
-    if not rules.emoji:
-        return text
-    alternation = "|".join("\\Q" + e + "\\E" for e in sorted(rules.emoji, key=len, reverse=True))
-    return F.regexp_replace(text, f"({alternation})", " $1 ")
-
-
-def _tokens(text: Column, rules: Rules) -> Column:
-    raw = F.filter(F.split(_replace_emoji(text, rules), SPACE_RUN), lambda t: F.length(t) > 0)
-    if rules.emoji:
-        keys = F.array(*[F.lit(k) for k in rules.emoji])
-        vals = F.array(*[F.split(F.lit(v), " ") for v in rules.emoji.values()])
-        glossary = F.map_from_arrays(keys, vals)
-        raw = F.flatten(F.transform(raw, lambda t: F.coalesce(F.try_element_at(glossary, t), F.array(t))))
-
-    def strip(t: Column) -> Column:
-        bare = F.regexp_replace(t, EDGE_PUNCT, "")
-        return F.when(F.length(bare) <= 2, t).otherwise(bare)
-
-    return F.transform(raw, strip)
-
-
-def _is_caps(t: Column) -> Column:
-    return (F.upper(t) == t) & (F.lower(t) != t)
-
-
-def _phrase(*words: Column) -> Column:
-    return F.concat_ws(" ", *words)
-
-
-def _scored_hits(posts: DataFrame, rules: Rules, id_col: str, title: str, body: str) -> DataFrame:
-    """One row per lexicon or phrase hit (or one empty row for a post without hits)."""
-    text = F.concat(F.coalesce(F.col(title), F.lit("")), F.lit(" "), F.coalesce(F.col(body), F.lit("")))
-    base = posts.select(id_col, text.alias("_text"))
-    tokens = base.select(id_col, "_text", _tokens(F.col("_text"), rules).alias("_tok"))
-    low = F.transform("_tok", lambda t: F.lower(t))
-    caps = F.transform("_tok", _is_caps)
-    staged = tokens.select(
-        id_col, "_tok", low.alias("_low"), caps.alias("_caps"),
-        (F.length("_text") - F.length(F.regexp_replace("_text", "!", ""))).alias("_n_excl"),
-        (F.length("_text") - F.length(F.regexp_replace("_text", r"\?", ""))).alias("_n_q"))
-    n_caps = F.size(F.filter("_caps", lambda c: c))
-    cap_diff = (n_caps > 0) & (n_caps < F.size("_tok"))
-    if rules.contrast:
-        first_contrast = F.array_position(
-            F.transform("_low", lambda t: t.isin(list(rules.contrast))), True)
-        contrast_factor = F.try_element_at(
-            _lit_map(rules.contrast), F.get(F.col("_low"), (first_contrast - 1).cast("int")))
-    else:
-        first_contrast = F.lit(0).cast("long")
-        contrast_factor = F.lit(None).cast("double")
-    candidates = rules.lexicon_words + rules.phrase_ends
-
-    def context(t: Column, i: Column) -> Column:
-        def g(arr: str, k: int) -> Column:
-            return F.get(F.col(arr), i + k)
-
-        return F.struct(
-            i.alias("pos"), F.get(F.col("_low"), i).alias("w"), F.get(F.col("_caps"), i).alias("caps"),
-            g("_low", -1).alias("p1"), g("_low", -2).alias("p2"), g("_low", -3).alias("p3"),
-            g("_caps", -1).alias("c1"), g("_caps", -2).alias("c2"), g("_caps", -3).alias("c3"),
-            g("_low", 1).alias("n1"), g("_low", 2).alias("n2"))
-
-    n_tok = F.size("_low")
-    positions = F.filter(F.sequence(F.lit(0), F.greatest(n_tok - 1, F.lit(0))),
-                         lambda i: (i < n_tok) & F.get(F.col("_low"), i).isin(candidates))
-    ctx = F.transform(positions, lambda i: context(None, i))
-    # Everything that reads whole token arrays is computed once per post, before
-    # the explode, so each hit row carries only scalars and its own context.
-    per_post = staged.select(
-        id_col, "_n_excl", "_n_q", cap_diff.alias("_cap_diff"),
-        first_contrast.alias("_contrast"), contrast_factor.alias("_contrast_factor"),
-        ctx.alias("_ctx"))
-    return per_post.select(id_col, "_n_excl", "_n_q", "_cap_diff", "_contrast", "_contrast_factor",
-                           F.explode_outer("_ctx").alias("_c"))
+    """The three rule tables, ready for looking up tokens."""
+
+    lexicon: dict[str, float]
+    modifiers: dict[str, tuple[str, float]]  # phrase -> kind and value
+    emoji: dict[str, str]
+    phrases: dict[str, list[list[str]]] = field(default_factory=dict)  # by first word, longest first
+
+    def __post_init__(self):
+        for words in sorted((p.split() for p in self.modifiers), key=len, reverse=True):
+            if len(words) > 1:
+                self.phrases.setdefault(words[0], []).append(words)
+        longest_first = sorted(self.emoji, key=len, reverse=True)
+        self._emoji = re.compile("|".join(map(re.escape, longest_first))) if self.emoji else None
+
+    @classmethod
+    def of_tables(cls, lexicon: DataFrame, modifiers: DataFrame, emoji: DataFrame) -> Rules:
+        return cls({r.token.lower(): r.valence for r in lexicon.select("token", "valence").dropna().collect()},
+                   {" ".join(r.phrase.lower().split()): (r.kind, r.value)
+                    for r in modifiers.select("phrase", "kind", "value").dropna().collect()},
+                   {r.emoji: r.description for r in emoji.select("emoji", "description").dropna().collect() if r.emoji})
+
+    def tokens(self, text: str) -> list[str]:
+        """The tokens of a text as written, phrases merged."""
+        if self._emoji:
+            text = self._emoji.sub(lambda found: f" {self.emoji[found[0]]} ", text)
+        words = []
+        for word in text.split():
+            bare = word.strip(string.punctuation)
+            words.append(bare if len(bare) > 2 else word)
+        low = [w.lower() for w in words]
+        if self.phrases.keys().isdisjoint(low):
+            return words
+        merged, at = [], 0
+        while at < len(words):
+            size = next((len(p) for p in self.phrases.get(low[at], ()) if low[at:at + len(p)] == p), 1)
+            merged.append(" ".join(words[at:at + size]))
+            at += size
+        return merged
+
+
+def _away(value: float, step: float) -> float:
+    """``value`` moved ``step`` away from zero; zero stays."""
+    return value + step if value > 0 else value - step if value < 0 else value
+
+
+def score_text(text: str | None, rules: Rules) -> float:
+    """The score of one text, from -1 to 1; 0 for a null text or one without hits."""
+    tokens = rules.tokens(text or "")
+    low = [t.lower() for t in tokens]
+    kinds = [rules.modifiers.get(t, ("", 0.0)) for t in low]
+    capitals = sum(t.isupper() for t in tokens)
+    contrast = next((n for n, (kind, _) in enumerate(kinds) if kind == "contrast"), None)
+    total = 0.0
+    for at, (token, (kind, own)) in enumerate(zip(low, kinds)):
+        value = own if kind == "idiom" else rules.lexicon.get(token, 0.0)
+        if (not value or kind in ("booster", "dampener")
+                or kind == "negator" and at + 1 < len(low) and low[at + 1] in rules.lexicon):
+            continue
+        if tokens[at].isupper() and capitals < len(tokens):
+            value = _away(value, CAPS_STEP)
+        for scale, (before, effect) in zip(DISTANCE_SCALE, reversed(kinds[max(at - 3, 0):at])):
+            if before in ("booster", "dampener"):
+                value = _away(value, effect * scale)
+            elif before == "negator":
+                value *= effect
+        if contrast is not None and at != contrast:
+            value *= BEFORE_CONTRAST if at < contrast else kinds[contrast][1]
+        total += value
+    if not total:
+        return 0.0
+    questions = text.count("?")
+    total = _away(total, EXCLAIM_STEP * min(text.count("!"), EXCLAIM_MAX_COUNT)
+                  + (QUESTION_MAX if questions > 3 else QUESTION_STEP * questions if questions > 1 else 0.0))
+    return round(total / math.sqrt(total * total + ALPHA), 4)
+
+
+def score_column(text: Column, lexicon: DataFrame, modifiers: DataFrame, emoji: DataFrame) -> Column:
+    """The score of a text column; never null."""
+    rules = lexicon.sparkSession.sparkContext.broadcast(Rules.of_tables(lexicon, modifiers, emoji))
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([score_text(t, rules.value) for t in texts.to_pylist()], pa.float64())
+
+    return score(text)
 
 
 def sentiment_score(posts: DataFrame, lexicon: DataFrame, modifiers: DataFrame, emoji: DataFrame,
                     id_col: str = "post_id", title: str = "title", body: str = "body") -> DataFrame:
-    """``(post_id, sentiment_score)`` in [-1, 1] for every post; no hit gives 0."""
-    rules = Rules(lexicon, modifiers, emoji)
-    hits = _scored_hits(posts, rules, id_col, title, body)
-    lex = lexicon.select(F.lower("token").alias("_lw"), F.col("valence").alias("_val"))
-    joined = hits.join(lex, F.col("_c.w") == F.col("_lw"), "left")
-
-    def c(field: str) -> Column:
-        return F.col("_c")[field]
-
-    valued = _lit_map(rules.valued)
-    neg = _lit_map(rules.negators)
-    step = _lit_map(rules.steps)
-    masks = rules.masking
-
-    tri = _phrase(c("p2"), c("p1"), c("w"))
-    bi = _phrase(c("p1"), c("w"))
-    idiom = F.coalesce(F.try_element_at(valued, tri), F.try_element_at(valued, bi))
-    starts_phrase = (_phrase(c("w"), c("n1")).isin(masks) | _phrase(c("w"), c("n1"), c("n2")).isin(masks)) \
-        if masks else F.lit(False)
-    no_before_hit = F.try_element_at(neg, c("w")).isNotNull() & c("n1").isin(rules.lexicon_words)
-    v0 = (F.when(idiom.isNotNull(), idiom)
-          .when(starts_phrase | no_before_hit, F.lit(0.0))
-          .otherwise(F.coalesce(F.col("_val"), F.lit(0.0))))
-    df = joined.select(id_col, "_n_excl", "_n_q", "_cap_diff", "_contrast", "_contrast_factor", "_c",
-                       v0.alias("_v"), F.col("_c").isNotNull().alias("_hit"))
-    caps_step = F.when(F.col("_v") > 0, F.lit(CAPS_STEP)).otherwise(F.lit(-CAPS_STEP))
-    df = df.withColumn("_v", F.when(c("caps") & F.col("_cap_diff"), F.col("_v") + caps_step)
-                       .otherwise(F.col("_v")))
-    prev_words = [(c("p1"), c("c1"), c("w")), (c("p2"), c("c2"), c("p1")), (c("p3"), c("c3"), c("p2"))]
-    for d, (word, is_caps, after) in enumerate(prev_words):
-        raw_step = F.coalesce(F.try_element_at(step, word), F.lit(0.0))
-        signed = F.when(F.col("_v") < 0, -raw_step).otherwise(raw_step)
-        capped = F.when((raw_step != 0) & F.coalesce(is_caps, F.lit(False)) & F.col("_cap_diff"),
-                        signed + F.when(F.col("_v") > 0, F.lit(CAPS_STEP)).otherwise(F.lit(-CAPS_STEP)))
-        s = F.coalesce(capped, signed) * F.lit(DISTANCE_SCALE[d])
-        df = df.withColumn("_v", F.col("_v") + s)
-        factor = F.try_element_at(neg, word)
-        masked = _phrase(word, after).isin(masks) if masks else F.lit(False)
-        df = df.withColumn("_v", F.when(factor.isNotNull() & ~masked, F.col("_v") * factor)
-                           .otherwise(F.col("_v")))
-    pos1 = c("pos") + 1
-    has_contrast = F.col("_contrast") > 0
-    df = df.withColumn("_v", F.when(has_contrast & (pos1 < F.col("_contrast")), F.col("_v") * BEFORE_CONTRAST)
-                       .when(has_contrast & (pos1 > F.col("_contrast")), F.col("_v") * F.col("_contrast_factor"))
-                       .otherwise(F.col("_v")))
-    summed = df.groupBy(id_col).agg(
-        F.sum(F.when(F.col("_hit"), F.col("_v")).otherwise(F.lit(0.0))).alias("_s"),
-        F.max("_n_excl").alias("_n_excl"), F.max("_n_q").alias("_n_q"))
-    ep = F.least(F.col("_n_excl"), F.lit(EXCLAIM_MAX_COUNT)) * F.lit(EXCLAIM_STEP)
-    qm = (F.when(F.col("_n_q") > 3, F.lit(QUESTION_MAX))
-          .when(F.col("_n_q") > 1, F.col("_n_q") * F.lit(QUESTION_STEP)).otherwise(F.lit(0.0)))
-    s = F.col("_s")
-    emphasised = F.when(s > 0, s + ep + qm).when(s < 0, s - ep - qm).otherwise(F.lit(0.0))
-    compound = emphasised / F.sqrt(emphasised * emphasised + F.lit(ALPHA))
-    return summed.select(id_col, round_half_even(compound, 4).alias("sentiment_score"))
+    """``(post_id, sentiment_score)`` of every post's title and body together."""
+    text = F.concat_ws(" ", title, body)
+    return posts.select(id_col, score_column(text, lexicon, modifiers, emoji).alias("sentiment_score"))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from threadlens.operators import cleaning, enrich, reports, sentiment, timeseries
 from threadlens.plans import jobs, topics
-from threadlens.sources import store
-from threadlens.session import warehouse_root
+from threadlens.sources import landing, store
+from threadlens.session import checkpoint_dir, warehouse_root
 from threadlens.sources.landing import read_table
 
 log = logging.getLogger(__name__)
@@ -78,6 +78,12 @@ def sentiment_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_posts(spark, tables_dir, jobs.cleaned_posts(spark, tables_dir))
 
 
+def sentiment_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores of the short texts in ``sentiment_cases``, each of which tries a rule or two."""
+    score = sentiment.score_column(F.col("text"), *_sentiment_tables(spark, tables_dir))
+    return read_table(spark, tables_dir, "sentiment_cases").select("case_id", score.alias("sentiment_score"))
+
+
 def community_sentiment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily mean sentiment and label counts per community of the cleaned posts."""
     posts = jobs.cleaned_posts(spark, tables_dir)
@@ -86,41 +92,97 @@ def community_sentiment_daily(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.community_sentiment_daily(scored)
 
 
+def topic_volume(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Daily volume and spikes of the fitted topics, without scoring sentiment.
+
+    Stored as ``topic_volume`` in a set of its own, beside that of the whole run.
+    """
+    posts = jobs.cleaned_posts(spark, tables_dir)
+    dated = posts.select("post_id", "post_date").join(_model(spark, tables_dir, posts).assignments, "post_id")
+    counts = timeseries.checkpointed_daily_counts(dated, key="topic_id")
+    root = (store_root or warehouse_root(spark)) + "/topic_tables"
+    store.write_table(timeseries.spike_series_of_counts(counts, key="topic_id"), root, "topic_volume")
+    return store.load_table(spark, root, "topic_volume")
+
+
 # ---------------------------------------------------------------- the whole run
 
-def analyze_corpus(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                   n_topics: int = 10) -> DataFrame:
-    """The scheduled run: land, clean, guard, fit topics, score sentiment,
-    detect spikes, summarise, and store ``posts``, ``topics`` and
-    ``topic_volume``. Returns the stored topics table.
+def _summarise(tables: store.TableSet, labels: DataFrame) -> None:
+    """Write ``topics`` and ``topic_volume`` from the posts table of the same set."""
+    posts = tables.read("posts")
+    tables.write("topics", reports.topic_summary(reports.topic_sizes(posts, labels), reports.topic_sentiment(posts)))
+    counts = timeseries.checkpointed_daily_counts(posts, key="topic_id")
+    volume = tables.write("topic_volume", timeseries.spike_series_of_counts(counts, key="topic_id"))
+    log.info("%s topics, %s spike topic-days", tables.rows("topics"), volume.where("is_spike").count())
+
+
+def analyze_records(spark: SparkSession, records: DataFrame, tables_dir: str, root: str,
+                    n_topics: int = 10) -> None:
+    """Land ``records``, clean, guard, fit topics, score sentiment, detect spikes, and
+    replace all stored tables at once.
 
     The cleaned posts are stored, read back and hash-partitioned by post id
     once, so the term counts, the per-post TF-IDF normalisation, the sparse
     row packing and the sentiment sums need no further shuffle. The topics and
-    topic_volume tables are aggregated from the stored posts table, so the
-    per-post topic solve and the sentiment scoring run once, and a lost
-    executor re-reads stored rows instead of repeating them.
+    topic_volume tables are aggregated from the written posts table, so a lost
+    executor re-reads stored rows instead of repeating the model's work. Too few
+    cleaned posts, or any other error, leaves every stored table as it was.
     """
+    with store.replacing(spark, root) as tables:
+        landed = jobs.land_into(tables, records)
+        cleaned = jobs.clean_into(tables, landed, read_table(spark, tables_dir, "blocked_authors"))
+        cleaning.require_min_corpus(cleaned)
+        posts = cleaned.repartition("post_id").persist(StorageLevel.MEMORY_AND_DISK)
+        model = topics.fit_topic_model(posts, read_table(spark, tables_dir, "stop_words"), k=n_topics)
+        labelled = enrich.label_scores(score_posts(spark, tables_dir, posts))
+        tables.write("posts", enrich.publish_posts(enrich.enrich_posts(posts, model.assignments, labelled)))
+        posts.unpersist()
+        tables.write("topic_model", topics.model_table(model))
+        _summarise(tables, model.labels)
+
+
+def analyze_corpus(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                   n_topics: int = 10) -> DataFrame:
+    """The scheduled run over all landed submissions. Returns the stored topics table."""
     root = store_root or warehouse_root(spark)
-    # too small a landing stops the run before any stored table is replaced
-    cleaning.require_min_corpus(jobs.cleaned_posts(spark, tables_dir))
-    landed = jobs.land_submissions(spark, tables_dir, root)
-    stored = jobs.clean_posts(spark, tables_dir, root, raw=landed)
-    posts = stored.repartition("post_id").persist(
-        StorageLevel.MEMORY_AND_DISK)
-    model = topics.fit_topic_model(posts, read_table(spark, tables_dir, "stop_words"), k=n_topics)
-    labelled = enrich.label_scores(score_posts(spark, tables_dir, posts))
-    scored = enrich.enrich_posts(posts, model.assignments, labelled)
-    n_posts = store.write_table(enrich.publish_posts(scored), root, "posts")
-    posts.unpersist()
-    published = store.load_table(spark, root, "posts")
-    volume = timeseries.spike_series(published, key="topic_id")
-    summary = reports.topic_summary(reports.topic_sizes(published, model.labels),
-                                    reports.topic_sentiment(published))
-    written = store.save_tables({"topics": summary, "topic_volume": volume}, root)
-    log.info("stored posts: %s rows", n_posts)
-    for row in written.collect():
-        log.info("stored %s: %s rows", row.table_name, row.row_count)
-    n_spikes = store.load_table(spark, root, "topic_volume").where("is_spike").count()
-    log.info("spike topic-days: %s", n_spikes)
+    analyze_records(spark, jobs.submissions(spark, tables_dir), tables_dir, root, n_topics)
     return store.load_table(spark, root, "topics")
+
+
+def analyze_listings(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                     n_topics: int = 10) -> DataFrame:
+    """The scheduled run over the monitored communities' listings. Returns the stored posts."""
+    root = store_root or warehouse_root(spark)
+    chosen = jobs.select_listing(spark, tables_dir).withColumnRenamed("post_id", "id")
+    analyze_records(spark, chosen, tables_dir, root, n_topics)
+    return store.load_table(spark, root, "posts")
+
+
+def update_analysis(spark: SparkSession, records: DataFrame, tables_dir: str,
+                    store_root: str | None = None) -> DataFrame:
+    """Add newly landed ``records`` to the stored analysis without fitting topics again.
+
+    Ids that have landed before are left out, also where cleaning dropped them. The
+    others are cleaned and get their topics from the stored model, so topic ids keep
+    their meaning. Returns the posts added; the same records a second time add none.
+    """
+    raw, _ = landing.land_submissions(records)
+    checkpoint_dir(spark)
+    with store.replacing(spark, store_root or warehouse_root(spark)) as tables:
+        fresh = raw.join(tables.read("raw_posts").select("post_id"), "post_id", "left_anti")
+        posts = cleaning.clean_posts(fresh, read_table(spark, tables_dir, "blocked_authors")).checkpoint()
+        model = tables.read("topic_model")
+        assigned = topics.assign_stored_topics(posts, model, read_table(spark, tables_dir, "stop_words"))
+        labelled = enrich.label_scores(score_posts(spark, tables_dir, posts))
+        added = enrich.publish_posts(enrich.enrich_posts(posts, assigned, labelled)).checkpoint()
+        tables.append("raw_posts", fresh)
+        tables.append("clean_posts", posts)
+        if tables.append("posts", added):
+            _summarise(tables, topics.stored_labels(model))
+    return added
+
+
+def dashboard(spark: SparkSession, store_root: str | None = None) -> DataFrame:
+    """Every dashboard panel, read from the stored result tables alone."""
+    return reports.dashboard(*store.load_tables(spark, store_root or warehouse_root(spark),
+                                                "posts", "topics", "topic_volume"))

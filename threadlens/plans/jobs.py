@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions.dates import post_date as post_date_expr
@@ -27,7 +27,8 @@ from threadlens.sources.landing import read_submissions, read_table
 log = logging.getLogger(__name__)
 
 
-def _submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed submission records."""
     return read_submissions(spark, f"{tables_dir.rstrip('/')}/submissions.parquet")
 
 
@@ -37,7 +38,7 @@ def _root(spark: SparkSession, store_root: str | None) -> str:
 
 def raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed raw posts of the dated submission records."""
-    return land_records(_submissions(spark, tables_dir))[0]
+    return land_records(submissions(spark, tables_dir))[0]
 
 
 def tagged_posts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -56,7 +57,7 @@ def cleaned_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _per_record(spark: SparkSession, tables_dir: str, expr) -> DataFrame:
     """One row per distinct arrival number; copies share it and every column."""
-    records = _submissions(spark, tables_dir)
+    records = submissions(spark, tables_dir)
     return records.select("ingest_seq", expr.alias("text")).distinct()
 
 
@@ -77,13 +78,13 @@ def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def post_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UTC calendar day of each record."""
-    records = _submissions(spark, tables_dir)
+    records = submissions(spark, tables_dir)
     return records.select("ingest_seq", post_date_expr("created_utc").alias("post_date")).distinct()
 
 
 def build_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each record's topic document: normalised title, a space and the body."""
-    records = _submissions(spark, tables_dir)
+    records = submissions(spark, tables_dir)
     doc = cleaning.document_expr("title", "selftext")
     return records.select("ingest_seq", doc.alias("document")).distinct()
 
@@ -102,7 +103,7 @@ def dedup_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_bot_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Submission rows not written by a blocked account."""
-    records = _submissions(spark, tables_dir)
+    records = submissions(spark, tables_dir)
     blocked = read_table(spark, tables_dir, "blocked_authors")
     kept = cleaning.drop_bot_authors(records, blocked)
     return kept.select("ingest_seq", F.col("id").alias("post_id"), "author")
@@ -120,32 +121,27 @@ def cleaning_report_by_community(spark: SparkSession, tables_dir: str) -> DataFr
     return cleaning.cleaning_report_by_community(raw, tagged)
 
 
-def clean_posts(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                raw: DataFrame | None = None) -> DataFrame:
-    """Cleaning job: store the cleaned posts table and log the per-rule counts.
+def clean_into(tables: store.TableSet, raw: DataFrame, blocked_authors: DataFrame) -> DataFrame:
+    """Write the cleaned posts table and log how many posts each rule removed.
 
-    ``raw`` is the landed raw posts table when a run has stored it already;
-    otherwise the submission records are landed on the fly. The reason-tagged
-    rows are observed while the cleaned rows are written, so the document
-    regexes run once for both the table and the report.
+    The reason-tagged rows are observed while the cleaned rows are written, so the
+    document regexes run once for both the table and the report.
     """
-    from pyspark.sql import Observation
-
-    if raw is None:
-        raw, tagged = tagged_posts(spark, tables_dir)
-    else:
-        tagged = cleaning.tag_cleaning_reason(raw, read_table(spark, tables_dir, "blocked_authors"))
     seen = Observation("cleaning")
-    observed = tagged.observe(
+    observed = cleaning.tag_cleaning_reason(raw, blocked_authors).observe(
         seen, F.count(F.lit(1)).alias("n_unique"),
         *[F.count_if(F.col("reason") == r).alias(f"n_{r}") for r in cleaning.REASONS])
-    root = _root(spark, store_root)
-    store.write_table(cleaning.kept_posts(observed), root, "clean_posts")
-    n_input = raw.count()
-    m = seen.get
+    posts = tables.write("clean_posts", cleaning.kept_posts(observed))
+    n_input, m = raw.count(), seen.get
     log.info("cleaning: %s in, %s duplicate, %s bot, %s short, %s kept",
              n_input, n_input - m["n_unique"], m["n_bot"], m["n_short"], m["n_kept"])
-    return store.load_table(spark, root, "clean_posts")
+    return posts
+
+
+def clean_posts(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Cleaning job: store the cleaned posts table and log the per-rule counts."""
+    with store.replacing(spark, _root(spark, store_root)) as tables:
+        return clean_into(tables, raw_posts(spark, tables_dir), read_table(spark, tables_dir, "blocked_authors"))
 
 
 def require_min_corpus(spark: SparkSession, tables_dir: str, minimum: int = cleaning.MIN_CORPUS) -> DataFrame:
@@ -158,29 +154,32 @@ def require_min_corpus(spark: SparkSession, tables_dir: str, minimum: int = clea
 
 def ingest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every submission record as a raw post row, repeats and undated rows kept."""
-    return ingest_records(_submissions(spark, tables_dir))
+    return ingest_records(submissions(spark, tables_dir))
+
+
+def land_into(tables: store.TableSet, records: DataFrame) -> DataFrame:
+    """Write dated records as the raw posts table and undated ones to a quarantine table."""
+    raw, quarantine = land_records(records)
+    tables.write("raw_quarantine", quarantine)
+    log.info("landing: %s records quarantined for a null created_utc", tables.rows("raw_quarantine"))
+    return tables.write("raw_posts", raw)
 
 
 def land_submissions(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Landing job: store dated records as the raw posts table and undated ones
-    in a quarantine table; return the stored raw posts."""
-    root = _root(spark, store_root)
-    raw, quarantine = land_records(_submissions(spark, tables_dir))
-    store.write_table(raw, root, "raw_posts")
-    n_quarantined = store.write_table(quarantine, root, "raw_quarantine")
-    log.info("landing: %s records quarantined for a null created_utc", n_quarantined)
-    return store.load_table(spark, root, "raw_posts")
+    """Landing job: store raw posts and quarantine; return the stored raw posts."""
+    with store.replacing(spark, _root(spark, store_root)) as tables:
+        return land_into(tables, submissions(spark, tables_dir))
 
 
 def select_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first listing_limit posts of each monitored community."""
-    return listings.select_listing(_submissions(spark, tables_dir),
+    return listings.select_listing(submissions(spark, tables_dir),
                                    read_table(spark, tables_dir, "communities"))
 
 
 def merge_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hot, new and top deliveries merged to one record per post id."""
-    merged = listings.merge_listings(*listings.listing_deliveries(_submissions(spark, tables_dir)))
+    merged = listings.merge_listings(*listings.listing_deliveries(submissions(spark, tables_dir)))
     log.info("merge_listings: %s unique posts collected", merged.count())
     return merged
 
@@ -188,7 +187,7 @@ def merge_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collect_posts(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Collection job: the monitored listings as raw posts, stored as the raw table."""
     communities = read_table(spark, tables_dir, "communities")
-    posts = listings.collected_posts(_submissions(spark, tables_dir), communities)
+    posts = listings.collected_posts(submissions(spark, tables_dir), communities)
     root = _root(spark, store_root)
     n = store.write_table(posts, root, "collected_posts")
     n_read = communities.where(F.col("monitored")).count()
@@ -223,17 +222,17 @@ def term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.term_stats(ngram_terms(spark, tables_dir))
 
 
-def checkpointed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+def checkpointed_tokens(spark: SparkSession, tables_dir: str, posts: DataFrame | None = None) -> DataFrame:
     """Tokens of every cleaned post, written to the session's shared checkpoint folder.
 
     Jobs that read the tokens more than once (corpus statistics, then weights)
     read this copy instead of running the cleaning and tokenising again.
     """
     checkpoint_dir(spark)
-    return _tokens(spark, tables_dir).checkpoint(eager=True)
+    return _tokens(spark, tables_dir, posts).checkpoint(eager=True)
 
 
-def vocabulary_and_counts(spark: SparkSession, tables_dir: str):
+def vocabulary_and_counts(spark: SparkSession, tables_dir: str, posts: DataFrame | None = None):
     """Per-post term counts, the modelling vocabulary and the number of posts.
 
     The tokens (one row per cleaned post, none dropped) are checkpointed once;
@@ -242,7 +241,7 @@ def vocabulary_and_counts(spark: SparkSession, tables_dir: str):
     """
     from threadlens.plans.topics import local_vocabulary
 
-    tokens = checkpointed_tokens(spark, tables_dir)
+    tokens = checkpointed_tokens(spark, tables_dir, posts)
     counts = features.ngram_terms(tokens)
     n_docs = tokens.count()
     vocab = local_vocabulary(spark, features.build_vocabulary(features.term_stats(counts), n_docs),
@@ -250,9 +249,9 @@ def vocabulary_and_counts(spark: SparkSession, tables_dir: str):
     return counts, vocab, n_docs
 
 
-def build_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The modelling vocabulary."""
-    return vocabulary_and_counts(spark, tables_dir)[1]
+def build_vocabulary(spark: SparkSession, tables_dir: str, posts: DataFrame | None = None) -> DataFrame:
+    """The modelling vocabulary, of ``posts`` where a job has cleaned them already."""
+    return vocabulary_and_counts(spark, tables_dir, posts)[1]
 
 
 def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -283,7 +282,7 @@ def community_spike_report(spark: SparkSession, tables_dir: str,
 
 def approx_community_day_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct posts per community and day."""
-    return timeseries.approx_daily_volume(_submissions(spark, tables_dir))
+    return timeseries.approx_daily_volume(submissions(spark, tables_dir))
 
 
 def save_tables(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators import features, nmf
-from threadlens.session import bounded_rows
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +34,7 @@ class TopicModel:
 def local_vocabulary(spark: SparkSession, vocabulary: DataFrame, cap: int) -> DataFrame:
     """Materialise the capped vocabulary once, so later joins do not re-run the
     corpus statistics. It has at most ``cap`` rows by construction."""
-    rows = bounded_rows(vocabulary, cap, "vocabulary")
-    return spark.createDataFrame(rows, "term_id int, term string, df bigint, cf bigint")
+    return spark.createDataFrame(vocabulary.limit(cap).collect(), "term_id int, term string, df bigint, cf bigint")
 
 
 def build_matrix(posts: DataFrame, stop_words: DataFrame,
@@ -59,11 +57,7 @@ def build_matrix(posts: DataFrame, stop_words: DataFrame,
             spark, features.build_vocabulary(features.term_stats(counts), n_docs, min_df, max_df,
                                              max_features), max_features)
         packed = features.pack_rows(features.tfidf(counts, vocab, n_docs))
-        rows = posts.select("post_id").join(packed, "post_id", "left").select(
-            "post_id",
-            F.coalesce("term_ids", F.array().cast("array<int>")).alias("term_ids"),
-            F.coalesce("weights", F.array().cast("array<double>")).alias("weights"))
-        matrix = nmf.prepare_matrix(rows)
+        matrix = nmf.prepare_matrix(_every_post(posts, packed))
         counts.unpersist()
     finally:
         posts.unpersist()
@@ -90,6 +84,42 @@ def fit_topic_model(posts: DataFrame, stop_words: DataFrame, k: int = nmf.N_TOPI
                       factors=factors)
 
 
+def model_table(model: TopicModel) -> DataFrame:
+    """The fitted model as a table: a row for each vocabulary term with its weight in every topic."""
+    spark = model.vocabulary.sparkSession
+    weights = spark.createDataFrame([(j, [float(w) for w in column]) for j, column in enumerate(model.fit.h.T)],
+                                    "term_id int, weights array<double>")
+    return model.vocabulary.join(weights, "term_id").withColumn("n_documents", F.lit(model.n_documents).cast("long"))
+
+
+def assign_stored_topics(posts: DataFrame, model: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``(post_id, topic_id, topic_weight)`` of ``posts`` under the topics of a :func:`model_table`.
+
+    TF-IDF weights use the model's vocabulary, document frequencies and number of
+    documents. Posts without a vocabulary term get topic 0 with weight 0.
+    """
+    rows = model.orderBy("term_id").collect()  # a vocabulary, so capped when it was built
+    if not rows:
+        raise ValueError("the stored topic model has no terms")
+    counts = features.ngram_terms(features.tokenize(posts, stop_words))
+    packed = features.pack_rows(features.tfidf(counts, model, rows[0].n_documents))
+    return nmf.assign_topics(nmf.document_topics(_every_post(posts, packed), np.array([r.weights for r in rows]).T))
+
+
+def stored_labels(model: DataFrame, top_terms: int = nmf.TOP_TERMS) -> DataFrame:
+    """``(topic_id, top_terms)`` of a :func:`model_table`."""
+    factors = model.select("term_id", F.posexplode("weights").alias("topic_id", "weight")).where("weight > 0")
+    return nmf.topic_top_terms(factors, model, top_terms)
+
+
+def _every_post(posts: DataFrame, packed: DataFrame) -> DataFrame:
+    """Sparse rows for all ``posts``, empty ones for posts without a vocabulary term."""
+    return posts.select("post_id").join(packed, "post_id", "left").select(
+        "post_id",
+        F.coalesce("term_ids", F.array().cast("array<int>")).alias("term_ids"),
+        F.coalesce("weights", F.array().cast("array<double>")).alias("weights"))
+
+
 def start_table(spark: SparkSession, start: nmf.Start) -> DataFrame:
     """The NNDSVD starting factors as ``(topic_id, singular_value, term_id, weight)``."""
     h = nmf.factor_table(spark, start.h)

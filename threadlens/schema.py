@@ -33,8 +33,6 @@ RAW_POSTS = T.StructType([
 
 RAW_POST_COLUMNS = [f.name for f in RAW_POSTS.fields]
 CLEAN_POST_COLUMNS = RAW_POST_COLUMNS + ["document", "post_date"]
-SCORED_POST_COLUMNS = CLEAN_POST_COLUMNS + ["topic_id", "topic_weight", "sentiment_score",
-                                            "sentiment_label"]
 PUBLISHED_POST_COLUMNS = ["post_id", "subreddit", "title", "body", "author", "score",
                           "num_comments", "created_utc", "post_date", "topic_id",
                           "topic_weight", "sentiment_score", "sentiment_label"]

@@ -1,4 +1,4 @@
-"""Session helpers: building a session, checkpoint folders and small rule tables."""
+"""Session helpers: building a session, and the folders for checkpoints and stored tables."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ def build_session(master: str = "local[*]", app_name: str = "threadlens",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -56,11 +57,3 @@ def warehouse_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/threadlens"
-
-
-def bounded_rows(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small dimension table after proving it has at most ``max_rows`` rows."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; it is meant to be a small rule table")
-    return rows

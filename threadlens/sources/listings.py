@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.dates import utc_instant
 from threadlens.operators.cleaning import dedup_first
-from threadlens.session import bounded_rows
 from threadlens.sources.landing import ingest_posts
 
 log = logging.getLogger(__name__)
@@ -30,24 +29,25 @@ def select_listing(records: DataFrame, communities: DataFrame) -> DataFrame:
     first; ties go to the smaller id. The largest limit over all communities
     is applied as a literal top-k too, so Spark keeps at most that many rows per
     community in each partition before shuffling by community: a community
-    holding most of the rows cannot overload one task.
+    holding most of the rows cannot overload one task. Texts take no part in the
+    ranking; the chosen posts fetch theirs afterwards.
     """
     monitored = communities.where(F.col("monitored")).select(
         "subreddit", F.col("listing_sort").alias("_sort"), F.col("listing_limit").alias("_limit"))
-    limits = bounded_rows(monitored.agg(F.max("_limit").alias("m")), 1, "limit")
-    max_limit = limits[0].m if limits and limits[0].m is not None else 0
-    posts = first_record_per_id(records).join(monitored, "subreddit")
+    max_limit = monitored.agg(F.max("_limit")).first()[0] or 0
+    narrow = records.select("id", "subreddit", "score", "created_utc", "ingest_seq")
+    posts = first_record_per_id(narrow).join(monitored, "subreddit")
     hot = F.when(F.col("_sort") == "hot", F.col("ingest_seq"))
     new = F.when(F.col("_sort") == "new", F.col("created_utc"))
     top = F.when(F.col("_sort") == "top", F.col("score"))
     w = Window.partitionBy("subreddit").orderBy(
         hot.asc_nulls_last(), new.desc_nulls_last(), top.desc_nulls_last(), F.col("id").asc())
-    ranked = posts.withColumn("listing_rank", F.row_number().over(w))
-    kept = ranked.where(F.col("listing_rank") <= F.lit(int(max_limit))).where(
-        F.col("listing_rank") <= F.col("_limit"))
-    return kept.select(
-        "subreddit", F.col("id").alias("post_id"), F.col("listing_rank").cast("int"),
-        "title", "selftext", "author", "score", "num_comments", "created_utc", "ingest_seq")
+    ranked = posts.withColumn("_rank", F.row_number().over(w))
+    chosen = ranked.where(F.col("_rank") <= F.lit(int(max_limit))).where(F.col("_rank") <= F.col("_limit"))
+    # a record that arrived twice under one number is the same in all columns
+    return (records.join(chosen.select("id", "ingest_seq", "_rank"), ["id", "ingest_seq"]).dropDuplicates(["id"])
+            .select("subreddit", F.col("id").alias("post_id"), F.col("_rank").cast("int").alias("listing_rank"),
+                    "title", "selftext", "author", "score", "num_comments", "created_utc", "ingest_seq"))
 
 
 def merge_listings(*listings: DataFrame) -> DataFrame:

@@ -1,103 +1,170 @@
-"""Named analysis tables, replaced atomically.
+"""Named analysis tables that change together.
 
-Each table lives under ``<root>/<name>/`` in two data folders, ``v0`` and
-``v1``, plus a commit log ``_log`` of one-row parquet files. A write goes to
-the folder the latest commit does not name and then appends a commit row, so:
+The tables under a root folder form one set. Each has two data folders, ``v0`` and
+``v1``; a numbered manifest under ``_versions`` says which of them, and which parts in
+it, make up every table. Writers fill the folder that readers don't use and then add
+one manifest, so:
 
-* readers always see the last completely written version, never a partial one;
-* a rerun after an interrupted write simply overwrites the unfinished folder,
-  leaving the same tables as one clean run;
-* at most two versions occupy storage.
+* readers see all tables of one commit, never a partial table or a mix of two runs;
+* a run that stops half way changes nothing, and a rerun overwrites what it left;
+* rows can be appended as a new part without rewriting the others.
 
-Only one writer per table is assumed at a time.
+One writer per root is assumed at a time. A DataFrame read from a table stays valid
+until the table has been replaced twice.
 """
 
 from __future__ import annotations
 
+import json
 import logging
-import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 log = logging.getLogger(__name__)
 
 SLOTS = ("v0", "v1")
-_LOG_SCHEMA = T.StructType([
-    T.StructField("seq", T.LongType()),
-    T.StructField("slot", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-    T.StructField("committed_at", T.DoubleType()),
-    T.StructField("batch_id", T.LongType()),
-])
 
 
-def _table_dir(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and the file system it lies on."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def _manifest(spark: SparkSession, root: str) -> tuple[int, dict[str, dict]]:
+    """Number and content of the newest manifest; -1 and no tables before the first."""
+    folder, files = _file_system(spark, f"{root.rstrip('/')}/_versions")
+    if not files.exists(folder):
+        return -1, {}
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    numbers = [int(name[:-len(".json")]) for name in names if name.endswith(".json") and name[0] not in "._"]
+    if not numbers:
+        return -1, {}
+    newest, _ = _file_system(spark, f"{root.rstrip('/')}/_versions/{max(numbers):012d}.json")
+    stream = files.open(newest)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return max(numbers), json.loads(text)
 
 
-def latest_commit(spark: SparkSession, root: str, name: str):
-    """The newest commit row of a table, or None if it was never written."""
-    log_dir = f"{_table_dir(root, name)}/_log"
-    if not _exists(spark, log_dir):
-        return None
+def _publish(spark: SparkSession, root: str, number: int, tables: dict[str, dict]) -> None:
+    """Write manifest ``number`` under another name, then rename it in one step."""
+    target, files = _file_system(spark, f"{root.rstrip('/')}/_versions/{number:012d}.json")
+    draft, _ = _file_system(spark, f"{root.rstrip('/')}/_versions/_{number:012d}.json")
+    stream = files.create(draft, True)
     try:
-        commits = spark.read.schema(_LOG_SCHEMA).parquet(log_dir)
-        rows = commits.orderBy(F.desc("seq")).limit(1).collect()
-    except AnalysisException:
-        return None
-    return rows[0] if rows else None
+        stream.write(bytearray(json.dumps(tables).encode()))
+    finally:
+        stream.close()
+    if files.exists(target) or not files.rename(draft, target):
+        raise RuntimeError(f"another writer has changed the tables under {root}")
+
+
+def _read(spark: SparkSession, root: str, name: str, entry: dict) -> DataFrame:
+    folders = [f"{root.rstrip('/')}/{name}/{entry['slot']}/{part}" for part in range(entry["parts"])]
+    return spark.read.schema(T.StructType.fromJson(entry["schema"])).parquet(*folders)
+
+
+class TableSet:
+    """Tables written so far in an open replacement; see :func:`replacing`."""
+
+    def __init__(self, spark: SparkSession, root: str, batch_id: int | None):
+        self.spark, self.root, self.batch_id = spark, root, batch_id
+        self.number, self.before = _manifest(spark, root)
+        self.written: dict[str, dict] = {}
+
+    def _store(self, df: DataFrame, name: str, slot: str, part: int) -> int:
+        counted = Observation(f"rows_{name}")
+        (df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+         .parquet(f"{self.root.rstrip('/')}/{name}/{slot}/{part}"))
+        return int(counted.get["rows"])
+
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a table's new version and read it back; others don't see it yet."""
+        slot = SLOTS[self.before.get(name, {}).get("slot") == SLOTS[0]]
+        rows = self._store(df, name, slot, 0)
+        self.written[name] = {"slot": slot, "parts": 1, "rows": rows, "batch_id": self.batch_id,
+                              "schema": json.loads(df.schema.json())}
+        log.info("stored %-14s %s rows", name, rows)
+        return self.read(name)
+
+    def append(self, name: str, df: DataFrame) -> int:
+        """Add rows to a stored table as a new part; no row leaves the table as it was."""
+        entry = self.written.get(name) or self.before[name]
+        columns = [field["name"] for field in entry["schema"]["fields"]]
+        rows = self._store(df.select(*columns), name, entry["slot"], entry["parts"])
+        if rows:
+            self.written[name] = {**entry, "parts": entry["parts"] + 1, "rows": entry["rows"] + rows,
+                                  "batch_id": self.batch_id}
+        log.info("added %s rows to %s", rows, name)
+        return rows
+
+    def read(self, name: str) -> DataFrame:
+        """A table as it will be after the replacement."""
+        return _read(self.spark, self.root, name, self.written.get(name) or self.before[name])
+
+    def rows(self, name: str) -> int:
+        """Number of rows that :meth:`read` gives."""
+        return (self.written.get(name) or self.before[name])["rows"]
+
+
+@contextmanager
+def replacing(spark: SparkSession, root: str, batch_id: int | None = None) -> Iterator[TableSet]:
+    """Replace several tables at once: readers see all of them, or none after an error.
+
+    ``batch_id`` records which micro-batch produced the versions, so a stream can
+    tell whether a replayed batch was already applied (see :func:`applied`).
+    """
+    tables = TableSet(spark, root, batch_id)
+    yield tables
+    if tables.written:
+        _publish(spark, root, tables.number + 1, {**tables.before, **tables.written})
 
 
 def write_table(df: DataFrame, root: str, name: str, batch_id: int | None = None) -> int:
-    """Replace table ``name`` under ``root`` with ``df``; return the rows written.
+    """Replace one table; returns the rows written."""
+    with replacing(df.sparkSession, root, batch_id) as tables:
+        tables.write(name, df)
+    return tables.rows(name)
 
-    ``batch_id`` records which micro-batch produced the version, so a stream can
-    tell whether a replayed batch was already applied (see :func:`applied`).
-    """
-    spark = df.sparkSession
-    last = latest_commit(spark, root, name)
-    slot = SLOTS[0] if last is None or last.slot == SLOTS[1] else SLOTS[1]
-    target = f"{_table_dir(root, name)}/{slot}"
-    written = Observation(f"rows_{name}")
-    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(target)
-    rows = int(written.get["rows"])
-    seq = 0 if last is None else last.seq + 1
-    commit = spark.createDataFrame([(seq, slot, rows, time.time(), batch_id)], _LOG_SCHEMA)
-    commit.coalesce(1).write.mode("append").parquet(f"{_table_dir(root, name)}/_log")
-    log.info("stored %-14s %s rows", name, rows)
-    return rows
+
+def stored_version(spark: SparkSession, root: str, name: str) -> dict | None:
+    """What the newest manifest says of a table; None if it was never written."""
+    return _manifest(spark, root)[1].get(name)
 
 
 def applied(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
     """Whether the latest version of a table already includes ``batch_id``."""
-    last = latest_commit(spark, root, name)
-    return last is not None and last.batch_id is not None and last.batch_id >= batch_id
+    last = stored_version(spark, root, name)
+    return last is not None and last["batch_id"] is not None and last["batch_id"] >= batch_id
 
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the last committed version of a stored table, types intact."""
-    last = latest_commit(spark, root, name)
-    if last is None:
-        raise FileNotFoundError(f"table {name!r} has never been stored under {root}")
-    return spark.read.parquet(f"{_table_dir(root, name)}/{last.slot}")
+    return load_tables(spark, root, name)[0]
+
+
+def load_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """Read several stored tables, all from the same commit."""
+    stored = _manifest(spark, root)[1]
+    missing = [name for name in names if name not in stored]
+    if missing:
+        raise FileNotFoundError(f"never stored under {root}: {', '.join(missing)}")
+    return [_read(spark, root, name, stored[name]) for name in names]
 
 
 def save_tables(tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Store each named table, replacing earlier versions; one row per table
-    with the number of rows written."""
+    """Replace the named tables together; one row per table with the number of rows written."""
     if not tables:
         raise ValueError("no tables to store")
     spark = next(iter(tables.values())).sparkSession
-    written = [(name, write_table(df, root, name)) for name, df in tables.items()]
-    return spark.createDataFrame(written, "table_name string, row_count bigint")
+    with replacing(spark, root) as new:
+        for name, df in tables.items():
+            new.write(name, df)
+    return spark.createDataFrame([(name, new.rows(name)) for name in tables], "table_name string, row_count bigint")

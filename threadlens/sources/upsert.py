@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.dates import utc_instant
 from threadlens.operators.cleaning import dedup_first
+from threadlens.sources import store
 
 MERGED_COLUMNS = ["post_id", "subreddit", "score", "fetched_at", "ingest_seq", "from_batch"]
 
@@ -38,24 +39,15 @@ def merge_new_posts(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return kept.unionByName(inserted)
 
 
-def mark_stored(merged: DataFrame) -> DataFrame:
-    """Rows of a merge result as they will be stored: every row now counts as stored."""
-    return merged.withColumn("from_batch", F.lit(False))
-
-
 def merge_batch_into_store(batch: DataFrame, root: str, name: str = "posts_merged") -> DataFrame:
-    """Insert a landed batch's unseen ids into the stored table and replace it.
+    """Add a landed batch's unseen ids to the stored table.
 
-    The stored table holds the ``MERGED_COLUMNS``; rows already there are never
-    updated, so applying the same batch twice leaves the table as it was.
-    Returns the stored table after the merge.
+    The stored table holds the ``MERGED_COLUMNS``. Its rows are neither updated nor
+    rewritten: new ones are appended as a part of their own, and applying the same
+    batch twice adds none. Returns the stored table after the merge.
     """
-    from threadlens.sources import store
-
-    spark = batch.sparkSession
-    current = store.load_table(spark, root, name)
-    stored_ids = current.select(F.col("post_id").alias("id"))
-    unseen = batch.join(stored_ids, "id", "left_anti")
-    inserted = _project(_first_per_id(unseen), from_batch=True)
-    store.write_table(current.unionByName(inserted), root, name)
-    return store.load_table(spark, root, name)
+    with store.replacing(batch.sparkSession, root) as tables:
+        stored_ids = tables.read(name).select(F.col("post_id").alias("id"))
+        unseen = batch.join(stored_ids, "id", "left_anti")
+        tables.append(name, _project(_first_per_id(unseen), from_batch=True))
+        return tables.read(name)

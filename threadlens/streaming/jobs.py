@@ -139,7 +139,7 @@ class _Batches:
         name = "community_volume"
         if not store.applied(spark, self.out, name, batch_id):
             delta = timeseries.daily_counts(kept, key="subreddit")
-            if store.latest_commit(spark, self.out, name) is not None:
+            if store.stored_version(spark, self.out, name) is not None:
                 delta = delta.unionByName(store.load_table(spark, self.out, name))
             merged = delta.groupBy("subreddit", "post_date").agg(
                 F.sum("post_count").cast("long").alias("post_count"))
