@@ -57,54 +57,30 @@ def test_stream_equals_batch_and_resumes_without_rewrites(spark, tmp_path):
     assert [r.id for r in quarantine] == ["d"]
 
 
-class _State:
-    """A stand-in for the per-key group state: holds one tuple or nothing."""
-
-    def __init__(self, value=None):
-        self.value = value
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    def update(self, value):
-        self.value = value
-
-
-def _hot_key_chunks():
-    import numpy as np
-    import pandas as pd
-
-    # made-up copies of one post id in shuffled arrival order, some undated,
-    # split into chunks the way Arrow batches would deliver them
-    rng = np.random.default_rng(7)
-    seqs = rng.permutation(np.arange(100, 1100))
-    created = np.where(seqs % 7 == 0, np.nan, 1717286400.0)
-    pdf = pd.DataFrame({"id": "hot", "ingest_seq": seqs, "created_utc": created})
-    return pdf, [pdf.iloc[i:i + 64] for i in range(0, len(pdf), 64)]
-
-
-def test_first_arrival_holds_one_row_per_hot_key():
-    import pandas as pd
-
-    pdf, chunks = _hot_key_chunks()
-    state = _State()
-    out = pd.concat(list(stream_jobs._keep_first(("hot",), iter(chunks), state)))
-    assert len(out) == len(pdf)
-    dated = pdf[pdf["created_utc"].notna()]
-    first = out[out["arrival"] == "first"]
-    assert first["ingest_seq"].tolist() == [dated["ingest_seq"].min()]
-    assert state.value == (int(dated["ingest_seq"].min()),)
-    assert (out["arrival"] == "undated").sum() == pdf["created_utc"].isna().sum()
-    assert (out["arrival"] == "duplicate").sum() == len(dated) - 1
-
-
-def test_first_arrival_after_earlier_batch_is_duplicate():
-    import pandas as pd
-
-    pdf, chunks = _hot_key_chunks()
-    state = _State((5,))
-    out = pd.concat(list(stream_jobs._keep_first(("hot",), iter(chunks), state)))
-    assert (out["arrival"] == "first").sum() == 0
-    assert state.value == (5,)
-    assert (out["arrival"] == "duplicate").sum() == pdf["created_utc"].notna().sum()
+def test_a_replayed_batch_writes_the_same_rows(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    outputs = ("posts", "community_volume")
+    _land(spark, landing, BATCHES)
+    stream_jobs.run_cleaning_stream(spark, landing + "/*", _blocked(spark), out, outputs=outputs)
+    before = [sorted(stream_jobs.read_output(spark, out, name).collect()) for name in outputs]
+    report = sorted(spark.read.parquet(f"{out}/batch_report").collect())
+    handler = stream_jobs._Batches(out, _blocked(spark), outputs, None, None, None, cleaning.MIN_DOC_CHARS)
+    handler(spark.createDataFrame(BATCHES[2], schema.SUBMISSIONS), 2)
+    assert [sorted(stream_jobs.read_output(spark, out, name).collect()) for name in outputs] == before
+    assert sorted(spark.read.parquet(f"{out}/batch_report").collect()) == report
+    assert sum(r.n_duplicate for r in report) == 3
+
+
+def test_an_alert_that_no_longer_holds_is_retracted(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    day = 86400.0
+    # made-up volume: one post on each of two days and two on the third, then seven on the fourth
+    counts = [1, 1, 2, 7]
+    first = [_record(100 * d + n, f"a{d}-{n}", created=1717286400.0 + d * day) for d, c in enumerate(counts) for n in range(c)]
+    late = [_record(1000 + n, f"late{n}", created=1717286400.0) for n in range(12)]
+    _land(spark, landing, [first])
+    stream_jobs.run_cleaning_stream(spark, landing + "/*", _blocked(spark), out, outputs=("spike_alerts",))
+    assert [r.post_count for r in stream_jobs.read_output(spark, out, "spike_alerts").collect()] == [7]
+    _land(spark, landing, [late], first=1)
+    stream_jobs.run_cleaning_stream(spark, landing + "/*", _blocked(spark), out, outputs=("spike_alerts",))
+    assert stream_jobs.read_output(spark, out, "spike_alerts").isEmpty()

@@ -3,15 +3,14 @@
 One streaming query serves every output:
 
 1. The file source reads landed parquet files in arrival order.
-2. A stateful operator keyed by post id (``applyInPandasWithState``) lets
-   through the first dated record of each id and marks every later copy as a
-   duplicate, across batches; its state is the first arrival number of each id,
-   kept in the checkpointed state store. Undated records pass by the state and
-   go to quarantine.
-3. ``foreachBatch`` applies the batch cleaning rules to the first arrivals and
-   writes each output keyed by the batch id: append-style tables overwrite their
-   ``batch_id=<n>`` partition, maintained tables are replaced atomically and
-   record the batch they include. A batch replayed after a failure therefore
+2. ``foreachBatch`` keeps the first dated record of each post id in the batch and
+   leaves out ids that an earlier batch has seen. Seen ids are a narrow table keyed
+   by batch; each batch scans it for its own ids only. Undated records go to
+   quarantine and never use up their id.
+3. The batch cleaning rules apply to these first arrivals, and each output is
+   written under the batch id: append-style tables overwrite their ``batch_id=<n>``
+   folder, maintained tables are replaced atomically and record the batch they
+   include. A batch replayed after a failure ignores the ids it noted itself and
    rewrites exactly what it wrote before, so no row is written twice.
 
 Outputs under ``out_root``: ``posts`` (cleaned posts), ``quarantine``,
@@ -24,70 +23,30 @@ from __future__ import annotations
 
 import logging
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from threadlens import schema
 from threadlens.operators import cleaning, enrich, sentiment, timeseries
 from threadlens.sources import store
-from threadlens.sources.landing import ingest_posts
+from threadlens.sources.landing import ingest_posts, split_undated
 
 log = logging.getLogger(__name__)
 
 RECORD_COLUMNS = ["id", "subreddit", "title", "selftext", "author", "score", "num_comments",
                   "created_utc", "ingest_seq"]
-_ARRIVALS = T.StructType(
-    [f for f in schema.SUBMISSIONS.fields if f.name in RECORD_COLUMNS]
-    + [T.StructField("arrival", T.StringType())])
-_STATE = "first_seq long"
-
 OUTPUTS = ("posts", "sentiment", "community_volume", "spike_alerts")
 
 
-def _keep_first(key, frames, state):
-    """Per post id: the first dated arrival passes, later copies are duplicates.
+def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    The copies of one id in a micro-batch arrive as a sequence of Arrow-sized
-    chunks. Each chunk is labelled and emitted as it comes; only the earliest
-    dated row seen so far is held back, so a post id with a very large number
-    of copies never sits in memory at once.
-    """
-    seen = state.exists
-    best = None
-    for pdf in frames:
-        undated = pdf["created_utc"].isna().to_numpy()
-        if undated.any():
-            yield pdf[undated].assign(arrival="undated")
-        dated = pdf[~undated]
-        if dated.empty:
-            continue
-        if not seen:
-            seqs = dated["ingest_seq"].to_numpy()
-            pos = int(np.argmin(seqs))
-            if best is None or seqs[pos] < best["ingest_seq"].iloc[0]:
-                if best is not None:
-                    yield best.assign(arrival="duplicate")
-                best = dated.iloc[[pos]]
-                dated = dated.iloc[np.arange(len(dated)) != pos]
-        if len(dated):
-            yield dated.assign(arrival="duplicate")
-    if best is not None:
-        state.update((int(best["ingest_seq"].iloc[0]),))
-        yield best.assign(arrival="first")
-
-
-def first_arrivals(records: DataFrame) -> DataFrame:
-    """Tag each streamed record ``first``, ``duplicate`` or ``undated``."""
-    return records.select(*RECORD_COLUMNS).groupBy("id").applyInPandasWithState(
-        _keep_first, _ARRIVALS, T.StructType.fromDDL(_STATE), "append", GroupStateTimeout.NoTimeout)
-
-
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+def first_arrivals(dated: DataFrame, seen: DataFrame) -> DataFrame:
+    """The first record of each post id that is not among the ``seen`` ids."""
+    firsts = cleaning.dedup_first(dated, "id", [F.col("ingest_seq").asc()])
+    known = seen.join(dated.select("id"), "id", "left_semi").distinct()
+    return firsts.join(known, "id", "left_anti")
 
 
 class _Batches:
@@ -104,31 +63,34 @@ class _Batches:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = batch.select(*RECORD_COLUMNS).persist()
         try:
-            _write_partition(batch.where(F.col("arrival") == "undated").drop("arrival"),
-                             f"{self.out}/quarantine", batch_id)
-            firsts = ingest_posts(batch.where(F.col("arrival") == "first"))
-            tagged = cleaning.tag_reasons(firsts, self.blocked, self.min_chars).persist()
+            dated, undated = split_undated(batch)
+            _write_batch(undated, f"{self.out}/quarantine", batch_id)
+            seen = (spark.read.schema("id string, batch_id bigint").parquet(f"{self.out}/seen_ids")
+                    .where(F.col("batch_id") < batch_id).select("id"))
+            tagged = cleaning.tag_reasons(ingest_posts(first_arrivals(dated, seen)), self.blocked,
+                                          self.min_chars).persist()
+            _write_batch(tagged.select(F.col("post_id").alias("id")), f"{self.out}/seen_ids", batch_id)
             kept = cleaning.kept_posts(tagged)
-            counts = batch.agg(
-                F.count_if(F.col("arrival") == "duplicate").alias("n_duplicate"),
-                F.count_if(F.col("arrival") == "undated").alias("n_undated")).first()
+            counts = batch.agg(F.count("created_utc").alias("n_dated"),
+                               F.count_if(F.col("created_utc").isNull()).alias("n_undated")).first()
             reasons = tagged.groupBy("reason").count().collect()
             by = {r["reason"]: r["count"] for r in reasons}
+            n_duplicate = counts.n_dated - sum(by.values())
             report = spark.createDataFrame(
-                [(int(counts.n_duplicate), int(counts.n_undated), by.get("bot", 0), by.get("short", 0),
+                [(n_duplicate, counts.n_undated, by.get("bot", 0), by.get("short", 0),
                   by.get("kept", 0))],
                 "n_duplicate long, n_undated long, n_bot long, n_short long, n_kept long")
-            _write_partition(report, f"{self.out}/batch_report", batch_id)
+            _write_batch(report, f"{self.out}/batch_report", batch_id)
             log.info("batch %s: %s duplicate, %s undated, %s bot, %s short, %s kept", batch_id,
-                     counts.n_duplicate, counts.n_undated, by.get("bot", 0), by.get("short", 0),
+                     n_duplicate, counts.n_undated, by.get("bot", 0), by.get("short", 0),
                      by.get("kept", 0))
             if "posts" in self.outputs:
-                _write_partition(kept, f"{self.out}/posts", batch_id)
+                _write_batch(kept, f"{self.out}/posts", batch_id)
             if "sentiment" in self.outputs:
                 scores = sentiment.sentiment_score(kept, self.lexicon, self.modifiers, self.emoji)
-                _write_partition(enrich.label_scores(scores), f"{self.out}/sentiment", batch_id)
+                _write_batch(enrich.label_scores(scores), f"{self.out}/sentiment", batch_id)
             if "community_volume" in self.outputs or "spike_alerts" in self.outputs:
                 self._volume(spark, kept, batch_id)
             tagged.unpersist()
@@ -160,8 +122,7 @@ def run_cleaning_stream(spark: SparkSession, landing_dir: str, blocked_authors:
                         min_chars: int = cleaning.MIN_DOC_CHARS) -> None:
     """Process every landed file available now, batch by batch, then stop.
 
-    ``checkpoint`` holds the source offsets and the first-arrival state; a rerun
-    with the same checkpoint resumes after the last committed batch. It lies under
+    ``checkpoint`` holds the source offsets; a rerun with the same checkpoint resumes after the last committed batch. It lies under
     ``out_root`` by default, so a later session finds it.
     """
     unknown = set(outputs) - set(OUTPUTS)
@@ -173,7 +134,8 @@ def run_cleaning_stream(spark: SparkSession, landing_dir: str, blocked_authors:
     records = (spark.readStream.schema(schema.SUBMISSIONS)
                .option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir))
     handler = _Batches(out_root, blocked_authors, tuple(outputs), lexicon, modifiers, emoji, min_chars)
-    query = (first_arrivals(records).writeStream.foreachBatch(handler)
+    _write_batch(spark.createDataFrame([], "id string"), f"{out_root.rstrip('/')}/seen_ids", -1)
+    query = (records.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
