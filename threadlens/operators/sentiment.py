@@ -68,6 +68,8 @@ class Rules:
         for words in sorted((p.split() for p in self.modifiers), key=len, reverse=True):
             if len(words) > 1:
                 self.phrases.setdefault(words[0], []).append(words)
+        self.contrast = {p for p, (kind, _) in self.modifiers.items() if kind == "contrast"}
+        self.valued = self.lexicon.keys() | {p for p, (kind, _) in self.modifiers.items() if kind == "idiom"}
         longest_first = sorted(self.emoji, key=len, reverse=True)
         self._emoji = re.compile("|".join(map(re.escape, longest_first))) if self.emoji else None
 
@@ -82,19 +84,19 @@ class Rules:
         """The tokens of a text as written, phrases merged."""
         if self._emoji:
             text = self._emoji.sub(lambda found: f" {self.emoji[found[0]]} ", text)
-        words = []
-        for word in text.split():
-            bare = word.strip(string.punctuation)
-            words.append(bare if len(bare) > 2 else word)
-        low = [w.lower() for w in words]
-        if self.phrases.keys().isdisjoint(low):
-            return words
-        merged, at = [], 0
-        while at < len(words):
-            size = next((len(p) for p in self.phrases.get(low[at], ()) if low[at:at + len(p)] == p), 1)
-            merged.append(" ".join(words[at:at + size]))
-            at += size
-        return merged
+        words = [bare if len(bare := word.strip(string.punctuation)) > 2 else word for word in text.split()]
+        low, merged, done = _lower(words), [], 0
+        for at in [n for n, word in enumerate(low) if word in self.phrases]:
+            size = next((len(p) for p in self.phrases[low[at]] if low[at:at + len(p)] == p), 0)
+            if size and at >= done:
+                merged += [*words[done:at], " ".join(words[at:at + size])]
+                done = at + size
+        return merged + words[done:]
+
+
+def _lower(words: list[str]) -> list[str]:
+    """All words in lower case, in one go; words hold no line breaks."""
+    return "\n".join(words).lower().split("\n") if words else []
 
 
 def _away(value: float, step: float) -> float:
@@ -105,25 +107,25 @@ def _away(value: float, step: float) -> float:
 def score_text(text: str | None, rules: Rules) -> float:
     """The score of one text, from -1 to 1; 0 for a null text or one without hits."""
     tokens = rules.tokens(text or "")
-    low = [t.lower() for t in tokens]
-    kinds = [rules.modifiers.get(t, ("", 0.0)) for t in low]
-    capitals = sum(t.isupper() for t in tokens)
-    contrast = next((n for n, (kind, _) in enumerate(kinds) if kind == "contrast"), None)
+    low = _lower(tokens)
+    contrast = None if rules.contrast.isdisjoint(low) else next(n for n, t in enumerate(low) if t in rules.contrast)
     total = 0.0
-    for at, (token, (kind, own)) in enumerate(zip(low, kinds)):
-        value = own if kind == "idiom" else rules.lexicon.get(token, 0.0)
-        if (not value or kind in ("booster", "dampener")
+    for at in [n for n, t in enumerate(low) if t in rules.valued]:
+        kind, own = rules.modifiers.get(low[at], ("", 0.0))
+        value = own if kind == "idiom" else rules.lexicon[low[at]]
+        if (kind in ("booster", "dampener")
                 or kind == "negator" and at + 1 < len(low) and low[at + 1] in rules.lexicon):
             continue
-        if tokens[at].isupper() and capitals < len(tokens):
+        if tokens[at].isupper() and not all(map(str.isupper, tokens)):
             value = _away(value, CAPS_STEP)
-        for scale, (before, effect) in zip(DISTANCE_SCALE, reversed(kinds[max(at - 3, 0):at])):
-            if before in ("booster", "dampener"):
+        for scale, before in zip(DISTANCE_SCALE, reversed(low[max(at - 3, 0):at])):
+            kind, effect = rules.modifiers.get(before, ("", 0.0))
+            if kind in ("booster", "dampener"):
                 value = _away(value, effect * scale)
-            elif before == "negator":
+            elif kind == "negator":
                 value *= effect
         if contrast is not None and at != contrast:
-            value *= BEFORE_CONTRAST if at < contrast else kinds[contrast][1]
+            value *= BEFORE_CONTRAST if at < contrast else rules.modifiers[low[contrast]][1]
         total += value
     if not total:
         return 0.0
