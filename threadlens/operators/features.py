@@ -1,9 +1,9 @@
 """Text features for the topic model: tokens, n-gram counts, vocabulary, TF-IDF.
 
 All steps are built-in Spark expressions. Term counts per post are a partial
-aggregation on (post id, term): when the posts arrive hash-partitioned by post
-id (as they leave deduplication), Spark needs no shuffle for it, nor for the
-per-post normalisation of the weights. Only the corpus statistics per term
+aggregation on (post id, term): when the tokens arrive hash-partitioned by post
+id, Spark needs no shuffle for it, nor for the per-post normalisation of the
+weights. Only the corpus statistics per term
 shuffle, and their map-side combine collapses a hot term before it moves.
 """
 
@@ -103,9 +103,9 @@ def tfidf(counts: DataFrame, vocabulary: DataFrame, n_docs: Column | int,
 
     raw = (1 + ln tf) * (ln((1 + N) / (1 + df)) + 1) with N counting every post,
     including those with no vocabulary term; each post's weights are divided
-    by their Euclidean norm. Posts without vocabulary terms give no rows. The
-    vocabulary is broadcast when its row count is proven small (as the capped
-    vocabulary is), else joined by a shuffle.
+    by their Euclidean norm. Posts without vocabulary terms give no rows. A
+    vocabulary that is broadcast, as a capped one can be, leaves the counts where
+    they are.
     """
     n = F.lit(n_docs) if isinstance(n_docs, int) else n_docs
     vocab = vocabulary.select("term", "term_id", "df")

@@ -57,6 +57,7 @@ POWER_ITERS = 3
 W_SWEEPS = 60
 H_SWEEPS = 10
 CHUNK = 4096
+LANES = 32  # groups of partitions whose partial sums are added up first
 EPS = 1e-12
 
 
@@ -141,7 +142,7 @@ def _pieces(batch: pa.RecordBatch):
         yield rows, indices.astype(np.int64), data, n, ids
 
 
-def _cached_blocks(matrix: DataFrame) -> tuple[DataFrame, bool]:
+def cached_blocks(matrix: DataFrame) -> tuple[DataFrame, bool]:
     """The matrix as cached CSR blocks, and whether this call cached them."""
     if _is_blocked(matrix):
         return matrix, False
@@ -155,7 +156,7 @@ def _payload(matrix: DataFrame) -> DataFrame:
     return matrix.select("term_ids", "weights")
 
 
-def _times_dense(rows, indices, data, n, dense_t: np.ndarray) -> np.ndarray:
+def times_dense(rows, indices, data, n, dense_t: np.ndarray) -> np.ndarray:
     """X_batch @ D^T for D given as (r x terms): result (n x r)."""
     out = np.empty((n, dense_t.shape[0]))
     for j in range(dense_t.shape[0]):
@@ -207,15 +208,15 @@ _PARTIAL_SCHEMA = T.StructType([T.StructField("chunk", T.IntegerType()),
                                 T.StructField("values", T.ArrayType(T.DoubleType()))])
 
 
-def _sum_partials(matrix: DataFrame, kernel, size: int) -> np.ndarray:
+def sum_partials(matrix: DataFrame, kernel, size: int) -> np.ndarray:
     """Run ``kernel`` over the CSR pieces of every partition and sum its flat
     partial vectors.
 
     Each partition's partial travels as rows of ``CHUNK`` doubles, one per
-    chunk; Spark sums them per chunk with the vector sum of ``Summarizer``
-    (partial sums map-side, then one row per chunk after the shuffle), so the
-    reduction is spread over the chunks and only the ``size`` totals reach
-    the driver.
+    chunk. Spark sums them with the vector sum of ``Summarizer`` in two levels,
+    first within each of ``LANES`` groups of partitions and then over the groups,
+    so no task adds up the chunks of all partitions. Only the ``size`` totals
+    reach the driver.
     """
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Summarizer
@@ -230,8 +231,10 @@ def _sum_partials(matrix: DataFrame, kernel, size: int) -> np.ndarray:
                     acc += kernel(rows, idx, data, n)
         yield _pack(acc, n_chunks)
 
-    partials = _payload(matrix).mapInArrow(run, _PARTIAL_SCHEMA)
-    sums = partials.groupBy("chunk").agg(Summarizer.sum(array_to_vector("values")).alias("total"))
+    partials = (_payload(matrix).mapInArrow(run, _PARTIAL_SCHEMA)
+                .select("chunk", (F.spark_partition_id() % LANES).alias("lane"), array_to_vector("values").alias("values")))
+    by_lane = partials.groupBy("chunk", "lane").agg(Summarizer.sum(F.col("values")).alias("values"))
+    sums = by_lane.groupBy("chunk").agg(Summarizer.sum(F.col("values")).alias("total"))
     out = np.zeros(n_chunks * CHUNK)
     for row in sums.collect():
         out[row.chunk * CHUNK:(row.chunk + 1) * CHUNK] = row.total.toArray()
@@ -242,8 +245,11 @@ def _sum_partials(matrix: DataFrame, kernel, size: int) -> np.ndarray:
 
 @dataclass
 class Start:
+    """``h`` with the leading singular values; the positive part of X ``left`` is the start of W."""
+
     h: np.ndarray
     singular_values: np.ndarray
+    left: np.ndarray
     x_norm2: float = 0.0
 
 
@@ -252,7 +258,7 @@ def nndsvd_start(matrix: DataFrame, n_terms: int, k: int = N_TOPICS, seed: int =
     """Non-negative starting H from the top ``k`` singular triplets of X."""
     if power_iters < 1:
         raise ValueError("need at least one pass over the matrix (power_iters >= 1)")
-    matrix, owned = _cached_blocks(matrix)
+    matrix, owned = cached_blocks(matrix)
     try:
         return _nndsvd(matrix, n_terms, k, seed, oversample, power_iters)
     finally:
@@ -272,12 +278,12 @@ def _nndsvd(matrix: DataFrame, n_terms: int, k: int, seed: int, oversample: int,
         bq = sc.broadcast(q.T.copy())
 
         def kernel(rows, idx, data, n, bq=bq, first=it == 0):
-            y = _times_dense(rows, idx, data, n, bq.value)
+            y = times_dense(rows, idx, data, n, bq.value)
             part = _transpose_times(rows, idx, data, n_terms, y).ravel()
             # the first pass also sums ||X||^2, which the fit needs for its error
             return np.append(part, float(data @ data)) if first else part
 
-        sums = _sum_partials(matrix, kernel, l * n_terms + (it == 0))
+        sums = sum_partials(matrix, kernel, l * n_terms + (it == 0))
         if it == 0:
             x2 = float(sums[-1])
         z = sums[: l * n_terms].reshape(l, n_terms).T
@@ -292,28 +298,33 @@ def _nndsvd(matrix: DataFrame, n_terms: int, k: int, seed: int, oversample: int,
     bv = sc.broadcast((v / np.maximum(sigma, EPS)).T.copy())
 
     def sign_kernel(rows, idx, data, n):
-        u = _times_dense(rows, idx, data, n, bv.value)
+        u = times_dense(rows, idx, data, n, bv.value)
         return np.concatenate([np.sum(np.maximum(u, 0) ** 2, axis=0),
                                np.sum(np.minimum(u, 0) ** 2, axis=0)])
 
-    norms = _sum_partials(matrix, sign_kernel, 2 * k)
+    norms = sum_partials(matrix, sign_kernel, 2 * k)
     bv.unpersist()
     up, un = np.sqrt(norms[:k]), np.sqrt(norms[k:])
     h = np.zeros((k, n_terms))
+    left = v / np.maximum(sigma, EPS)
     for j in range(k):
         vj = v[:, j]
         if j == 0:
+            # the leading vectors of a non-negative matrix have one sign
             h[j] = np.sqrt(sigma[0]) * np.abs(vj)
+            left[:, j] *= np.sqrt(sigma[0]) * (1 if up[0] >= un[0] else -1)
             continue
         vp, vn = np.maximum(vj, 0), np.maximum(-vj, 0)
         vpn, vnn = np.linalg.norm(vp), np.linalg.norm(vn)
         mp, mn = up[j] * vpn, un[j] * vnn
         if mp >= mn:
             h[j] = np.sqrt(sigma[j] * mp) * vp / max(vpn, EPS)
+            left[:, j] *= np.sqrt(sigma[j] * mp) / max(up[j], EPS)
         else:
             h[j] = np.sqrt(sigma[j] * mn) * vn / max(vnn, EPS)
+            left[:, j] *= -np.sqrt(sigma[j] * mn) / max(un[j], EPS)
     h[h < 1e-12] = 0.0
-    return Start(h=h, singular_values=sigma, x_norm2=x2)
+    return Start(h=h, singular_values=sigma, left=left, x_norm2=x2)
 
 
 # ---------------------------------------------------------------- fit
@@ -354,29 +365,29 @@ def prepare_matrix(packed: DataFrame) -> DataFrame:
 
 
 def fit_nmf(matrix: DataFrame, n_terms: int, k: int = N_TOPICS, max_iter: int = MAX_ITER,
-            tol: float = TOL, seed: int = SEED) -> Fit:
+            tol: float = TOL, seed: int = SEED, start: Start | None = None) -> Fit:
     """Fit H by alternating exact W solves and HALS updates of H.
 
     ``matrix`` holds ``(post_id, term_ids, weights)`` rows (see
     :func:`prepare_matrix`) or their blocks (see :func:`matrix_blocks`); rows
-    are blocked and cached for the duration of the fit. Returns H balanced
-    against W, and the error trace.
+    are blocked and cached for the duration of the fit. It begins at ``start``,
+    by default :func:`nndsvd_start`. Returns H balanced against W, and the error
+    trace.
     """
     if k < 1 or max_iter < 1 or tol < 0:
         raise ValueError("need k >= 1, max_iter >= 1 and tol >= 0")
     if n_terms < k:
         raise ValueError(f"{n_terms} terms cannot carry {k} topics")
-    matrix, owned = _cached_blocks(matrix)
+    matrix, owned = cached_blocks(matrix)
     try:
-        return _fit(matrix, n_terms, k, max_iter, tol, seed)
+        return _fit(matrix, n_terms, k, max_iter, tol, start or nndsvd_start(matrix, n_terms, k, seed))
     finally:
         if owned:
             matrix.unpersist()
 
 
-def _fit(matrix: DataFrame, n_terms: int, k: int, max_iter: int, tol: float, seed: int) -> Fit:
+def _fit(matrix: DataFrame, n_terms: int, k: int, max_iter: int, tol: float, start: Start) -> Fit:
     sc = matrix.sparkSession.sparkContext
-    start = nndsvd_start(matrix, n_terms, k, seed)
     x2 = start.x_norm2
     h = start.h
     trace = []
@@ -388,11 +399,11 @@ def _fit(matrix: DataFrame, n_terms: int, k: int, max_iter: int, tol: float, see
 
         def kernel(rows, idx, data, n, bh=bh):
             hh = bh.value
-            w = solve_w(_times_dense(rows, idx, data, n, hh), hh @ hh.T)
+            w = solve_w(times_dense(rows, idx, data, n, hh), hh @ hh.T)
             a_part = _transpose_times(rows, idx, data, hh.shape[1], w)
             return np.concatenate([a_part.ravel(), (w.T @ w).ravel()])
 
-        sums = _sum_partials(matrix, kernel, size)
+        sums = sum_partials(matrix, kernel, size)
         bh.unpersist()
         a = sums[: k * n_terms].reshape(k, n_terms)
         b = sums[k * n_terms:].reshape(k, k)
@@ -425,7 +436,7 @@ def document_topics(matrix: DataFrame, h: np.ndarray, id_col: str = "post_id") -
         gram = hh @ hh.T
         for batch in batches:
             for rows, idx, data, n, ids in _pieces(batch):
-                w = solve_w(_times_dense(rows, idx, data, n, hh), gram) if n else np.zeros((0, hh.shape[0]))
+                w = solve_w(times_dense(rows, idx, data, n, hh), gram) if n else np.zeros((0, hh.shape[0]))
                 offsets = pa.array(np.arange(0, w.size + 1, hh.shape[0], dtype=np.int32))
                 lists = pa.ListArray.from_arrays(offsets, pa.array(w.ravel()))
                 yield pa.RecordBatch.from_arrays([ids.cast(pa.string()), lists], names=[id_col, "weights"])

@@ -71,6 +71,17 @@ def topic_model_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topics.diagnostics(_model(spark, tables_dir))
 
 
+def topic_count_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit, balance and coherence of models with 5, 10, 15 and 20 topics, to choose the number."""
+    return topics.compare_topic_counts(jobs.cleaned_posts(spark, tables_dir),
+                                       read_table(spark, tables_dir, "stop_words"), (5, 10, 15, 20))
+
+
+def nmf_reconstruction_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How close the fitted model comes to the best possible reconstruction."""
+    return topics.bound_fit(jobs.cleaned_posts(spark, tables_dir), read_table(spark, tables_dir, "stop_words"))
+
+
 # ---------------------------------------------------------------- sentiment queries
 
 def sentiment_score(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -238,11 +238,13 @@ def vocabulary_and_counts(spark: SparkSession, tables_dir: str, posts: DataFrame
     The tokens (one row per cleaned post, none dropped) are checkpointed once;
     the number of posts is counted from them and used as a literal, and the
     term counts are derived from them for both the statistics and the weights.
+    Tokens are dealt by post before they become terms, so that neither the counts
+    nor the weights of a post shuffle its terms.
     """
     from threadlens.plans.topics import local_vocabulary
 
     tokens = checkpointed_tokens(spark, tables_dir, posts)
-    counts = features.ngram_terms(tokens)
+    counts = features.ngram_terms(tokens.repartition("post_id"))
     n_docs = tokens.count()
     vocab = local_vocabulary(spark, features.build_vocabulary(features.term_stats(counts), n_docs),
                              features.MAX_FEATURES)

@@ -10,7 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators import features, nmf
+from threadlens.operators import features, nmf, topic_quality
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +33,10 @@ class TopicModel:
 
 def local_vocabulary(spark: SparkSession, vocabulary: DataFrame, cap: int) -> DataFrame:
     """Materialise the capped vocabulary once, so later joins do not re-run the
-    corpus statistics. It has at most ``cap`` rows by construction."""
-    return spark.createDataFrame(vocabulary.limit(cap).collect(), "term_id int, term string, df bigint, cf bigint")
+    corpus statistics. It has at most ``cap`` rows by construction, so joins
+    broadcast it and leave the posts' terms where they are."""
+    return F.broadcast(spark.createDataFrame(vocabulary.limit(cap).toArrow(),
+                                             "term_id int, term string, df bigint, cf bigint"))
 
 
 def build_matrix(posts: DataFrame, stop_words: DataFrame,
@@ -137,3 +139,52 @@ def diagnostics(model: TopicModel) -> DataFrame:
 
 def singular_values(model: TopicModel) -> np.ndarray:
     return model.fit.start.singular_values if model.fit.start else np.array([])
+
+
+def compare_topic_counts(posts: DataFrame, stop_words: DataFrame, counts: tuple[int, ...]) -> DataFrame:
+    """One row per number of topics: how well a model with that many fits ``posts``.
+
+    ``explained`` is the share of the matrix's squares that the model reproduces,
+    ``largest_share`` the share of posts in the largest topic, and ``coherence`` tells
+    how often a topic's heaviest terms occur together (higher is better).
+    """
+    spark = posts.sparkSession
+    vocab, matrix, n_docs = build_matrix(posts, stop_words)
+    n_terms = vocab.count()
+    blocks = nmf.matrix_blocks(matrix).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fits = [nmf.fit_nmf(blocks, n_terms, k).h for k in counts]
+        found = [topic_quality.fit_quality(blocks, h) for h in fits]
+        tops = [topic_quality.top_term_ids(h) for h in fits]
+        terms = sorted({term for topics in tops for topic in topics for term in topic})
+        both = topic_quality.shared_posts(blocks, terms, n_terms)
+    finally:
+        blocks.unpersist()
+    return spark.createDataFrame(
+        [(k, q.error, float(q.explained), int((q.posts > 0).sum()), float(q.posts.max() / n_docs),
+          topic_quality.coherence(top, terms, both)) for k, q, top in zip(counts, found, tops)],
+        "n_topics int, reconstruction_error double, explained double, n_used int, largest_share double, "
+        "coherence double")
+
+
+def bound_fit(posts: DataFrame, stop_words: DataFrame, k: int = nmf.N_TOPICS) -> DataFrame:
+    """One row that places the fitted model's error between its start and the best possible.
+
+    No ``k`` topics, not even with negative weights, have less than ``best_error``.
+    ``gap_closed`` is the share of the way from the start that the fit has gone, in squares.
+    """
+    vocab, matrix, n_docs = build_matrix(posts, stop_words)
+    n_terms = vocab.count()
+    blocks = nmf.matrix_blocks(matrix).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        start = topic_quality.exact_start(blocks, n_terms, k)
+        begun = topic_quality.start_error(blocks, start)
+        fitted = topic_quality.fit_quality(blocks, nmf.fit_nmf(blocks, n_terms, k, start=start).h).error
+    finally:
+        blocks.unpersist()
+    best2 = max(start.x_norm2 - float(np.sum(start.singular_values ** 2)), 0.0)
+    gap = begun ** 2 - best2
+    return posts.sparkSession.createDataFrame(
+        [(n_docs, n_terms, float(np.sqrt(best2)), begun, fitted, (begun ** 2 - fitted ** 2) / gap if gap else None)],
+        "n_documents bigint, n_terms bigint, best_error double, start_error double, fitted_error double, "
+        "gap_closed double")
