@@ -19,6 +19,14 @@ def test_article_without_its_surroundings(spark):
     assert extract(spark, [(1, "http://a.example/x", PAGE)]) == {1: "A & B Firstly one two three. Second < third."}
 
 
+def test_plain_elements_are_told_apart_by_their_names():
+    page = """<body class="has-ads"><div class="site-header">Daily Web</div><div id=topbar>Log in</div>
+    <div class="layout with-sidebar" style="overflow: hidden"><div class="entry-header"><h1>Title</h1></div>
+    <div class="post-body no-comments"><p>One.<p title="hidden gem">Two.</div><p hidden>Gone</p><p class="hidden">Gone</p>
+    <ol class="commentlist"><li>Nice!</ol></div><div class="copyright">2024</div></body>"""
+    assert [line for line, part in pages.page_lines(page) if part != pages.ASIDE] == ["Title", "One.", "Two."]
+
+
 def test_copies_next_door_keep_their_text(spark):
     rows = [(n, f"http://a.example/x/{n}", PAGE) for n in range(30)]
     assert set(extract(spark, rows).values()) == {"A & B Firstly one two three. Second < third."}

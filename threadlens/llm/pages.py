@@ -36,9 +36,13 @@ _ASIDE_ROLES = set("navigation banner contentinfo complementary search form dial
 _ASIDE_NAMES = set("ad ads advert adverts advertisement banner sponsor sponsored promo promotion cookie cookies consent "
                    "gdpr notice popup modal overlay newsletter subscribe signup login search sidebar nav navbar "
                    "navigation menu breadcrumb breadcrumbs footer masthead comment comments disqus respond reply "
-                   "replies share sharing social related recommended widget pagination pager".split())
+                   "replies share sharing social related recommended widget pagination pager alert topbar toolbar "
+                   "copyright commentlist".split())
+_TITLE_NAMES = set("article entry post story page content".split())  # whose headers are titles
+# Names such as has-sidebar or with-banner speak of what stands beside or inside the element.
+_BESIDE = re.compile(r"\b(?:has|with|without|no)[-_]+[\w-]+", re.I)
 _NAMED = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
-_HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])|display\s*:\s*none", re.I)
+_HIDDEN = re.compile(r"^(?:[^\"']|\"[^\"]*\"|'[^']*')*?\shidden(?=[\s=/]|$)|display\s*:\s*none", re.I)
 _NAME_WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 TEXT, ARTICLE, ASIDE = 0, 1, 2
 
@@ -51,9 +55,11 @@ def _part(tag: str, attributes: str, inside: int) -> int:
     if tag in ("article", "main") or names.get("role") == "main" or names.get("itemprop") == "articleBody":
         named = {w.lower() for w in _NAME_WORDS.findall(names.get("class", ""))}
         return ASIDE if named & {"comment", "comments", "reply", "related"} else ARTICLE
-    words = {w.lower() for w in _NAME_WORDS.findall(f"{names.get('class', '')} {names.get('id', '')}")}
-    if (tag in _ASIDE_TAGS or tag == "header" and inside != ARTICLE or names.get("role", "").lower() in _ASIDE_ROLES
-            or words & _ASIDE_NAMES or _HIDDEN.search(attributes)):
+    named = _BESIDE.sub(" ", f"{names.get('class', '')} {names.get('id', '')}")
+    words = {w.lower() for w in _NAME_WORDS.findall(named)}
+    header = tag == "header" or "header" in words and not words & _TITLE_NAMES
+    if (tag in _ASIDE_TAGS or header and inside != ARTICLE or names.get("role", "").lower() in _ASIDE_ROLES
+            or words & _ASIDE_NAMES or "hidden" in named.split() or _HIDDEN.search(attributes)):
         return ASIDE
     return inside
 
