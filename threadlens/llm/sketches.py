@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 8
+FRACTION = 1 / 4
 _WORD_BREAKS = r"[\x00-\x20]+"
 _TOP = 1 << 62  # hashes are taken as numbers from 0 to 2^62 - 1
 
