@@ -38,6 +38,26 @@ def test_shared_lines_go_where_nothing_marks_the_article(spark):
     assert extract(spark, rows) == {n: f"Story number {n} is a long one, longer than the rest." for n in range(40)}
 
 
+def test_story_beside_teaser_cards_is_kept(spark):
+    page = ("<div>{}</div><article>Cheap flights this week</article><article>Ten soups for winter</article>"
+            "<article>Read more about card {}</article>")
+    story = "Story number {} is told in a plain element, and no card is as long."
+    rows = [(n, f"http://c.example/{n}", page.format(story.format(n), n)) for n in range(40)]
+    for n, text in extract(spark, rows).items():
+        assert story.format(n) in text
+
+
+def test_shared_notices_in_the_main_element_go(spark):
+    page = "<div>Page {0}</div><main><div>Prices include tax</div><p>Story number {0} is longer than any notice.</p></main>"
+    rows = [(n, f"http://d.example/{n}", page.format(n)) for n in range(40)]
+    assert extract(spark, rows) == {n: f"Story number {n} is longer than any notice." for n in range(40)}
+
+
+def test_short_article_under_a_long_shared_text():
+    notice = "A long notice that all pages of the site have in common"
+    assert pages.main_text([notice, "Brief news"], [pages.TEXT, pages.TEXT - 1], [notice, "Other news"]) == "Brief news"
+
+
 def test_common_lines_are_a_longest_common_subsequence():
     draw = random.Random(2)
     for _ in range(200):

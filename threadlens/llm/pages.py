@@ -3,15 +3,16 @@
 Pages of one site share their menus, notices and footers. Every page is paired
 with the page whose URL path is closest to its own on the same host, the text
 lines of the two are aligned by their longest common subsequence, and lines that
-both have are deleted. The markup corrects what a comparison cannot know: an
-article's own lines stay though a copy stands next door, and menus, adverts or
-comments go though no other page has them.
+both have are deleted. The markup corrects what a comparison cannot know: menus,
+adverts or comments go though no other page has them, and where an article element
+outweighs the text around it, the articles' lines are the main text as they stand.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from itertools import chain, groupby
 from os.path import commonprefix
 
@@ -44,21 +45,33 @@ _BESIDE = re.compile(r"\b(?:has|with|without|no)[-_]+[\w-]+", re.I)
 _NAMED = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 _HIDDEN = re.compile(r"^(?:[^\"']|\"[^\"]*\"|'[^']*')*?\shidden(?=[\s=/]|$)|display\s*:\s*none", re.I)
 _NAME_WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
-TEXT, ARTICLE, ASIDE = 0, 1, 2
+# Articles have numbers of their own: above MAIN within a main element, below TEXT elsewhere.
+TEXT, ASIDE, MAIN = 0, 1, 2
 
 
-def _part(tag: str, attributes: str, inside: int) -> int:
-    """Which part of the page an element opens, given the one around it."""
+def _in_article(part: int) -> bool:
+    return part < TEXT or part > MAIN
+
+
+def _part(tag: str, attributes: str, inside: int, articles: int) -> int:
+    """Which part of the page an element opens, given the one around it and how many articles came before."""
     if inside == ASIDE or tag in ("html", "body"):
         return inside
     names = {k.lower(): v.strip("\"'") for k, v in _NAMED.findall(attributes)} if "=" in attributes else {}
-    if tag in ("article", "main") or names.get("role") == "main" or names.get("itemprop") == "articleBody":
+    article = tag == "article" or names.get("itemprop") == "articleBody"
+    if article or tag == "main" or names.get("role") == "main":
         named = {w.lower() for w in _NAME_WORDS.findall(names.get("class", ""))}
-        return ASIDE if named & {"comment", "comments", "reply", "related"} else ARTICLE
+        if named & {"comment", "comments", "reply", "related"}:
+            return ASIDE
+        if _in_article(inside):
+            return inside
+        if not article:
+            return MAIN
+        return MAIN + 1 + articles if inside == MAIN else TEXT - 1 - articles
     named = _BESIDE.sub(" ", f"{names.get('class', '')} {names.get('id', '')}")
     words = {w.lower() for w in _NAME_WORDS.findall(named)}
     header = tag == "header" or "header" in words and not words & _TITLE_NAMES
-    if (tag in _ASIDE_TAGS or header and inside != ARTICLE or names.get("role", "").lower() in _ASIDE_ROLES
+    if (tag in _ASIDE_TAGS or header and inside == TEXT or names.get("role", "").lower() in _ASIDE_ROLES
             or words & _ASIDE_NAMES or "hidden" in named.split() or _HIDDEN.search(attributes)):
         return ASIDE
     return inside
@@ -70,7 +83,7 @@ def page_lines(page: str | None) -> list[tuple[str, int]]:
     A line is a block's text with character references decoded and white space
     turned into single spaces. Unclosed and unmatched tags are tolerated.
     """
-    lines, text, open_, part = [], [], [], TEXT
+    lines, text, open_, part, articles = [], [], [], TEXT, 0
 
     def flush() -> None:
         line = " ".join(html.unescape("".join(text)).split())
@@ -104,9 +117,10 @@ def page_lines(page: str | None) -> list[tuple[str, int]]:
                 open_.pop()
                 part = open_[-1][1] if open_ else TEXT
         if tag not in _VOID and not token["rest"].endswith("/"):
-            inner = _part(tag, token["rest"], part)
+            inner = _part(tag, token["rest"], part, articles)
             if inner != part:
                 flush()
+                articles += _in_article(inner)
             open_.append((tag, inner))
             part = inner
     flush()
@@ -142,17 +156,32 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
 def main_text(lines: list[str], parts: list[int], neighbour: list[str]) -> str:
     """A page's main text, given the lines of the page nearest to it.
 
-    Lines that both pages have are deleted unless they stand in an article. If
-    the pages are copies of each other, sharing over half of a page's own text
-    outside menus and the like, the comparison says nothing and deletes nothing.
+    Lines that both pages have are deleted. If the pages are copies of each other,
+    sharing over half of a page's text and of its articles, the comparison says
+    nothing and deletes nothing. Text outside a main element counts only if it is
+    longer than the element and the other page lacks it. If what then remains
+    outside the articles is no longer than the largest of them, the articles are
+    the main text, shared lines included; otherwise they are cards beside it.
     """
     shared = common_lines(lines, neighbour)
+
+    def size(places) -> int:
+        return sum(len(lines[n]) for n in places)
+
     own = [n for n, part in enumerate(parts) if part != ASIDE]
-    if ARTICLE in parts:
-        own = [n for n in own if parts[n] == ARTICLE]
-    elif 2 * sum(len(lines[n]) for n in own if n in shared) <= sum(len(lines[n]) for n in own):
-        own = [n for n in own if n not in shared]
-    return " ".join(lines[n] for n in own)
+    main = [n for n in own if parts[n] >= MAIN]
+    if main and size(n for n in own if parts[n] < MAIN and n not in shared) <= size(main):
+        own = main
+    articles = [n for n in own if _in_article(parts[n])]
+    kept = [n for n in own if n not in shared]
+    if 2 * size(kept) < size(own) and 2 * size(n for n in articles if n not in shared) <= size(articles):
+        kept = own
+    weights = Counter()
+    for n in kept:
+        weights[parts[n] if _in_article(parts[n]) else TEXT] += len(lines[n])
+    if articles and weights.pop(TEXT, 0) <= max(weights.values(), default=0):
+        kept = articles
+    return " ".join(lines[n] for n in kept)
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
