@@ -1,5 +1,5 @@
 import corpus_pipeline
-from tests.llm.rows import odd_documents
+from tests.llm.rows import documents, odd_documents, prose
 
 
 def test_stages_keep_the_columns_and_the_clean_documents(spark, small_dir):
@@ -12,6 +12,15 @@ def test_stages_keep_the_columns_and_the_clean_documents(spark, small_dir):
     assert packed.where("piece = 0").count() == docs.count()
 
 
+def test_documents_without_an_id_or_with_a_shared_one_stay(spark):
+    texts = [prose(n) for n in range(9)]
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:7]] + [(8, texts[7]), (9, texts[8])]
+    copies = [(None, texts[0]), (None, texts[8]), (3, texts[7]), (7, texts[4]), (9, texts[1])]
+    got = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows + copies), "unused").collect()
+    want = [(9, texts[1]), (3, texts[7]), *((i, t) for i, t in rows if t not in (texts[1], texts[7]))]
+    assert sorted((r.text, r.doc_id) for r in got) == sorted((t, i) for i, t in want)
+
+
 def test_stages_take_odd_rows(spark):
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, odd_documents(spark), "unused").count()

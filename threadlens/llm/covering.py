@@ -21,7 +21,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.components import connected_components
@@ -104,6 +104,14 @@ def near_links(prints: DataFrame, radius: int = 2) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def _components(printed: DataFrame, lowest: Column, radius: int) -> DataFrame:
+    """``(fingerprint, lowest, root)``: the aggregate ``lowest`` of each fingerprint's rows, and its component."""
+    groups = stored(printed.groupBy("fingerprint").agg(lowest.alias("lowest"))).frame
+    parts = connected_components(near_links(groups.select("fingerprint"), radius))
+    return (groups.join(parts, groups.fingerprint == parts.node, "left")
+            .select("fingerprint", "lowest", F.coalesce("root", "fingerprint").alias("root")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """``(id_col, fingerprint, component_id)`` for every row of ``docs``.
@@ -115,10 +123,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     printed = stored(fingerprints(narrow, "text", shingle_words).select("id", "fingerprint")).frame
-    groups = stored(printed.groupBy("fingerprint").agg(F.min("id").alias("lowest"))).frame
-    parts = connected_components(near_links(groups.select("fingerprint"), radius))
-    rooted = (groups.join(parts, groups.fingerprint == parts.node, "left")
-              .select("fingerprint", "lowest", F.coalesce("root", "fingerprint").alias("root")))
+    rooted = _components(printed, F.min("id"), radius)
     named = rooted.groupBy("root").agg(F.min("lowest").alias("component_id"))
     labels = rooted.join(named, "root").select("fingerprint", "component_id")
     return printed.join(labels, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """One row of ``docs`` for each component of ``near_duplicates``.
+
+    The row with the smallest id stays, one without an id only where a component has
+    no other. Rows are told apart by id and text, so different texts under one id, or
+    without any, each stay unless they are near copies.
+    """
+    row_key = F.xxhash64(id_col, text_col)
+    narrow = docs.select(F.col(id_col).alias("id"), row_key.alias("row_key"), F.col(text_col).alias("text"))
+    printed = fingerprints(narrow, "text", shingle_words).select("id", "row_key", "fingerprint")
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row_key"))
+    kept = (_components(printed, first, radius).groupBy("root").agg(F.min("lowest").alias("lowest"))
+            .select(F.col("lowest.row_key").alias("_kept")))
+    keyed = docs.withColumn("_row_key", row_key)
+    return keyed.join(kept, keyed["_row_key"] == kept["_kept"]).dropDuplicates(["_row_key"]).select(*docs.columns)
