@@ -12,14 +12,21 @@ from threadlens.llm.tokens import token_ids
 def test_ids_equal_the_tokenizers_library(spark, small_dir):
     folder = os.environ["TOKENIZER_DIR"]
     known = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    known.encode_special_tokens = True
     texts = [r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("text").collect()]
     draw = random.Random(3)
     texts += ["".join(draw.choices([" ", " ", "\n", "\t", " ", "ab", "'s", "9", "é", "!", "<|endoftext|>"], k=30))
               for _ in range(500)]
-    for text in texts:
-        ids = known.encode(text, add_special_tokens=False).ids
-        assert token_ids(text, folder) == b"".join(i.to_bytes(4, "little") for i in ids)
+    for special in (False, True):
+        known.encode_special_tokens = not special
+        for text in texts:
+            ids = known.encode(text, add_special_tokens=False).ids
+            assert token_ids(text, folder, special) == b"".join(i.to_bytes(4, "little") for i in ids)
+
+
+def test_special_token_in_a_text_is_one_id(spark):
+    # made-up text that names a special token
+    row = packing.token_pieces(documents(spark, [(1, "one<|endoftext|>two")])).first()
+    assert row.length == 4 and row.ids[4:8] == (50_256).to_bytes(4, "little")
 
 
 def check_layout(rows, capacity):

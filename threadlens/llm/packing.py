@@ -38,7 +38,8 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     ``(id_col, piece, start, length, ids)``: only a document longer than
     ``capacity`` is cut, into full pieces after a first one that may be shorter. A
-    null or empty text has the end id alone. ids are little-endian, 32 bits each.
+    null or empty text has the end id alone. ids are little-endian, 32 bits each; a
+    special token that stands in a text, such as <|endoftext|>, is one id.
     """
     folder = tokenizer_folder(tokenizer_dir)
     end = np.array([END_ID], "<u4").tobytes()
@@ -47,7 +48,7 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0), batch.column(1).to_pylist()):
-                ids = token_ids(text, folder) + end
+                ids = token_ids(text, folder, special=True) + end
                 total = len(ids) // ID_BYTES
                 start, stop = 0, total % capacity or min(total, capacity)
                 while start < total:
