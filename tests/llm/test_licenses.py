@@ -29,6 +29,23 @@ def test_notice_with_a_changed_word_is_found(spark):
     assert got == {1: ["isc-notice"], 2: []}
 
 
+def test_near_relatives_of_a_notice_are_told_apart(spark):
+    gpl = "licensed under the GNU General Public License, version 3"
+    texts = {gpl: ["gpl", "gpl-3.0"], gpl.replace("License,", "License (GPL),"): ["gpl", "gpl-3.0"],
+             gpl.replace("3", "2"): ["gpl"], gpl.replace("General", "Lesser General"): ["gpl"],
+             "Licensed under the Apache License, Version 2.1": ["apache"],
+             "all rights, all rights": [], "All rights reserved.": ["all-rights-reserved"]}
+    got = {r.doc_id: sorted(s.label for s in r.spans) for r in licenses.scan_licenses(
+        documents(spark, list(enumerate(texts)))).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
+def test_every_notice_is_found_once_in_full(spark):
+    docs = documents(spark, list(enumerate(f"{prose(1)} {n} {prose(2)}" for n in licenses.NOTICES.values())))
+    got = {r.doc_id: [(s.label, s.cover) for s in r.spans if not s.phrase] for r in licenses.scan_licenses(docs).collect()}
+    assert got == {n: [(label, 1.0)] for n, label in enumerate(licenses.NOTICES)}
+
+
 def test_odd_rows_and_empty_table(spark):
     got = licenses.scan_licenses(odd_documents(spark))
     assert got.count() == 10  # the repeated row gives one result

@@ -4,8 +4,9 @@ Every document's rolling word pairs are joined with the word pairs of license
 templates. A template that a text quotes yields hits on one diagonal: document
 position minus template position stays the same. Hits are counted by diagonal,
 diagonals next to each other (a word added or left out) are merged, and a merged
-span counts when it covers enough of its template's pairs. A short phrase needs
-all of them on one diagonal.
+span counts when it covers enough different pairs of its template, among them all
+that tell the license from its relatives: those with a number and those within a
+license's name. A short phrase needs all of its pairs on one diagonal.
 """
 
 from __future__ import annotations
@@ -40,6 +41,9 @@ NOTICES = {
     "all-rights-reserved": "All rights reserved",
 }
 
+# Names that a notice must give word for word: one more word makes another license.
+NAMES = ("GNU General Public License", "Apache License", "Mozilla Public License")
+
 PAIR = 2  # words in a rolling k-gram; the shortest phrase has two
 MERGE_WITHIN = 2  # diagonals at most this far apart belong to one span
 LEAST_COVER = 0.85  # share of a notice's pairs that its span must hold
@@ -57,14 +61,25 @@ def _pairs(words):
     return F.zip_with(words, following, lambda a, b: F.xxhash64(a, b))
 
 
+def _whole_pairs(words):
+    return F.slice(_pairs(words), 1, F.size(words) - 1)
+
+
 def template_positions(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """One row for each word pair of each template: a fixed rule table, small by nature."""
+    """One row for each word pair of each template: a fixed rule table, small by nature.
+
+    ``needed`` lists the positions of the template's pairs that no text may lack.
+    """
     rows = ([(text, label, True) for text, label in phrases.items()]
             + [(text, label, False) for label, text in notices.items()])
     words = license_words(F.col("template"))
+    named = F.flatten(F.array(*[_whole_pairs(license_words(F.lit(name))) for name in NAMES]))
+    needed = F.filter(F.sequence(F.lit(0), F.size(words) - 2), lambda i: (
+        F.get(words, i).rlike("[0-9]") | F.get(words, i + 1).rlike("[0-9]")
+        | F.array_contains(named, F.get(_pairs(words), i))))
     return (spark.createDataFrame(rows, "template string, label string, phrase boolean")
-            .select("template", "label", "phrase", (F.size(words) - 1).alias("pairs"),
-                    F.posexplode(F.slice(_pairs(words), 1, F.size(words) - 1)).alias("template_at", "hash")))
+            .select("template", "label", "phrase", (F.size(words) - 1).alias("pairs"), needed.alias("needed"),
+                    F.posexplode(_whole_pairs(words)).alias("template_at", "hash")))
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -89,15 +104,18 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             .where(F.col("template").isNotNull() | (F.coalesce("at", F.lit(0)) == 0)))
     key = ["id", "text_key", "n_words"]
     voted = (hits.groupBy(*key, "template", "label", "phrase", "pairs", (F.col("at") - F.col("template_at")).alias("diagonal"))
-             .agg(F.size(F.collect_set("at")).alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")))
+             .agg(F.collect_set("template_at").alias("covered"), F.first("needed").alias("needed"),
+                  F.min("at").alias("first"), F.max("at").alias("last")))
     # a span starts where a diagonal is far from the one before; phrases never merge
     beside = Window.partitionBy(*key, "template").orderBy("diagonal")
     apart = F.col("phrase") | (F.coalesce(F.col("diagonal") - F.lag("diagonal").over(beside), F.lit(1 << 30)) > MERGE_WITHIN)
     spans = (voted.withColumn("span", F.sum(apart.cast("int")).over(beside))
              .groupBy(*key, "template", "label", "phrase", "pairs", "span")
-             .agg(F.least(F.sum("votes") / F.first("pairs"), F.lit(1.0)).alias("cover"),
-                  F.min("first").alias("first_word"), (F.max("last") + PAIR - 1).alias("last_word")))
-    proven = F.when(F.col("template").isNotNull() & (F.col("cover") >= F.when(F.col("phrase"), 1.0).otherwise(LEAST_COVER)),
+             .agg(F.array_distinct(F.flatten(F.collect_list("covered"))).alias("covered"), F.first("needed").alias("needed"),
+                  F.min("first").alias("first_word"), (F.max("last") + PAIR - 1).alias("last_word"))
+             .withColumn("cover", F.size("covered") / F.col("pairs")))
+    whole = F.size(F.array_except("needed", "covered")) == 0
+    proven = F.when(F.col("template").isNotNull() & whole & (F.col("cover") >= F.when(F.col("phrase"), 1.0).otherwise(LEAST_COVER)),
                     F.struct("label", "phrase", "first_word", "last_word", "cover"))
     return (spans.groupBy(*key).agg(F.sort_array(F.collect_list(proven)).alias("spans"))
             .select(F.col("id").alias(id_col), F.col("n_words").cast("bigint").alias("n_words"), "spans"))
