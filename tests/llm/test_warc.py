@@ -1,6 +1,8 @@
 import gzip
 import json
 
+from pyspark.sql import functions as F
+
 from threadlens.llm import warc
 
 PAGE = b"<html><title>T &amp; U</title><body><nav>Menu</nav><p>One <a href='/b?x=1&amp;y'>two</a></p></body></html>"
@@ -18,7 +20,7 @@ def responses(spark, blocks):
 
 def test_records_lead_back_to_the_response(spark):
     plain = response(PAGE, b"Content-Type: text/html", b"Set-Cookie: a=1", b"Set-Cookie: b=2")
-    packed = response(gzip.compress(PAGE), b"Content-Encoding: gzip")
+    packed = response(gzip.compress(PAGE, mtime=0), b"Content-Encoding: gzip")
     chunked = response(b"5\r\n" + PAGE[:5] + b"\r\n%x\r\n" % (len(PAGE) - 5) + PAGE[5:] + b"\r\n0\r\n\r\n", b"Transfer-Encoding: chunked")
     rows = warc.derive_records(responses(spark, [plain, packed, chunked]), "page_id").collect()
     for n in range(3):
@@ -27,11 +29,19 @@ def test_records_lead_back_to_the_response(spark):
         assert text.block == "Menu\nOne two" and text.block_digest == warc.digest(text.block.encode())
         assert meta.refers_to == text.refers_to == found["refers-to"] == f"<urn:uuid:{n}>"
         assert found["conversion"] == text.record_id and found["title"] == "T & U"
-        assert found["links"] == ["http://a.example/b?x=1&y"] and text.refers_to_digest == warc.digest(PAGE)
+        assert found["links"] == ["http://a.example/b?x=1&y"] and text.refers_to_digest == warc.digest(
+            gzip.compress(PAGE, mtime=0) if n == 1 else PAGE)
     assert json.loads(next(r for r in rows if r.page_id == 0 and r.warc_type == "metadata").block)["headers"] == [
         ["Content-Type", "text/html"], ["Set-Cookie", "a=1"], ["Set-Cookie", "b=2"]]
 
 
+def test_digest_of_the_source_record_is_kept(spark):
+    frame = responses(spark, [response(PAGE), response(PAGE)])
+    frame = frame.withColumn("payload_digest", F.when(F.col("page_id") == 0, "sha256:made-up-for-this-test"))
+    got = {(r.page_id, r.refers_to_digest) for r in warc.derive_records(frame, "page_id").collect()}
+    assert got == {(0, "sha256:made-up-for-this-test"), (1, warc.digest(PAGE))}
+
+
 def test_archive_round_trip(spark, tmp_path):
     records = warc.derive_records(responses(spark, [response(PAGE)] * 3))
     warc.write_archive(records.coalesce(1), str(tmp_path / "out"))

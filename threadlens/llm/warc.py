@@ -47,8 +47,8 @@ def derived_id(record_id: str, kind: str) -> str:
 def parse_response(block: bytes) -> tuple[int | None, list[list[str]], bytes]:
     """Status, header fields in order and payload of an HTTP response.
 
-    Chunked and gzip or deflate encodings are undone where the bytes allow it. A block
-    without a status line is all payload.
+    Chunks are joined where the bytes allow it; a compressed payload stays compressed. A
+    block without a status line is all payload.
     """
     head, gap, payload = block.partition(b"\r\n\r\n")
     first, *fields = head.split(b"\r\n")
@@ -56,17 +56,26 @@ def parse_response(block: bytes) -> tuple[int | None, list[list[str]], bytes]:
     if not (gap and status):
         return None, [], block
     headers = [[part.strip().decode("latin-1") for part in field.split(b":", 1)] for field in fields if b":" in field]
-    named = {name.lower(): value.lower() for name, value in headers}
-    if "chunked" in named.get("transfer-encoding", ""):
+    if "chunked" in _named(headers).get("transfer-encoding", ""):
         payload = _unchunked(payload)
+    return int(status[1]), headers, payload
+
+
+def _named(headers: list[list[str]]) -> dict[str, str]:
+    return {name.lower(): value.lower() for name, value in headers}
+
+
+def _uncompressed(payload: bytes, headers: list[list[str]]) -> bytes:
+    """A payload with gzip or deflate undone where the bytes allow it."""
+    encoding = _named(headers).get("content-encoding", "")
     try:
-        if "gzip" in named.get("content-encoding", ""):
-            payload = gzip.decompress(payload)
-        elif "deflate" in named.get("content-encoding", ""):
-            payload = zlib.decompress(payload)
+        if "gzip" in encoding:
+            return gzip.decompress(payload)
+        if "deflate" in encoding:
+            return zlib.decompress(payload)
     except (OSError, EOFError, zlib.error):
         pass
-    return int(status[1]), headers, payload
+    return payload
 
 
 def _unchunked(data: bytes) -> bytes:
@@ -94,9 +103,9 @@ def _decoded(payload: bytes, headers: list[list[str]]) -> str:
 
 
 def derive(record_id: str, uri: str | None, block: bytes | None) -> tuple[str, str, str]:
-    """Payload digest, metadata block and text block of a response."""
+    """Digest of the payload as archived, metadata block and text block of a response."""
     status, headers, payload = parse_response(block or b"")
-    page = _decoded(payload, headers)
+    page = _decoded(_uncompressed(payload, headers), headers)
     title = _TITLE.search(page)
     links = [urljoin_safe(uri or "", unescape("".join(found))) for found in _LINK.findall(page)]
     metadata = {"refers-to": record_id, "conversion": derived_id(record_id, "conversion"), "status": status,
@@ -116,12 +125,14 @@ def derive_records(responses: DataFrame, id_col: str | None = None) -> DataFrame
     """Two records, metadata and conversion, for each row of ``responses``.
 
     ``responses`` has ``record_id``, ``target_uri``, ``warc_date`` and ``block`` (the HTTP
-    response as binary). ``id_col`` names a column to carry along. A null or empty block
+    response as binary). Where it also has a ``payload_digest``, the records refer to that one;
+    a missing one is computed. ``id_col`` names a column to carry along. A null or empty block
     gives records with an empty text; a null ``record_id`` is taken as an empty one.
     Repeated rows give repeated records with equal ids. Other columns are ignored.
     """
     carried = [id_col] if id_col else []
-    columns = ["record_id", "target_uri", "warc_date", "block"]
+    known = F.col("payload_digest") if "payload_digest" in responses.columns else F.lit(None)
+    columns = ["record_id", "target_uri", "warc_date", "block", known.cast("string").alias("payload_digest")]
     own = [to_arrow_type(responses.schema[c].dataType) for c in carried]
     names = [*carried, *(c.split()[0] for c in RECORD_COLUMNS.split(", "))]
 
@@ -129,12 +140,12 @@ def derive_records(responses: DataFrame, id_col: str | None = None) -> DataFrame
         for batch in batches:
             for part in (batch.slice(at, 256) for at in range(0, batch.num_rows, 256)):
                 rows = []
-                for *keep, record, uri, date, block in zip(*(c.to_pylist() for c in part.columns)):
+                for *keep, record, uri, date, block, archived in zip(*(c.to_pylist() for c in part.columns)):
                     record = record or ""
                     source, *blocks = derive(record, uri, block)
                     for kind, content, body in zip(("metadata", "conversion"), ("application/json", "text/plain"), blocks):
                         data = body.encode("utf-8", "replace")
-                        rows.append((*keep, derived_id(record, kind), kind, record, uri, date, source, content,
+                        rows.append((*keep, derived_id(record, kind), kind, record, uri, date, archived or source, content,
                                      len(data), digest(data), data.decode()))
                 types = own + [pa.string()] * 7 + [pa.int64()] + [pa.string()] * 2
                 yield pa.record_batch([pa.array(values, t) for values, t in zip(zip(*rows), types)], names)
