@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from threadlens.llm import binary_codes
@@ -29,3 +30,9 @@ def test_table_smaller_than_k_and_empty_table(spark):
 def test_sign_code(spark):
     frame = spark.createDataFrame([([0.5, -1.0, 2.0],), ([],), (None,), ([-1.0] * 63 + [1.0],)], "v array<float>")
     assert [r[0] for r in frame.select(binary_codes.sign_code(F.col("v"))).collect()] == [5, None, None, -1 << 63]
+
+
+def test_sign_code_refuses_longer_vectors(spark):
+    frame = spark.createDataFrame([([1.0] * 65,)], "v array<float>")
+    with pytest.raises(Exception, match="up to 64 elements"):
+        frame.select(binary_codes.sign_code(F.col("v"))).collect()

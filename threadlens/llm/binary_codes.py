@@ -25,11 +25,15 @@ _FIRST_PROBES, _MOST_PROBES = 100, 10_000
 
 
 def sign_code(vector: Column) -> Column:
-    """Bit i of the code is set where element i of a vector of up to 64 elements is above 0."""
-    bit = F.aggregate(F.sequence(F.lit(0), F.least(F.size(vector), F.lit(64)) - 1), F.lit(0).cast("bigint"),
+    """Bit i of the code is set where element i of a vector is above 0.
+
+    A vector of more than 64 elements raises an error, since its code would stand for a part of it.
+    """
+    bit = F.aggregate(F.sequence(F.lit(0), F.size(vector) - 1), F.lit(0).cast("bigint"),
                       lambda code, i: code.bitwiseOR(F.when(F.get(vector, i) > 0, F.call_function(
                           "shiftleft", F.lit(1).cast("bigint"), i)).otherwise(F.lit(0).cast("bigint"))))
-    return F.when(F.size(vector) > 0, bit)
+    too_long = F.raise_error(F.lit("sign codes hold vectors of up to 64 elements")).cast("bigint")
+    return F.when(F.size(vector) > 64, too_long).when(F.size(vector) > 0, bit)
 
 
 def _segment(code: Column, n: int) -> Column:
