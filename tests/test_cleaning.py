@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 from threadlens import schema
 from threadlens.operators import cleaning
 from threadlens.plans import jobs
+from threadlens.sources import defects
 from threadlens.sources.landing import ingest_posts
 
 A60, A59, A30, B29, A80, B80 = "a" * 60, "a" * 59, "a" * 30, "b" * 29, "a" * 80, "b" * 80
@@ -35,7 +36,9 @@ def test_cleaning_rules_in_order(spark):
     reasons = {r.post_id: r.reason for r in tagged.collect()}
     # p3's null author became "[deleted]", which is blocked
     assert reasons == {"p1": "kept", "p2": "bot", "p3": "bot", "p4": "kept", "p5": "short"}
-    report = cleaning.cleaning_report(raw, tagged).first()
+    outcomes = cleaning.cleaning_outcomes(raw, _blocked(spark))
+    assert {r.post_id: r.reason for r in outcomes.collect()} == reasons
+    report = cleaning.cleaning_report(raw, outcomes).first()
     assert (report.n_input, report.n_duplicate, report.n_bot, report.n_short, report.n_kept) == (7, 2, 2, 1, 2)
     assert abs(report.pct_kept - 100 * 2 / 7) < 1e-12
 
@@ -98,3 +101,28 @@ def test_fetch_times_do_not_depend_on_the_session_zone(spark, small_dir):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got[0] == got[1]
+
+
+def test_counting_jobs_shuffle_no_texts(spark, small_dir):
+    for counted in (jobs.cleaning_report, jobs.cleaning_report_by_community):
+        plan = counted(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        windows = [line for line in plan.splitlines() if "Window" in line or "Aggregate" in line]
+        assert windows and not any("title" in line or "body" in line or "selftext" in line for line in windows)
+    outcomes = jobs.post_outcomes(spark, small_dir)
+    plan = outcomes._jdf.queryExecution().executedPlan().toString().splitlines()
+    measured = next(n for n, line in enumerate(plan) if "selftext" in line)
+    assert any("Exchange" in line for line in plan[:measured])  # texts are measured below the shuffle
+    assert not any("selftext" in line for line in plan[:next(n for n, line in enumerate(plan) if "Exchange" in line)])
+
+
+def test_injected_defects_blank_their_share_and_repeat_the_first_posts(spark):
+    raw = spark.range(20_000).select(F.concat(F.lit("p"), "id").alias("post_id"), F.lit("text").alias("body"),
+                                     (20_000 - F.col("id")).alias("ingest_seq"))
+    found = defects.inject_defects(raw)
+    assert found.count() == 20_020
+    posts = found.dropDuplicates()
+    assert posts.count() == 20_000
+    assert 0.025 < posts.where("body = ''").count() / 20_000 < 0.035
+    repeated = found.groupBy("post_id").count().where("count = 2").collect()
+    assert {r.post_id for r in repeated} == {f"p{n}" for n in range(19_980, 20_000)}
+    assert found.repartition(7).exceptAll(defects.inject_defects(raw.repartition(3))).isEmpty()

@@ -114,6 +114,22 @@ def tag_cleaning_reason(raw: DataFrame, blocked_authors: DataFrame,
     return tag_reasons(dedup_posts(raw), blocked_authors, min_chars)
 
 
+def cleaning_outcomes(raw: DataFrame, blocked_authors: DataFrame,
+                      min_chars: int = MIN_DOC_CHARS) -> DataFrame:
+    """``(post_id, subreddit, post_date, reason)`` of every post id, without any text.
+
+    For jobs that count posts: documents are measured where the records lie, so only
+    their lengths take part in the deduplication's shuffle.
+    """
+    if min_chars < 0:
+        raise ValueError("min_chars must be non-negative")
+    narrow = raw.select("post_id", "subreddit", "author", "ingest_seq", F.length(document_expr()).alias("_chars"),
+                        utc_date_of_timestamp("created_utc").alias("post_date"))
+    reason = F.when(F.col("_is_bot"), "bot").when(F.col("_chars") < min_chars, "short").otherwise("kept")
+    return flag_blocked(dedup_posts(narrow), blocked_authors).select(
+        "post_id", "subreddit", "post_date", reason.alias("reason"))
+
+
 def kept_posts(tagged: DataFrame) -> DataFrame:
     """The cleaned posts: raw columns, ``document`` and ``post_date`` of kept rows."""
     return tagged.where(F.col("reason") == "kept").select(*schema.CLEAN_POST_COLUMNS)
@@ -136,7 +152,7 @@ def _pct(kept: Column, total: Column) -> Column:
 def cleaning_report(raw: DataFrame, tagged: DataFrame) -> DataFrame:
     """One row: input, duplicate, bot, short and kept counts and the percentage kept.
 
-    ``tagged`` is the output of :func:`tag_cleaning_reason` for ``raw``. The four
+    ``tagged`` is the output of :func:`cleaning_outcomes` for ``raw``. The four
     counts sum to the input; the percentage is null on empty input.
     """
     n_input = raw.select(F.count(F.lit(1))).scalar()

@@ -192,6 +192,16 @@ def community_sentiment_daily(scored: DataFrame) -> DataFrame:
         F.count_if(label == "positive").cast("long").alias("n_positive"))
 
 
+def _panel(name: str, df: DataFrame, label: str | None, value: str) -> DataFrame:
+    """Ranked rows in the columns that all dashboard panels share; missing ones are null."""
+    def column(wanted: str | None, kind: str) -> Column:
+        return (F.col(wanted) if wanted in df.columns else F.lit(None)).cast(kind)
+
+    return df.select(F.lit(name).alias("panel"), F.col("rank").cast("int").alias("rank"),
+                     column("topic_id", "int").alias("topic_id"), column("post_date", "date").alias("post_date"),
+                     column(label, "string").alias("label"), column(value, "double").alias("value"))
+
+
 def dashboard(posts: DataFrame, topics: DataFrame, volume: DataFrame) -> DataFrame:
     """All dashboard panels in one table, from the three stored result tables.
 
@@ -204,14 +214,6 @@ def dashboard(posts: DataFrame, topics: DataFrame, volume: DataFrame) -> DataFra
     * ``spikes``: the strongest spike days of these topics, with their z-score;
     * ``detail``: the best-scored posts of the largest topic.
     """
-    def panel(name: str, df: DataFrame, label: str | None, value: str) -> DataFrame:
-        def column(wanted: str | None, kind: str) -> Column:
-            return (F.col(wanted) if wanted in df.columns else F.lit(None)).cast(kind)
-
-        return df.select(F.lit(name).alias("panel"), F.col("rank").cast("int").alias("rank"),
-                         column("topic_id", "int").alias("topic_id"), column("post_date", "date").alias("post_date"),
-                         column(label, "string").alias("label"), column(value, "double").alias("value"))
-
     figures = ["n_posts", "n_topics", "n_communities", "n_spike_days"]
     headline = overview(posts, topics, volume).select(F.posexplode(F.array(
         *[F.struct(F.lit(name).alias("label"), F.col(name).alias("value")) for name in figures])).alias("at", "entry"))
@@ -223,11 +225,39 @@ def dashboard(posts: DataFrame, topics: DataFrame, volume: DataFrame) -> DataFra
     detail = (posts.select("topic_id", "post_id", "score").join(first, "topic_id", "left_semi")
               .orderBy(*best).limit(DETAIL_POSTS))
     panels = [
-        panel("headline", headline.select((F.col("at") + 1).alias("rank"), "entry.*"), "label", "value"),
-        panel("topics", topics_by_volume(topics), "top_terms", "post_count"),
-        panel("sentiment", moods, "sentiment_label", "n"),
-        panel("volume", _ranked(days, [F.col("topic_id").asc(), F.col("post_date").asc()]), None, "post_count"),
-        panel("spikes", top_spikes(volume, largest), None, "zscore"),
-        panel("detail", _ranked(detail, best), "post_id", "score"),
+        _panel("headline", headline.select((F.col("at") + 1).alias("rank"), "entry.*"), "label", "value"),
+        _panel("topics", topics_by_volume(topics), "top_terms", "post_count"),
+        _panel("sentiment", moods, "sentiment_label", "n"),
+        _panel("volume", _ranked(days, [F.col("topic_id").asc(), F.col("post_date").asc()]), None, "post_count"),
+        _panel("spikes", top_spikes(volume, largest), None, "zscore"),
+        _panel("detail", _ranked(detail, best), "post_id", "score"),
+    ]
+    return reduce(DataFrame.unionByName, panels)
+
+
+def dashboard_for_topics(posts: DataFrame, topics: DataFrame, volume: DataFrame, picked: list[int],
+                         detail: int) -> DataFrame:
+    """The panels that depend on the user's choice, in the columns of :func:`dashboard`.
+
+    * ``volume``: daily posts of the ``picked`` topics;
+    * ``spike_total`` and ``spikes``: how many spike days they had, and the strongest;
+    * ``size``, ``mood`` and ``posts``: posts, mean sentiment and best-scored posts of
+      the ``detail`` topic.
+
+    Topics that are not in the topics table give no rows; neither does a total of zero.
+    """
+    chosen = topics.where(F.col("topic_id").isin(list(picked))).select("topic_id")
+    days = volume.join(chosen, "topic_id", "left_semi")
+    total = days.agg(F.count_if("is_spike").alias("n"), F.lit(1).alias("rank")).where("n > 0")
+    one = topics.where(F.col("topic_id") == detail).select("topic_id")
+    figures = topic_detail(posts, detail).join(one, "topic_id", "left_semi").withColumn("rank", F.lit(1))
+    best = posts.where(F.col("topic_id") == detail).join(one, "topic_id", "left_semi")
+    panels = [
+        _panel("volume", _ranked(days, [F.col("topic_id").asc(), F.col("post_date").asc()]), None, "post_count"),
+        _panel("spike_total", total, None, "n"),
+        _panel("spikes", top_spikes(volume, chosen), None, "zscore"),
+        _panel("size", figures, None, "n_posts"),
+        _panel("mood", figures, None, "avg_sentiment"),
+        _panel("posts", top_posts(best, detail).withColumn("topic_id", F.lit(detail)), "post_id", "score"),
     ]
     return reduce(DataFrame.unionByName, panels)

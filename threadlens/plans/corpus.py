@@ -16,6 +16,8 @@ from threadlens.sources.landing import read_table
 
 log = logging.getLogger(__name__)
 
+RESULT_TABLES = ("posts", "topics", "topic_volume")
+
 
 def _sentiment_tables(spark: SparkSession, tables_dir: str):
     return (read_table(spark, tables_dir, "lexicon"),
@@ -28,6 +30,13 @@ def score_posts(spark: SparkSession, tables_dir: str, posts: DataFrame) -> DataF
     return sentiment.sentiment_score(posts, *_sentiment_tables(spark, tables_dir))
 
 
+def _with_sentiment(spark: SparkSession, tables_dir: str, posts: DataFrame) -> DataFrame:
+    """``posts`` with the score and label of their raw title and body, scored where they lie."""
+    score = sentiment.score_column(F.concat_ws(" ", "title", "body"), *_sentiment_tables(spark, tables_dir))
+    return (posts.withColumn("sentiment_score", score)
+            .withColumn("sentiment_label", sentiment.sentiment_label("sentiment_score")))
+
+
 def _model(spark: SparkSession, tables_dir: str, posts: DataFrame | None = None) -> topics.TopicModel:
     posts = jobs.cleaned_posts(spark, tables_dir) if posts is None else posts
     return topics.fit_topic_model(posts, read_table(spark, tables_dir, "stop_words"))
@@ -97,34 +106,31 @@ def sentiment_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def community_sentiment_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily mean sentiment and label counts per community of the cleaned posts."""
-    posts = jobs.cleaned_posts(spark, tables_dir)
-    labelled = enrich.label_scores(score_posts(spark, tables_dir, posts))
-    scored = posts.select("post_id", "subreddit", "post_date").join(labelled, "post_id", "left")
-    return reports.community_sentiment_daily(scored)
+    return reports.community_sentiment_daily(
+        _with_sentiment(spark, tables_dir, jobs.cleaned_posts(spark, tables_dir)))
 
 
 def topic_volume(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Daily volume and spikes of the fitted topics, without scoring sentiment.
 
-    Stored as ``topic_volume`` in a set of its own, beside that of the whole run.
+    Stored as ``topic_volume``; readers of all result tables still get the last whole run.
     """
     posts = jobs.cleaned_posts(spark, tables_dir)
     dated = posts.select("post_id", "post_date").join(_model(spark, tables_dir, posts).assignments, "post_id")
     counts = timeseries.checkpointed_daily_counts(dated, key="topic_id")
-    root = (store_root or warehouse_root(spark)) + "/topic_tables"
-    store.write_table(timeseries.spike_series_of_counts(counts, key="topic_id"), root, "topic_volume")
-    return store.load_table(spark, root, "topic_volume")
+    with store.new_run(spark, store_root or warehouse_root(spark)) as run:
+        return run.write("topic_volume", timeseries.spike_series_of_counts(counts, key="topic_id"))
 
 
 # ---------------------------------------------------------------- the whole run
 
-def _summarise(tables: store.TableSet, labels: DataFrame) -> None:
-    """Write ``topics`` and ``topic_volume`` from the posts table of the same set."""
-    posts = tables.read("posts")
-    tables.write("topics", reports.topic_summary(reports.topic_sizes(posts, labels), reports.topic_sentiment(posts)))
+def _summarise(run: store.Run, labels: DataFrame) -> None:
+    """Write ``topics`` and ``topic_volume`` from the posts table of the same run."""
+    posts = run.read("posts")
+    run.write("topics", reports.topic_summary(reports.topic_sizes(posts, labels), reports.topic_sentiment(posts)))
     counts = timeseries.checkpointed_daily_counts(posts, key="topic_id")
-    volume = tables.write("topic_volume", timeseries.spike_series_of_counts(counts, key="topic_id"))
-    log.info("%s topics, %s spike topic-days", tables.rows("topics"), volume.where("is_spike").count())
+    volume = run.write("topic_volume", timeseries.spike_series_of_counts(counts, key="topic_id"))
+    log.info("%s topics, %s spike topic-days", run.rows("topics"), volume.where("is_spike").count())
 
 
 def analyze_records(spark: SparkSession, records: DataFrame, tables_dir: str, root: str,
@@ -134,22 +140,22 @@ def analyze_records(spark: SparkSession, records: DataFrame, tables_dir: str, ro
 
     The cleaned posts are stored, read back and hash-partitioned by post id
     once, so the term counts, the per-post TF-IDF normalisation, the sparse
-    row packing and the sentiment sums need no further shuffle. The topics and
+    row packing and joining the topics need no further shuffle. The topics and
     topic_volume tables are aggregated from the written posts table, so a lost
     executor re-reads stored rows instead of repeating the model's work. Too few
     cleaned posts, or any other error, leaves every stored table as it was.
     """
-    with store.replacing(spark, root) as tables:
-        landed = jobs.land_into(tables, records)
-        cleaned = jobs.clean_into(tables, landed, read_table(spark, tables_dir, "blocked_authors"))
+    with store.new_run(spark, root) as run:
+        landed = jobs.land_into(run, records)
+        cleaned = jobs.clean_into(run, landed, read_table(spark, tables_dir, "blocked_authors"))
         cleaning.require_min_corpus(cleaned)
         posts = cleaned.repartition("post_id").persist(StorageLevel.MEMORY_AND_DISK)
         model = topics.fit_topic_model(posts, read_table(spark, tables_dir, "stop_words"), k=n_topics)
-        labelled = enrich.label_scores(score_posts(spark, tables_dir, posts))
-        tables.write("posts", enrich.publish_posts(enrich.enrich_posts(posts, model.assignments, labelled)))
+        run.write("posts", enrich.publish_posts(
+            _with_sentiment(spark, tables_dir, posts).join(model.assignments, "post_id", "left")))
         posts.unpersist()
-        tables.write("topic_model", topics.model_table(model))
-        _summarise(tables, model.labels)
+        run.write("topic_model", topics.model_table(model))
+        _summarise(run, model.labels)
 
 
 def analyze_corpus(spark: SparkSession, tables_dir: str, store_root: str | None = None,
@@ -179,21 +185,28 @@ def update_analysis(spark: SparkSession, records: DataFrame, tables_dir: str,
     """
     raw, _ = landing.land_submissions(records)
     checkpoint_dir(spark)
-    with store.replacing(spark, store_root or warehouse_root(spark)) as tables:
-        fresh = raw.join(tables.read("raw_posts").select("post_id"), "post_id", "left_anti")
+    with store.new_run(spark, store_root or warehouse_root(spark)) as run:
+        run.extend("raw_posts", "clean_posts", "topic_model", *RESULT_TABLES)
+        fresh = raw.join(run.read("raw_posts").select("post_id"), "post_id", "left_anti")
         posts = cleaning.clean_posts(fresh, read_table(spark, tables_dir, "blocked_authors")).checkpoint()
-        model = tables.read("topic_model")
+        model = run.read("topic_model")
         assigned = topics.assign_stored_topics(posts, model, read_table(spark, tables_dir, "stop_words"))
-        labelled = enrich.label_scores(score_posts(spark, tables_dir, posts))
-        added = enrich.publish_posts(enrich.enrich_posts(posts, assigned, labelled)).checkpoint()
-        tables.append("raw_posts", fresh)
-        tables.append("clean_posts", posts)
-        if tables.append("posts", added):
-            _summarise(tables, topics.stored_labels(model))
+        added = enrich.publish_posts(
+            _with_sentiment(spark, tables_dir, posts).join(assigned, "post_id", "left")).checkpoint()
+        run.append("raw_posts", fresh)
+        run.append("clean_posts", posts)
+        if run.append("posts", added):
+            _summarise(run, topics.stored_labels(model))
     return added
 
 
 def dashboard(spark: SparkSession, store_root: str | None = None) -> DataFrame:
     """Every dashboard panel, read from the stored result tables alone."""
-    return reports.dashboard(*store.load_tables(spark, store_root or warehouse_root(spark),
-                                                "posts", "topics", "topic_volume"))
+    return reports.dashboard(*store.load_tables(spark, store_root or warehouse_root(spark), *RESULT_TABLES))
+
+
+def dashboard_for_topics(spark: SparkSession, picked: list[int], detail: int,
+                         store_root: str | None = None) -> DataFrame:
+    """The volume, spike and detail panels for the topics a user picks, from the stored result tables alone."""
+    tables = store.load_tables(spark, store_root or warehouse_root(spark), *RESULT_TABLES)
+    return reports.dashboard_for_topics(*tables, picked, detail)

@@ -41,16 +41,21 @@ def raw_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return land_records(submissions(spark, tables_dir))[0]
 
 
-def tagged_posts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Raw posts and their deduplicated, reason-tagged form."""
-    raw = raw_posts(spark, tables_dir)
-    blocked = read_table(spark, tables_dir, "blocked_authors")
-    return raw, cleaning.tag_cleaning_reason(raw, blocked)
-
-
 def cleaned_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned posts, computed lazily (nothing stored)."""
-    return cleaning.kept_posts(tagged_posts(spark, tables_dir)[1])
+    return cleaning.clean_posts(raw_posts(spark, tables_dir), read_table(spark, tables_dir, "blocked_authors"))
+
+
+def post_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What cleaning does with each post id, without the texts."""
+    return cleaning.cleaning_outcomes(raw_posts(spark, tables_dir), read_table(spark, tables_dir, "blocked_authors"))
+
+
+def _community_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zero-filled daily volume per community with the trailing baseline and spike flag."""
+    kept = post_outcomes(spark, tables_dir).where(F.col("reason") == "kept")
+    return timeseries.spike_series_of_counts(timeseries.checkpointed_daily_counts(kept, key="subreddit"),
+                                             key="subreddit")
 
 
 # ---------------------------------------------------------------- text columns
@@ -111,17 +116,17 @@ def drop_bot_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts removed by each cleaning rule, kept, and the percentage kept."""
-    raw, tagged = tagged_posts(spark, tables_dir)
-    return cleaning.cleaning_report(raw, tagged)
+    raw = raw_posts(spark, tables_dir)
+    return cleaning.cleaning_report(raw, post_outcomes(spark, tables_dir))
 
 
 def cleaning_report_by_community(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaning report per community."""
-    raw, tagged = tagged_posts(spark, tables_dir)
-    return cleaning.cleaning_report_by_community(raw, tagged)
+    raw = raw_posts(spark, tables_dir)
+    return cleaning.cleaning_report_by_community(raw, post_outcomes(spark, tables_dir))
 
 
-def clean_into(tables: store.TableSet, raw: DataFrame, blocked_authors: DataFrame) -> DataFrame:
+def clean_into(run: store.Run, raw: DataFrame, blocked_authors: DataFrame) -> DataFrame:
     """Write the cleaned posts table and log how many posts each rule removed.
 
     The reason-tagged rows are observed while the cleaned rows are written, so the
@@ -131,7 +136,7 @@ def clean_into(tables: store.TableSet, raw: DataFrame, blocked_authors: DataFram
     observed = cleaning.tag_cleaning_reason(raw, blocked_authors).observe(
         seen, F.count(F.lit(1)).alias("n_unique"),
         *[F.count_if(F.col("reason") == r).alias(f"n_{r}") for r in cleaning.REASONS])
-    posts = tables.write("clean_posts", cleaning.kept_posts(observed))
+    posts = run.write("clean_posts", cleaning.kept_posts(observed))
     n_input, m = raw.count(), seen.get
     log.info("cleaning: %s in, %s duplicate, %s bot, %s short, %s kept",
              n_input, n_input - m["n_unique"], m["n_bot"], m["n_short"], m["n_kept"])
@@ -140,8 +145,8 @@ def clean_into(tables: store.TableSet, raw: DataFrame, blocked_authors: DataFram
 
 def clean_posts(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Cleaning job: store the cleaned posts table and log the per-rule counts."""
-    with store.replacing(spark, _root(spark, store_root)) as tables:
-        return clean_into(tables, raw_posts(spark, tables_dir), read_table(spark, tables_dir, "blocked_authors"))
+    with store.new_run(spark, _root(spark, store_root)) as run:
+        return clean_into(run, raw_posts(spark, tables_dir), read_table(spark, tables_dir, "blocked_authors"))
 
 
 def require_min_corpus(spark: SparkSession, tables_dir: str, minimum: int = cleaning.MIN_CORPUS) -> DataFrame:
@@ -157,18 +162,18 @@ def ingest_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_records(submissions(spark, tables_dir))
 
 
-def land_into(tables: store.TableSet, records: DataFrame) -> DataFrame:
+def land_into(run: store.Run, records: DataFrame) -> DataFrame:
     """Write dated records as the raw posts table and undated ones to a quarantine table."""
     raw, quarantine = land_records(records)
-    tables.write("raw_quarantine", quarantine)
-    log.info("landing: %s records quarantined for a null created_utc", tables.rows("raw_quarantine"))
-    return tables.write("raw_posts", raw)
+    run.write("raw_quarantine", quarantine)
+    log.info("landing: %s records quarantined for a null created_utc", run.rows("raw_quarantine"))
+    return run.write("raw_posts", raw)
 
 
 def land_submissions(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Landing job: store raw posts and quarantine; return the stored raw posts."""
-    with store.replacing(spark, _root(spark, store_root)) as tables:
-        return land_into(tables, submissions(spark, tables_dir))
+    with store.new_run(spark, _root(spark, store_root)) as run:
+        return land_into(run, submissions(spark, tables_dir))
 
 
 def select_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,11 +193,11 @@ def collect_posts(spark: SparkSession, tables_dir: str, store_root: str | None =
     """Collection job: the monitored listings as raw posts, stored as the raw table."""
     communities = read_table(spark, tables_dir, "communities")
     posts = listings.collected_posts(submissions(spark, tables_dir), communities)
-    root = _root(spark, store_root)
-    n = store.write_table(posts, root, "collected_posts")
-    n_read = communities.where(F.col("monitored")).count()
-    log.info("raw posts stored: %s, from %s monitored communities", n, n_read)
-    return store.load_table(spark, root, "collected_posts")
+    with store.new_run(spark, _root(spark, store_root)) as run:
+        stored = run.write("raw_posts", posts)
+    log.info("raw posts stored: %s, from %s monitored communities", run.rows("raw_posts"),
+             communities.where(F.col("monitored")).count())
+    return stored
 
 
 def inject_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,11 +278,8 @@ def community_spike_report(spark: SparkSession, tables_dir: str,
                            store_root: str | None = None) -> DataFrame:
     """Community volume job: zero-filled daily volume per community with the
     trailing baseline and spike flag, stored as ``community_volume``."""
-    counts = timeseries.checkpointed_daily_counts(cleaned_posts(spark, tables_dir), key="subreddit")
-    report = timeseries.spike_series_of_counts(counts, key="subreddit")
-    root = _root(spark, store_root)
-    store.write_table(report, root, "community_volume")
-    stored = store.load_table(spark, root, "community_volume")
+    with store.new_run(spark, _root(spark, store_root)) as run:
+        stored = run.write("community_volume", _community_volume(spark, tables_dir))
     log.info("community spikes: %s spike rows", stored.where("is_spike").count())
     return stored
 
@@ -288,20 +290,20 @@ def approx_community_day_volume(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def save_tables(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Store posts, topics and topic_volume and return each table's row count."""
-    posts = cleaned_posts(spark, tables_dir)
-    counts = timeseries.checkpointed_daily_counts(posts, key="subreddit")
-    volume = timeseries.spike_series_of_counts(counts, key="subreddit")
-    tables = {"posts": posts, "topics": read_table(spark, tables_dir, "communities"),
-              "topic_volume": volume}
-    return store.save_tables(tables, _root(spark, store_root) + "/community_tables")
-
-
-def load_tables(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """The stored community topic_volume table read back, types intact."""
-    root = _root(spark, store_root) + "/community_tables"
-    counts = timeseries.checkpointed_daily_counts(cleaned_posts(spark, tables_dir), key="subreddit")
-    volume = timeseries.spike_series_of_counts(counts, key="subreddit")
-    store.write_table(volume, root, "topic_volume")
-    return store.load_table(spark, root, "topic_volume")
+    """Store posts, topics and topic_volume by community and return each table's row count.
+
+    They lie in a folder of their own, apart from the tables of the fitted topics.
+    """
+    tables = {"posts": cleaned_posts(spark, tables_dir), "topics": read_table(spark, tables_dir, "communities"),
+              "topic_volume": _community_volume(spark, tables_dir)}
+    return store.save_tables(tables, community_tables(spark, store_root))
+
+
+def community_tables(spark: SparkSession, store_root: str | None = None) -> str:
+    """The folder of the tables that :func:`save_tables` stores."""
+    return _root(spark, store_root) + "/community_tables"
+
 
+def load_tables(spark: SparkSession, store_root: str | None = None, name: str = "topic_volume") -> DataFrame:
+    """One of the tables that :func:`save_tables` has stored, types intact."""
+    return store.load_table(spark, community_tables(spark, store_root), name)

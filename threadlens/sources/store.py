@@ -1,170 +1,164 @@
-"""Named analysis tables that change together.
+"""Result tables, kept by run.
 
-The tables under a root folder form one set. Each has two data folders, ``v0`` and
-``v1``; a numbered manifest under ``_versions`` says which of them, and which parts in
-it, make up every table. Writers fill the folder that readers don't use and then add
-one manifest, so:
+Every table under a root folder is an ordinary Parquet table partitioned by ``run_id``,
+and each run writes partitions of its own, so runs that overlap never touch each
+other's rows. When all its tables are written, a run adds one row to the table
+``runs``. Readers take the run that finished last among those that hold every table
+they ask for: tables read together belong together, and a run that fails or is still
+under way is never seen.
 
-* readers see all tables of one commit, never a partial table or a mix of two runs;
-* a run that stops half way changes nothing, and a rerun overwrites what it left;
-* rows can be appended as a new part without rewriting the others.
-
-One writer per root is assumed at a time. A DataFrame read from a table stays valid
-until the table has been replaced twice.
+Partitions of failed or superseded runs stay on disk until someone deletes them;
+:func:`finished_runs` lists the partitions still in use.
 """
 
 from __future__ import annotations
 
-import json
+import datetime as dt
 import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 log = logging.getLogger(__name__)
 
-SLOTS = ("v0", "v1")
-
-
-def _file_system(spark: SparkSession, path: str):
-    """The Hadoop path and the file system it lies on."""
-    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _manifest(spark: SparkSession, root: str) -> tuple[int, dict[str, dict]]:
-    """Number and content of the newest manifest; -1 and no tables before the first."""
-    folder, files = _file_system(spark, f"{root.rstrip('/')}/_versions")
-    if not files.exists(folder):
-        return -1, {}
-    names = [status.getPath().getName() for status in files.listStatus(folder)]
-    numbers = [int(name[:-len(".json")]) for name in names if name.endswith(".json") and name[0] not in "._"]
-    if not numbers:
-        return -1, {}
-    newest, _ = _file_system(spark, f"{root.rstrip('/')}/_versions/{max(numbers):012d}.json")
-    stream = files.open(newest)
-    try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return max(numbers), json.loads(text)
+RUNS = "runs"
+RUNS_SCHEMA = ("finished_at timestamp, tables map<string, struct<partitions: array<string>, row_count: bigint>>, "
+               "run_id string")
 
 
-def _publish(spark: SparkSession, root: str, number: int, tables: dict[str, dict]) -> None:
-    """Write manifest ``number`` under another name, then rename it in one step."""
-    target, files = _file_system(spark, f"{root.rstrip('/')}/_versions/{number:012d}.json")
-    draft, _ = _file_system(spark, f"{root.rstrip('/')}/_versions/_{number:012d}.json")
-    stream = files.create(draft, True)
+def finished_runs(spark: SparkSession, root: str) -> DataFrame:
+    """One row per finished run: when it finished, and each table's partitions and row count."""
     try:
-        stream.write(bytearray(json.dumps(tables).encode()))
-    finally:
-        stream.close()
-    if files.exists(target) or not files.rename(draft, target):
-        raise RuntimeError(f"another writer has changed the tables under {root}")
-
-
-def _read(spark: SparkSession, root: str, name: str, entry: dict) -> DataFrame:
-    folders = [f"{root.rstrip('/')}/{name}/{entry['slot']}/{part}" for part in range(entry["parts"])]
-    return spark.read.schema(T.StructType.fromJson(entry["schema"])).parquet(*folders)
-
-
-class TableSet:
-    """Tables written so far in an open replacement; see :func:`replacing`."""
-
-    def __init__(self, spark: SparkSession, root: str, batch_id: int | None):
-        self.spark, self.root, self.batch_id = spark, root, batch_id
-        self.number, self.before = _manifest(spark, root)
-        self.written: dict[str, dict] = {}
-
-    def _store(self, df: DataFrame, name: str, slot: str, part: int) -> int:
+        return spark.read.schema(RUNS_SCHEMA).parquet(f"{root.rstrip('/')}/{RUNS}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], RUNS_SCHEMA)
+
+
+def last_run(spark: SparkSession, root: str, *names: str) -> Row | None:
+    """The run that finished last of those holding all the named tables; None if there is none."""
+    runs = finished_runs(spark, root)
+    for name in names:
+        runs = runs.where(F.map_contains_key("tables", F.lit(name)))
+    return runs.orderBy(F.desc("finished_at"), F.desc("run_id")).limit(1).first()
+
+
+def _partitions(spark: SparkSession, root: str, name: str, run_ids: list[str]) -> DataFrame:
+    table = f"{root.rstrip('/')}/{name}"
+    return (spark.read.option("basePath", table).parquet(*[f"{table}/run_id={run_id}" for run_id in run_ids])
+            .drop("run_id"))
+
+
+class Run:
+    """A run that is storing its tables; readers see them after :meth:`finish`."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self.tables: dict[str, tuple[list[str], int]] = {}  # name -> partitions and number of rows
+        self.extended: tuple[str, ...] = ()
+        self.base: str | None = None
+        self.changed = False
+
+    def extend(self, *names: str) -> None:
+        """Begin with the tables of the last run that holds all the named ones, to add rows to them."""
+        last = last_run(self.spark, self.root, *names)
+        if last is None:
+            raise FileNotFoundError(f"never stored together under {self.root}: {', '.join(names)}")
+        self.extended, self.base = names, last.run_id
+        self.tables = {name: (list(t.partitions), t.row_count) for name, t in last.tables.items()}
+
+    def _store(self, name: str, df: DataFrame) -> int:
+        if name == RUNS or "run_id" in df.columns:
+            raise ValueError("'runs' and 'run_id' are the names that tell runs apart")
         counted = Observation(f"rows_{name}")
         (df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-         .parquet(f"{self.root.rstrip('/')}/{name}/{slot}/{part}"))
+         .parquet(f"{self.root}/{name}/run_id={self.run_id}"))
         return int(counted.get["rows"])
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a table's new version and read it back; others don't see it yet."""
-        slot = SLOTS[self.before.get(name, {}).get("slot") == SLOTS[0]]
-        rows = self._store(df, name, slot, 0)
-        self.written[name] = {"slot": slot, "parts": 1, "rows": rows, "batch_id": self.batch_id,
-                              "schema": json.loads(df.schema.json())}
+        """Write a whole table and read it back."""
+        rows = self._store(name, df)
+        self.tables[name], self.changed = ([self.run_id], rows), True
         log.info("stored %-14s %s rows", name, rows)
         return self.read(name)
 
     def append(self, name: str, df: DataFrame) -> int:
-        """Add rows to a stored table as a new part; no row leaves the table as it was."""
-        entry = self.written.get(name) or self.before[name]
-        columns = [field["name"] for field in entry["schema"]["fields"]]
-        rows = self._store(df.select(*columns), name, entry["slot"], entry["parts"])
+        """Add rows to a table that this run extends, once; without rows the table stays as it is."""
+        partitions, before = self.tables[name]
+        if self.run_id in partitions:
+            raise ValueError(f"this run has already written {name}")
+        rows = self._store(name, df)
         if rows:
-            self.written[name] = {**entry, "parts": entry["parts"] + 1, "rows": entry["rows"] + rows,
-                                  "batch_id": self.batch_id}
+            self.tables[name], self.changed = ([*partitions, self.run_id], before + rows), True
         log.info("added %s rows to %s", rows, name)
         return rows
 
     def read(self, name: str) -> DataFrame:
-        """A table as it will be after the replacement."""
-        return _read(self.spark, self.root, name, self.written.get(name) or self.before[name])
+        """A table as readers will see it when the run has finished."""
+        return _partitions(self.spark, self.root, name, self.tables[name][0])
 
     def rows(self, name: str) -> int:
         """Number of rows that :meth:`read` gives."""
-        return (self.written.get(name) or self.before[name])["rows"]
+        return self.tables[name][1]
+
+    def finish(self) -> None:
+        """Let readers see this run's tables; a run that has changed nothing leaves no trace.
+
+        A run that extends tables fails if they have changed since it began: its new rows
+        rest on what it read then. Run it again in that case.
+        """
+        if not self.changed:
+            return
+        if self.base and last_run(self.spark, self.root, *self.extended).run_id != self.base:
+            raise RuntimeError(f"{', '.join(self.extended)} have changed since this run began")
+        last, now = last_run(self.spark, self.root), dt.datetime.now(dt.timezone.utc)
+        if last is not None:  # clocks of different machines may disagree
+            now = max(now, last.finished_at.astimezone(dt.timezone.utc) + dt.timedelta(microseconds=1))
+        tables = {name: Row(partitions=partitions, row_count=rows) for name, (partitions, rows) in self.tables.items()}
+        (self.spark.createDataFrame([(now, tables, self.run_id)], RUNS_SCHEMA).drop("run_id").coalesce(1)
+         .write.parquet(f"{self.root}/{RUNS}/run_id={self.run_id}"))
 
 
 @contextmanager
-def replacing(spark: SparkSession, root: str, batch_id: int | None = None) -> Iterator[TableSet]:
-    """Replace several tables at once: readers see all of them, or none after an error.
-
-    ``batch_id`` records which micro-batch produced the versions, so a stream can
-    tell whether a replayed batch was already applied (see :func:`applied`).
-    """
-    tables = TableSet(spark, root, batch_id)
-    yield tables
-    if tables.written:
-        _publish(spark, root, tables.number + 1, {**tables.before, **tables.written})
-
-
-def write_table(df: DataFrame, root: str, name: str, batch_id: int | None = None) -> int:
-    """Replace one table; returns the rows written."""
-    with replacing(df.sparkSession, root, batch_id) as tables:
-        tables.write(name, df)
-    return tables.rows(name)
+def new_run(spark: SparkSession, root: str) -> Iterator[Run]:
+    """A run that finishes at the end of the block, and never if the block fails."""
+    run = Run(spark, root)
+    yield run
+    run.finish()
 
 
-def stored_version(spark: SparkSession, root: str, name: str) -> dict | None:
-    """What the newest manifest says of a table; None if it was never written."""
-    return _manifest(spark, root)[1].get(name)
-
-
-def applied(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
-    """Whether the latest version of a table already includes ``batch_id``."""
-    last = stored_version(spark, root, name)
-    return last is not None and last["batch_id"] is not None and last["batch_id"] >= batch_id
+def load_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
+    """Read several stored tables of the same run, types intact."""
+    last = last_run(spark, root, *names)
+    if last is None:
+        raise FileNotFoundError(f"never stored together under {root}: {', '.join(names)}")
+    return [_partitions(spark, root, name, last.tables[name].partitions) for name in names]
 
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the last committed version of a stored table, types intact."""
+    """Read a stored table, types intact."""
     return load_tables(spark, root, name)[0]
 
 
-def load_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    """Read several stored tables, all from the same commit."""
-    stored = _manifest(spark, root)[1]
-    missing = [name for name in names if name not in stored]
-    if missing:
-        raise FileNotFoundError(f"never stored under {root}: {', '.join(missing)}")
-    return [_read(spark, root, name, stored[name]) for name in names]
+def write_table(df: DataFrame, root: str, name: str) -> int:
+    """Replace one table in a run of its own; returns the rows written."""
+    with new_run(df.sparkSession, root) as run:
+        run.write(name, df)
+    return run.rows(name)
 
 
 def save_tables(tables: dict[str, DataFrame], root: str) -> DataFrame:
-    """Replace the named tables together; one row per table with the number of rows written."""
+    """Replace the named tables in one run; one row per table with the number of rows written."""
     if not tables:
         raise ValueError("no tables to store")
     spark = next(iter(tables.values())).sparkSession
-    with replacing(spark, root) as new:
+    with new_run(spark, root) as run:
         for name, df in tables.items():
-            new.write(name, df)
-    return spark.createDataFrame([(name, new.rows(name)) for name in tables], "table_name string, row_count bigint")
+            run.write(name, df)
+    return spark.createDataFrame([(name, run.rows(name)) for name in tables], "table_name string, row_count bigint")

@@ -43,11 +43,12 @@ def merge_batch_into_store(batch: DataFrame, root: str, name: str = "posts_merge
     """Add a landed batch's unseen ids to the stored table.
 
     The stored table holds the ``MERGED_COLUMNS``. Its rows are neither updated nor
-    rewritten: new ones are appended as a part of their own, and applying the same
+    rewritten: new ones are appended as a partition of their own, and applying the same
     batch twice adds none. Returns the stored table after the merge.
     """
-    with store.replacing(batch.sparkSession, root) as tables:
-        stored_ids = tables.read(name).select(F.col("post_id").alias("id"))
+    with store.new_run(batch.sparkSession, root) as run:
+        run.extend(name)
+        stored_ids = run.read(name).select(F.col("post_id").alias("id"))
         unseen = batch.join(stored_ids, "id", "left_anti")
-        tables.append(name, _project(_first_per_id(unseen), from_batch=True))
-        return tables.read(name)
+        run.append(name, _project(_first_per_id(unseen), from_batch=True))
+        return run.read(name)

@@ -8,15 +8,15 @@ One streaming query serves every output:
    by batch; each batch scans it for its own ids only. Undated records go to
    quarantine and never use up their id.
 3. The batch cleaning rules apply to these first arrivals, and each output is
-   written under the batch id: append-style tables overwrite their ``batch_id=<n>``
-   folder, maintained tables are replaced atomically and record the batch they
-   include. A batch replayed after a failure ignores the ids it noted itself and
-   rewrites exactly what it wrote before, so no row is written twice.
+   written to the ``batch_id=<n>`` partition of its table. A batch replayed after a
+   failure ignores the ids it noted itself and rewrites exactly what it wrote before,
+   so no row is written twice. The batch's report comes last: readers leave out
+   batches without one.
 
 Outputs under ``out_root``: ``posts`` (cleaned posts), ``quarantine``,
 ``batch_report`` (per-batch duplicate, bot, short and kept counts),
-``sentiment`` (post id, score, label), and the maintained tables
-``community_volume`` (posts per community and day) and ``spike_alerts``.
+``sentiment`` (post id, score, label), and two small tables that every batch writes anew and whose
+last batch counts: ``community_volume`` (posts per community and day) and ``spike_alerts``.
 """
 
 from __future__ import annotations
@@ -28,20 +28,27 @@ from pyspark.sql import functions as F
 
 from threadlens import schema
 from threadlens.operators import cleaning, enrich, sentiment, timeseries
-from threadlens.sources import store
 from threadlens.sources.landing import ingest_posts, split_undated
 
 log = logging.getLogger(__name__)
 
 RECORD_COLUMNS = ["id", "subreddit", "title", "selftext", "author", "score", "num_comments",
                   "created_utc", "ingest_seq"]
-OUTPUTS = ("posts", "sentiment", "community_volume", "spike_alerts")
+MAINTAINED = ("community_volume", "spike_alerts")
+OUTPUTS = ("posts", "sentiment", *MAINTAINED)
+REPORT = "n_duplicate long, n_undated long, n_bot long, n_short long, n_kept long"
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def last_batch(spark: SparkSession, out_root: str, before: int | None = None) -> int | None:
+    """The last batch whose outputs are complete, of those ``before`` a given one; None if there is none."""
+    reports = spark.read.schema("batch_id bigint").parquet(f"{out_root.rstrip('/')}/batch_report")
+    return (reports if before is None else reports.where(F.col("batch_id") < before)).agg(F.max("batch_id")).first()[0]
+
+
 def first_arrivals(dated: DataFrame, seen: DataFrame) -> DataFrame:
     """The first record of each post id that is not among the ``seen`` ids."""
     firsts = cleaning.dedup_first(dated, "id", [F.col("ingest_seq").asc()])
@@ -79,10 +86,7 @@ class _Batches:
             by = {r["reason"]: r["count"] for r in reasons}
             n_duplicate = counts.n_dated - sum(by.values())
             report = spark.createDataFrame(
-                [(n_duplicate, counts.n_undated, by.get("bot", 0), by.get("short", 0),
-                  by.get("kept", 0))],
-                "n_duplicate long, n_undated long, n_bot long, n_short long, n_kept long")
-            _write_batch(report, f"{self.out}/batch_report", batch_id)
+                [(n_duplicate, counts.n_undated, by.get("bot", 0), by.get("short", 0), by.get("kept", 0))], REPORT)
             log.info("batch %s: %s duplicate, %s undated, %s bot, %s short, %s kept", batch_id,
                      n_duplicate, counts.n_undated, by.get("bot", 0), by.get("short", 0),
                      by.get("kept", 0))
@@ -93,37 +97,35 @@ class _Batches:
                 _write_batch(enrich.label_scores(scores), f"{self.out}/sentiment", batch_id)
             if "community_volume" in self.outputs or "spike_alerts" in self.outputs:
                 self._volume(spark, kept, batch_id)
+            _write_batch(report, f"{self.out}/batch_report", batch_id)
             tagged.unpersist()
         finally:
             batch.unpersist()
 
     def _volume(self, spark: SparkSession, kept: DataFrame, batch_id: int) -> None:
-        name = "community_volume"
-        if not store.applied(spark, self.out, name, batch_id):
-            delta = timeseries.daily_counts(kept, key="subreddit")
-            if store.stored_version(spark, self.out, name) is not None:
-                delta = delta.unionByName(store.load_table(spark, self.out, name))
-            merged = delta.groupBy("subreddit", "post_date").agg(
-                F.sum("post_count").cast("long").alias("post_count"))
-            store.write_table(merged, self.out, name, batch_id)
-        if "spike_alerts" in self.outputs and not store.applied(spark, self.out, "spike_alerts", batch_id):
-            counts = store.load_table(spark, self.out, name)
-            dense = timeseries.densify_counts(counts, key="subreddit")
-            base = timeseries.rolling_baseline(dense, key="subreddit")
-            alerts = timeseries.detect_spikes(base, key="subreddit").where("is_spike").drop("is_spike")
-            store.write_table(alerts, self.out, "spike_alerts", batch_id)
+        volume = timeseries.daily_counts(kept, key="subreddit")
+        before = last_batch(spark, self.out, batch_id)
+        if before is not None:
+            volume = volume.unionByName(spark.read.parquet(f"{self.out}/community_volume/batch_id={before}"))
+        _write_batch(volume.groupBy("subreddit", "post_date").agg(F.sum("post_count").cast("long").alias("post_count")),
+                     f"{self.out}/community_volume", batch_id)
+        if "spike_alerts" in self.outputs:
+            counts = spark.read.parquet(f"{self.out}/community_volume/batch_id={batch_id}")
+            alerts = timeseries.spike_series_of_counts(counts, key="subreddit").where("is_spike").drop("is_spike")
+            _write_batch(alerts, f"{self.out}/spike_alerts", batch_id)
 
 
 def run_cleaning_stream(spark: SparkSession, landing_dir: str, blocked_authors: DataFrame,
                         out_root: str, checkpoint: str | None = None,
-                        outputs: tuple[str, ...] = ("posts",), files_per_trigger: int = 1,
+                        outputs: tuple[str, ...] = ("posts",), files_per_trigger: int | None = 1,
                         lexicon: DataFrame | None = None, modifiers: DataFrame | None = None,
                         emoji: DataFrame | None = None,
                         min_chars: int = cleaning.MIN_DOC_CHARS) -> None:
     """Process every landed file available now, batch by batch, then stop.
 
-    ``checkpoint`` holds the source offsets; a rerun with the same checkpoint resumes after the last committed batch. It lies under
-    ``out_root`` by default, so a later session finds it.
+    ``checkpoint`` holds the source offsets; a rerun with the same checkpoint resumes
+    after the last committed batch. It lies under ``out_root`` by default, so a later
+    session finds it. A batch takes ``files_per_trigger`` files, or all new ones if None.
     """
     unknown = set(outputs) - set(OUTPUTS)
     if unknown:
@@ -131,17 +133,20 @@ def run_cleaning_stream(spark: SparkSession, landing_dir: str, blocked_authors:
     if "sentiment" in outputs and lexicon is None:
         raise ValueError("the sentiment output needs the lexicon, modifier and emoji tables")
     checkpoint = checkpoint or f"{out_root.rstrip('/')}/_checkpoint"
-    records = (spark.readStream.schema(schema.SUBMISSIONS)
-               .option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir))
+    source = spark.readStream.schema(schema.SUBMISSIONS)
+    if files_per_trigger:
+        source = source.option("maxFilesPerTrigger", files_per_trigger)
+    records = source.parquet(landing_dir)
     handler = _Batches(out_root, blocked_authors, tuple(outputs), lexicon, modifiers, emoji, min_chars)
-    _write_batch(spark.createDataFrame([], "id string"), f"{out_root.rstrip('/')}/seen_ids", -1)
+    for name, columns in (("seen_ids", "id string"), ("batch_report", REPORT)):
+        _write_batch(spark.createDataFrame([], columns), f"{out_root.rstrip('/')}/{name}", -1)
     query = (records.writeStream.foreachBatch(handler)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def read_output(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """An output table of the stream; batch-keyed tables lose their batch column."""
-    if name in ("community_volume", "spike_alerts"):
-        return store.load_table(spark, out_root, name)
-    return spark.read.parquet(f"{out_root.rstrip('/')}/{name}").drop("batch_id")
+    """An output table of the stream as of its last complete batch."""
+    last, batch = last_batch(spark, out_root), F.col("batch_id")
+    rows = spark.read.parquet(f"{out_root.rstrip('/')}/{name}")
+    return rows.where(batch == last if name in MAINTAINED else batch.between(0, last)).drop("batch_id")
