@@ -19,7 +19,6 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,12 +31,11 @@ RUNS_SCHEMA = ("finished_at timestamp, tables map<string, struct<partitions: arr
 
 def finished_runs(spark: SparkSession, root: str) -> DataFrame:
     """One row per finished run: when it finished, and each table's partitions and row count."""
-    try:
-        return spark.read.schema(RUNS_SCHEMA).parquet(f"{root.rstrip('/')}/{RUNS}")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], RUNS_SCHEMA)
+    path = f"{root.rstrip('/')}/{RUNS}"
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.read.schema(RUNS_SCHEMA).parquet(path)
+    return spark.createDataFrame([], RUNS_SCHEMA)
 
 
 def last_run(spark: SparkSession, root: str, *names: str) -> Row | None:
