@@ -10,7 +10,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import binary_codes, covering, licenses, mixing, packing, pages, quality, shards
+from threadlens.llm import binary_codes, covering, lexical, licenses, mixing, packing, pages, quality, shards, urls, whitening
 from threadlens.session import warehouse_root
 
 
@@ -79,3 +79,41 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     codes = (_table(spark, tables_dir, "embeddings")
              .select(F.col("vec_id").alias("id"), binary_codes.sign_code(F.col("embedding")).alias("code")))
     return binary_codes.nearest_codes(codes, codes.where("id % 50 = 0"), k=10)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight leading components of all embeddings, scaled to unit variance.
+
+    Entries become whole numbers first, so that sums are exact. ``deviation`` is the
+    squared distance from the mean times the squared number of vectors, exact too, and
+    null where it does not fit in 64 bits.
+    """
+    entry = F.col("embedding")
+    whole = F.transform(entry, lambda c: F.try_add(F.floor(c.cast("double") * 1024), F.lit(100_000).cast("bigint")))
+    rows = (_table(spark, tables_dir, "embeddings").where(whitening.usable(entry))
+            .select("vec_id", whole.alias("vector")))
+    fitted = whitening.fit_whitening(rows, "vector")
+    found = fitted.whiten(rows, "vector")
+    sums = F.array(*[F.lit(int(s)).cast("bigint") for s in fitted.sums]).cast("array<bigint>")
+    apart = F.zip_with("vector", sums, lambda x, s: F.try_subtract(F.try_multiply(x, F.lit(fitted.count).cast("bigint")), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(share) for share in fitted.explained]).cast("array<double>")
+    return (found.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fitted.count).cast("bigint").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("at")).alias("explained"),
+                    F.lit(fitted.identity_error(found)).alias("identity_error")))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by the words they share."""
+    return lexical.search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+URL_RULES = [urls.Rule("com", "/", True), urls.Rule("example.com", "/en/", False), urls.Rule("www.example.com", "/en/", True),
+             urls.Rule("net", "/es/", False), urls.Rule("net", "/fr/", False)]
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page may be used, by its address."""
+    pages_ = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return urls.judge_urls(pages_, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "url_score")
