@@ -56,3 +56,18 @@ def test_too_few_posts_leave_the_stored_tables(spark, small_dir, halves, root):
     with pytest.raises(RuntimeError, match="survived cleaning"):
         corpus.analyze_records(spark, halves[0].limit(20), small_dir, root)
     assert [t.count() for t in store.load_tables(spark, root, *RESULTS, "raw_posts")] == before
+
+
+def test_a_refit_gives_shuffled_topics_their_old_ids(spark, small_dir, halves, tmp_path):
+    first = str(tmp_path / "first")
+    corpus.analyze_records(spark, halves[0], small_dir, first)
+    posts, topics_, volume = store.load_tables(spark, first, *RESULTS)
+    shuffled = posts.withColumn("topic_id", ((F.col("topic_id") * 3 + 4) % 10).cast("int"))
+    stored = str(tmp_path / "tables")
+    store.save_tables({"posts": shuffled, "topics": topics_, "topic_volume": volume}, stored)
+    moved = corpus.refit_topics(spark, halves[0], small_dir, stored)
+    assert moved.count() == 100 and moved.where("previous_topic_id != topic_id and post_count > 0").isEmpty()
+    both = store.load_table(spark, stored, "posts").join(shuffled.select("post_id", F.col("topic_id").alias("old")), "post_id")
+    assert both.where("topic_weight > 0 and topic_id != old").isEmpty()
+    assert moved.agg(F.sum("post_count")).first()[0] == both.where("topic_weight > 0").count()
+    _check_totals(spark, stored)

@@ -3,7 +3,7 @@ import os
 import time
 
 from threadlens import schema
-from threadlens.operators import cleaning, timeseries
+from threadlens.operators import cleaning, sessions, timeseries
 from threadlens.sources.landing import ingest_posts
 from threadlens.streaming import jobs as stream_jobs
 
@@ -71,6 +71,24 @@ def test_a_replayed_batch_writes_the_same_rows(spark, tmp_path):
     assert sum(r.n_duplicate for r in report) == 3
 
 
+def test_late_posts_join_stretches_as_in_batch(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    hour, start = 3600.0, 1717286400.0
+    # made-up posts: two stretches of one account until a late post joins them, and an exact gap
+    batches = [[_record(1, "a", created=start), _record(2, "b", created=start + 8 * hour, sub="c2"), _record(3, "a", created=start)],
+               [_record(4, "c", created=start + 4 * hour, author="u"), _record(5, "d", created=start + 14 * hour)],
+               [_record(6, "e", author="AutoModerator", body=""), _record(7, "f", author=None), _record(8, "b", created=start + 8 * hour)]]
+    for n, batch in enumerate(batches):
+        _land(spark, landing, [batch], first=n)
+        stream_jobs.run_cleaning_stream(spark, landing + "/*", _blocked(spark), out, outputs=("author_slots",))
+    got = sessions.author_sessions(stream_jobs.read_output(spark, out, "author_slots"))
+    assert sorted((r.author, (r.ended_at - r.started_at).total_seconds() / hour, r.n_posts, r.n_communities)
+                  for r in got.collect()) == [("AutoModerator", 0, 1, 1), ("u", 0, 1, 1), ("u", 8, 3, 2)]
+    everything = spark.createDataFrame([r for b in batches for r in b], schema.SUBMISSIONS)
+    batch = sessions.author_sessions(sessions.author_slots(cleaning.dedup_posts(ingest_posts(everything))))
+    assert got.exceptAll(batch).isEmpty() and batch.exceptAll(got).isEmpty()
+
+
 def test_an_alert_that_no_longer_holds_is_retracted(spark, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
     day = 86400.0

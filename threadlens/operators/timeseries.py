@@ -90,7 +90,7 @@ def rolling_baseline(volume: DataFrame, key: str = "topic_id", date: str = "post
     )
 
 
-def _exact_spike(x: Column, n: Column, s: Column, q: Column, threshold: float,
+def exact_spike(x: Column, n: Column, s: Column, q: Column, threshold: float,
                  min_periods: int) -> Column:
     """z > threshold decided in exact integer arithmetic.
 
@@ -128,7 +128,7 @@ def detect_spikes(baseline: DataFrame, key: str = "topic_id", date: str = "post_
     q = F.sum(x.cast("decimal(38,0)") * x.cast("decimal(38,0)")).over(w)
     z = F.when(F.col("rolling_std") > 0, (x - F.col("rolling_mean")) / F.col("rolling_std"))
     out = baseline.withColumn("zscore", z).withColumn(
-        "is_spike", _exact_spike(x, n, s, q, threshold, min_periods))
+        "is_spike", exact_spike(x, n, s, q, threshold, min_periods))
     return out
 
 

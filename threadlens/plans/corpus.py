@@ -134,10 +134,13 @@ def _summarise(run: store.Run, labels: DataFrame) -> None:
 
 
 def analyze_records(spark: SparkSession, records: DataFrame, tables_dir: str, root: str,
-                    n_topics: int = 10) -> None:
+                    n_topics: int = 10, keep_ids: bool = False) -> None:
     """Land ``records``, clean, guard, fit topics, score sentiment, detect spikes, and
     replace all stored tables at once.
 
+    With ``keep_ids``, the new topics take over the ids of the stored ones that they
+    continue, and ``topic_alignment`` tells how many posts moved from which to which.
+
     The cleaned posts are stored, read back and hash-partitioned by post id
     once, so the term counts, the per-post TF-IDF normalisation, the sparse
     row packing and joining the topics need no further shuffle. The topics and
@@ -151,6 +154,9 @@ def analyze_records(spark: SparkSession, records: DataFrame, tables_dir: str, ro
         cleaning.require_min_corpus(cleaned)
         posts = cleaned.repartition("post_id").persist(StorageLevel.MEMORY_AND_DISK)
         model = topics.fit_topic_model(posts, read_table(spark, tables_dir, "stop_words"), k=n_topics)
+        if keep_ids:
+            model, moved = topics.continue_topics(model, store.load_tables(spark, root, *RESULT_TABLES)[0])
+            run.write("topic_alignment", moved)
         run.write("posts", enrich.publish_posts(
             _with_sentiment(spark, tables_dir, posts).join(model.assignments, "post_id", "left")))
         posts.unpersist()
@@ -175,6 +181,17 @@ def analyze_listings(spark: SparkSession, tables_dir: str, store_root: str | Non
     return store.load_table(spark, root, "posts")
 
 
+def refit_topics(spark: SparkSession, records: DataFrame, tables_dir: str, store_root: str | None = None,
+                 n_topics: int = 10) -> DataFrame:
+    """Analyse ``records`` anew, with topic ids that keep the meaning they have in the stored tables.
+
+    Returns the number of posts for each pair of stored and new topic id.
+    """
+    root = store_root or warehouse_root(spark)
+    analyze_records(spark, records, tables_dir, root, n_topics, keep_ids=True)
+    return store.load_table(spark, root, "topic_alignment")
+
+
 def update_analysis(spark: SparkSession, records: DataFrame, tables_dir: str,
                     store_root: str | None = None) -> DataFrame:
     """Add newly landed ``records`` to the stored analysis without fitting topics again.

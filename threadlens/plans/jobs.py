@@ -51,7 +51,7 @@ def post_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.cleaning_outcomes(raw_posts(spark, tables_dir), read_table(spark, tables_dir, "blocked_authors"))
 
 
-def _community_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def community_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zero-filled daily volume per community with the trailing baseline and spike flag."""
     kept = post_outcomes(spark, tables_dir).where(F.col("reason") == "kept")
     return timeseries.spike_series_of_counts(timeseries.checkpointed_daily_counts(kept, key="subreddit"),
@@ -279,7 +279,7 @@ def community_spike_report(spark: SparkSession, tables_dir: str,
     """Community volume job: zero-filled daily volume per community with the
     trailing baseline and spike flag, stored as ``community_volume``."""
     with store.new_run(spark, _root(spark, store_root)) as run:
-        stored = run.write("community_volume", _community_volume(spark, tables_dir))
+        stored = run.write("community_volume", community_volume(spark, tables_dir))
     log.info("community spikes: %s spike rows", stored.where("is_spike").count())
     return stored
 
@@ -295,7 +295,7 @@ def save_tables(spark: SparkSession, tables_dir: str, store_root: str | None = N
     They lie in a folder of their own, apart from the tables of the fitted topics.
     """
     tables = {"posts": cleaned_posts(spark, tables_dir), "topics": read_table(spark, tables_dir, "communities"),
-              "topic_volume": _community_volume(spark, tables_dir)}
+              "topic_volume": community_volume(spark, tables_dir)}
     return store.save_tables(tables, community_tables(spark, store_root))
 
 

@@ -218,8 +218,6 @@ spikes AS (
 COMMUNITY_SPIKE_REPORT_SQL = "WITH " + CLEANING_CTES + "," + spike_series_sql(
     "SELECT subreddit, post_date FROM clean", "subreddit") + "\nSELECT * FROM spikes"
 
-LOAD_TABLES_SQL = COMMUNITY_SPIKE_REPORT_SQL
-
 SAVE_TABLES_SQL = "WITH " + CLEANING_CTES + "," + spike_series_sql(
     "SELECT subreddit, post_date FROM clean", "subreddit") + """
 SELECT 'posts' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM clean
@@ -252,6 +250,5 @@ REFERENCE_SQL = {
     "approx_heavy_terms": APPROX_HEAVY_TERMS_SQL,
     "approx_community_day_volume": APPROX_COMMUNITY_DAY_VOLUME_SQL,
     "community_spike_report": COMMUNITY_SPIKE_REPORT_SQL,
-    "load_tables": LOAD_TABLES_SQL,
     "save_tables": SAVE_TABLES_SQL,
 }

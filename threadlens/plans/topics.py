@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators import features, nmf, topic_quality
+from threadlens.operators import alignment, features, nmf, topic_quality
 
 log = logging.getLogger(__name__)
 
@@ -86,6 +86,29 @@ def fit_topic_model(posts: DataFrame, stop_words: DataFrame, k: int = nmf.N_TOPI
                       factors=factors)
 
 
+def continue_topics(model: TopicModel, previous: DataFrame) -> tuple[TopicModel, DataFrame]:
+    """``model`` with the ids of the ``previous`` topics that its own continue.
+
+    ``previous`` has ``post_id``, ``topic_id`` and ``topic_weight`` of an earlier model with
+    as many topics. No other numbering leaves more posts with the id they had. Also returns
+    ``(previous_topic_id, topic_id, post_count)`` for all pairs of ids.
+    """
+    spark = previous.sparkSession
+    weights = model.doc_topics.checkpoint()
+    shared = alignment.shared_posts(previous, nmf.assign_topics(weights), model.n_topics)
+    if len(shared) != model.n_topics:
+        raise ValueError(f"the previous model has {len(shared)} topics, the new one {model.n_topics}")
+    order = alignment.best_assignment(shared)
+    h, shared = model.fit.h[order], shared[:, order]
+    log.info("%s of %s posts keep their topic", np.trace(shared), shared.sum())
+    doc_topics = weights.withColumn("weights", F.array(*[F.get("weights", F.lit(topic)) for topic in order]))
+    factors = nmf.factor_table(spark, h)
+    pairs = [(old, new, int(n)) for (old, new), n in np.ndenumerate(shared)]
+    return (replace(model, fit=replace(model.fit, h=h), doc_topics=doc_topics, assignments=nmf.assign_topics(doc_topics),
+                    factors=factors, labels=nmf.topic_top_terms(factors, model.vocabulary)),
+            spark.createDataFrame(pairs, "previous_topic_id int, topic_id int, post_count bigint"))
+
+
 def model_table(model: TopicModel) -> DataFrame:
     """The fitted model as a table: a row for each vocabulary term with its weight in every topic."""
     spark = model.vocabulary.sparkSession

@@ -19,12 +19,12 @@ def read_submissions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema.SUBMISSIONS).parquet(path)
 
 
-def ingest_posts(records: DataFrame) -> DataFrame:
+def ingest_posts(records: DataFrame, *more: str) -> DataFrame:
     """Map submission records to the raw post columns plus arrival order.
 
     ``id`` becomes ``post_id``, a missing body becomes ``""``, a deleted account
     becomes ``[deleted]`` and epoch seconds become a timestamp. Nothing is
-    filtered, trimmed or re-cased; repeats are kept.
+    filtered, trimmed or re-cased; repeats are kept. ``more`` names columns to carry along.
     """
     return records.select(
         F.col("id").alias("post_id"),
@@ -35,7 +35,7 @@ def ingest_posts(records: DataFrame) -> DataFrame:
         "score",
         "num_comments",
         epoch_to_timestamp("created_utc").alias("created_utc"),
-        "ingest_seq",
+        "ingest_seq", *more,
     )
 
 

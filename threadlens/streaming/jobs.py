@@ -15,7 +15,8 @@ One streaming query serves every output:
 
 Outputs under ``out_root``: ``posts`` (cleaned posts), ``quarantine``,
 ``batch_report`` (per-batch duplicate, bot, short and kept counts),
-``sentiment`` (post id, score, label), and two small tables that every batch writes anew and whose
+``sentiment`` (post id, score, label), ``author_slots`` (what ``author_sessions`` needs to
+tell every account's stretches of posting, blocked ones included), and two small tables that every batch writes anew and whose
 last batch counts: ``community_volume`` (posts per community and day) and ``spike_alerts``.
 """
 
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens import schema
-from threadlens.operators import cleaning, enrich, sentiment, timeseries
+from threadlens.operators import cleaning, enrich, sentiment, sessions, timeseries
 from threadlens.sources.landing import ingest_posts, split_undated
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ log = logging.getLogger(__name__)
 RECORD_COLUMNS = ["id", "subreddit", "title", "selftext", "author", "score", "num_comments",
                   "created_utc", "ingest_seq"]
 MAINTAINED = ("community_volume", "spike_alerts")
-OUTPUTS = ("posts", "sentiment", *MAINTAINED)
+OUTPUTS = ("posts", "sentiment", "author_slots", *MAINTAINED)
 REPORT = "n_duplicate long, n_undated long, n_bot long, n_short long, n_kept long"
 
 
@@ -95,6 +96,8 @@ class _Batches:
             if "sentiment" in self.outputs:
                 scores = sentiment.sentiment_score(kept, self.lexicon, self.modifiers, self.emoji)
                 _write_batch(enrich.label_scores(scores), f"{self.out}/sentiment", batch_id)
+            if "author_slots" in self.outputs:
+                _write_batch(sessions.author_slots(tagged), f"{self.out}/author_slots", batch_id)
             if "community_volume" in self.outputs or "spike_alerts" in self.outputs:
                 self._volume(spark, kept, batch_id)
             _write_batch(report, f"{self.out}/batch_report", batch_id)
