@@ -1,4 +1,5 @@
 import random
+import time
 
 from threadlens.llm import pages
 
@@ -27,6 +28,29 @@ def test_plain_elements_are_told_apart_by_their_names():
     assert [line for line, part in pages.page_lines(page) if part != pages.ASIDE] == ["Title", "One.", "Two."]
 
 
+def test_quotes_and_names_that_only_look_like_others():
+    def shown(page):
+        return [line for line, part in pages.page_lines(page) if part != pages.ASIDE]
+
+    assert shown("<p title=don't>One.</p><p>Two isn't.</p><p>Three.</p>") == ["One.", "Two isn't.", "Three."]
+    assert shown("<p title='a>b' data-x=\"c='>\">One.</p><p class=\"open>Two.</p>") == ["One.", "Two."]
+    for name in ("search-rescue", "social-history", "menuEngineering", "ad-free", "related-content-loaded"):
+        assert shown(f"<p class='{name}'>One.</p><article class='{name}'>Two.</article>") == ["One.", "Two."]
+    for name in ("search-box", "socialLinks", "main-menu", "AD", "related-posts", "site-header", "comment-list"):
+        assert shown(f"<div class='x {name}'>Gone.</div>Kept.") == ["Kept."]
+    assert shown("<svg><text>no</text></svg><p><select><option>no</p><p>Kept.") == ["Kept."]
+
+
+def test_time_grows_with_the_length_of_a_broken_page():
+    for broken in ("<p title='x>y ", "<p title=\"x> <b c='", "<a x=\">\" ", "<a ", "<!-", "<script", "</"):
+        times = []
+        for size in (4_000, 64_000):
+            start = time.process_time()
+            pages.page_lines(broken * size + "'")
+            times.append(time.process_time() - start)
+        assert times[1] < 60 * times[0] + 0.5, broken
+
+
 def test_copies_next_door_keep_their_text(spark):
     rows = [(n, f"http://a.example/x/{n}", PAGE) for n in range(30)]
     assert set(extract(spark, rows).values()) == {"A & B Firstly one two three. Second < third."}

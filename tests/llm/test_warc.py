@@ -45,7 +45,10 @@ def test_digest_of_the_source_record_is_kept(spark):
 def test_archive_round_trip(spark, tmp_path):
     records = warc.derive_records(responses(spark, [response(PAGE)] * 3))
     warc.write_archive(records.coalesce(1), str(tmp_path / "out"))
-    data = b"".join(gzip.decompress(p.read_bytes()) for p in (tmp_path / "out").glob("*.gz"))
+    packed = b"".join(p.read_bytes() for p in (tmp_path / "out").glob("part-*"))
+    data = gzip.decompress(packed)
+    second = packed.index(gzip.compress(b"", mtime=0)[:8], 1)  # every record can be read by itself
+    assert gzip.decompress(packed[second:]).startswith(b"WARC/1.1")
     read = []
     while data:
         head, _, rest = data.partition(b"\r\n\r\n")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RANGES_PER_PARTITION = 4
@@ -19,7 +20,8 @@ def with_neighbours(df: DataFrame, keys: list[str], circular: bool = False) -> D
     wherever the ranges were cut. ``circular`` makes the first row follow the last.
 
     Keys are numbers or strings and should be unique; rows with equal keys travel
-    together. Only the ranges' first and last keys reach the driver.
+    together. Only the ranges' first and last keys reach the driver. A row finds its range
+    by two short searches, among every so many ranges and then among those that follow.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions")) * RANGES_PER_PARTITION
@@ -33,13 +35,20 @@ def with_neighbours(df: DataFrame, keys: list[str], circular: bool = False) -> D
         (e.first, n, 1) for n, e in enumerate(ends[1:])]
     if circular:
         visits.append((ends[0].first, len(ends) - 1, 1))
-    guests = (spark.createDataFrame(visits, f"key {schema}, into int, side int").groupBy("key")
-              .agg(F.collect_list(F.struct(F.col("into").alias("range"), F.col("side").alias("guest"))).alias("visits")))
-    # the ranges' first keys, as one constant array
-    firsts = F.from_json(F.lit(json.dumps([e.first.asDict() for e in ends])), f"array<{schema}>")
-    own = F.size(F.filter(firsts, lambda first: first <= key)) - 1
-    return (df.withColumn("_own", own).join(F.broadcast(guests), key == F.col("key"), "left")
+    guests = (spark.createDataFrame(visits, f"_visitor {schema}, into int, side int").groupBy("_visitor")
+              .agg(F.collect_list(F.struct(F.col("into").alias("range"), F.col("side").alias("guest"))).alias("_visits")))
+
+    def constant(first_keys: list) -> Column:
+        return F.from_json(F.lit(json.dumps([k.asDict() for k in first_keys])), f"array<{schema}>")
+
+    def not_after(first_keys: Column) -> Column:
+        return F.size(F.filter(first_keys, lambda first: first <= key))
+
+    firsts, step = [e.first for e in ends], math.isqrt(len(ends))
+    skipped = (F.greatest(not_after(constant(firsts[::step])), F.lit(1)) - 1) * step
+    own = F.struct((F.col("_skipped") + not_after(F.slice(constant(firsts), F.col("_skipped") + 1, step)) - 1).alias("range"),
+                   F.lit(0).alias("guest"))
+    return (df.withColumn("_skipped", skipped).join(F.broadcast(guests), key == F.col("_visitor"), "left")
             .withColumn("_place", F.explode(F.concat(
-                F.array(F.struct(F.col("_own").alias("range"), F.lit(0).alias("guest"))),
-                F.coalesce("visits", F.array().cast("array<struct<range:int,guest:int>>")))))
+                F.array(own), F.coalesce("_visits", F.array().cast("array<struct<range:int,guest:int>>")))))
             .select(*df.columns, F.col("_place.range").alias("_range"), F.col("_place.guest").alias("_guest")))

@@ -23,45 +23,66 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from threadlens.llm.neighbours import with_neighbours
 
-_UNSEEN = "script|style|noscript|template|textarea|title|select|iframe|svg|object"
+# Elements whose content is no markup; without an end tag they go on to the end of the page.
+_RAW = "script|style|noscript|textarea|title|iframe"
+# A quote opens a value only after "=", and only if the page has its counterpart. Nothing here is
+# ever tried a second way, so the time for a page grows with its length.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+){0,999}+"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?:{_UNSEEN})\b[^>]*(?<!/)>.*?(?:</(?:{_UNSEEN})\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
+    rf"<!--.*?(?:-->|\Z)|<(?P<raw>{_RAW})\b{_ATTRIBUTES}(?<!/)>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<rest>{_ATTRIBUTES})>|<[!?/a-zA-Z][^>]*+>|(?P<text>[^<]++|<)",
     re.S | re.I)
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike "
               "strong sub sup time tt u var wbr img".split())
+_UNSEEN_TAGS = set("select svg object template".split())
 _ASIDE_TAGS = set("nav footer aside form button dialog menu".split())
 _ASIDE_ROLES = set("navigation banner contentinfo complementary search form dialog alert alertdialog menu".split())
-# Words in a class or id that name a part of a page which is not its article.
+# Words that name a part of a page which is not its article. A class or id such as comment-list
+# names one if its other words only say which or where; social-history does not.
 _ASIDE_NAMES = set("ad ads advert adverts advertisement banner sponsor sponsored promo promotion cookie cookies consent "
                    "gdpr notice popup modal overlay newsletter subscribe signup login search sidebar nav navbar "
                    "navigation menu breadcrumb breadcrumbs footer masthead comment comments disqus respond reply "
                    "replies share sharing social related recommended widget pagination pager alert topbar toolbar "
                    "copyright commentlist".split())
+_WHICH = set("site page global main primary secondary top bottom left right upper lower inner outer header head bar box "
+             "block panel section area list item items links link button buttons icon icons wrapper wrap container content "
+             "post posts article articles story stories form title heading text body row col column columns group slot unit "
+             "mobile desktop sticky fixed the".split())
 _TITLE_NAMES = set("article entry post story page content".split())  # whose headers are titles
 # Names such as has-sidebar or with-banner speak of what stands beside or inside the element.
 _BESIDE = re.compile(r"\b(?:has|with|without|no)[-_]+[\w-]+", re.I)
 _NAMED = re.compile(r"\b(class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 _HIDDEN = re.compile(r"^(?:[^\"']|\"[^\"]*\"|'[^']*')*?\shidden(?=[\s=/]|$)|display\s*:\s*none", re.I)
-_NAME_WORDS = re.compile(r"[a-z]+|[A-Z][a-z]*")
+_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Articles have numbers of their own: above MAIN within a main element, below TEXT elsewhere.
 TEXT, ASIDE, MAIN = 0, 1, 2
+_UNSEEN = -1 << 30  # not shown on the page
 
 
 def _in_article(part: int) -> bool:
     return part < TEXT or part > MAIN
 
 
+def _names(names: str, parts: set[str]) -> bool:
+    """Whether one of some classes or ids names one of ``parts``."""
+    for name in names.split():
+        words = {w.lower() for w in _NAME_WORDS.findall(name)}
+        if words & parts and words <= parts | _ASIDE_NAMES | _WHICH:
+            return True
+    return False
+
+
 def _part(tag: str, attributes: str, inside: int, articles: int) -> int:
     """Which part of the page an element opens, given the one around it and how many articles came before."""
+    if inside == _UNSEEN or tag in _UNSEEN_TAGS:
+        return _UNSEEN
     if inside == ASIDE or tag in ("html", "body"):
         return inside
     names = {k.lower(): v.strip("\"'") for k, v in _NAMED.findall(attributes)} if "=" in attributes else {}
     article = tag == "article" or names.get("itemprop") == "articleBody"
     if article or tag == "main" or names.get("role") == "main":
-        named = {w.lower() for w in _NAME_WORDS.findall(names.get("class", ""))}
-        if named & {"comment", "comments", "reply", "related"}:
+        if _names(names.get("class", ""), {"comment", "comments", "reply", "related"}):
             return ASIDE
         if _in_article(inside):
             return inside
@@ -69,10 +90,10 @@ def _part(tag: str, attributes: str, inside: int, articles: int) -> int:
             return MAIN
         return MAIN + 1 + articles if inside == MAIN else TEXT - 1 - articles
     named = _BESIDE.sub(" ", f"{names.get('class', '')} {names.get('id', '')}")
-    words = {w.lower() for w in _NAME_WORDS.findall(named)}
-    header = tag == "header" or "header" in words and not words & _TITLE_NAMES
+    header = tag == "header" or any(_names(n, {"header"}) and not _TITLE_NAMES & set(map(str.lower, _NAME_WORDS.findall(n)))
+                                    for n in named.split())
     if (tag in _ASIDE_TAGS or header and inside == TEXT or names.get("role", "").lower() in _ASIDE_ROLES
-            or words & _ASIDE_NAMES or "hidden" in named.split() or _HIDDEN.search(attributes)):
+            or _names(named, _ASIDE_NAMES) or "hidden" in named.split() or _HIDDEN.search(attributes)):
         return ASIDE
     return inside
 
@@ -81,17 +102,18 @@ def page_lines(page: str | None) -> list[tuple[str, int]]:
     """The visible lines of a page in order, each with the part it stands in.
 
     A line is a block's text with character references decoded and white space
-    turned into single spaces. Unclosed and unmatched tags are tolerated.
+    turned into single spaces. Unclosed and unmatched tags are tolerated. As in browsers, a
+    quoted value goes on to the next such quote; if there is none, the tag ends at the next ``>``.
     """
     lines, text, open_, part, articles = [], [], [], TEXT, 0
 
     def flush() -> None:
         line = " ".join(html.unescape("".join(text)).split())
-        if line:
+        if line and part != _UNSEEN:
             lines.append((line, part))
         text.clear()
 
-    for token in _TOKEN.finditer(page or ""):
+    for token in _TOKEN.finditer(f"{page or ''}</>"):  # what ends an unfinished tag
         if token["text"]:
             text.append(token["text"])
             continue
@@ -111,7 +133,7 @@ def page_lines(page: str | None) -> list[tuple[str, int]]:
             elif tag not in _INLINE:
                 flush()
             continue
-        if tag not in _INLINE:
+        if tag not in _INLINE and tag not in _UNSEEN_TAGS:
             flush()
             if open_ and open_[-1][0] == "p" and tag not in _VOID:
                 open_.pop()
@@ -120,7 +142,7 @@ def page_lines(page: str | None) -> list[tuple[str, int]]:
             inner = _part(tag, token["rest"], part, articles)
             if inner != part:
                 flush()
-                articles += _in_article(inner)
+                articles += inner != _UNSEEN and _in_article(inner)
             open_.append((tag, inner))
             part = inner
     flush()
@@ -232,7 +254,7 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     lined = cut.mapInArrow(lines_of, f"id {id_type.simpleString()}, url string, host string, path string, "
                                      "_range int, _guest int, lines array<string>, parts array<int>")
     parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (lined.repartition(parts, "_range").sortWithinPartitions("_range", "_guest", *order)
+    return (lined.repartitionById(parts, F.col("_range") % parts).sortWithinPartitions("_range", "_guest", *order)
             .mapInArrow(compared, f"id {id_type.simpleString()}, url string, text string")
             .withColumnsRenamed({"id": id_col, "url": url_col}))
 

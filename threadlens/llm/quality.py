@@ -13,6 +13,7 @@ the training sample (``SAMPLE_ROWS`` documents at most) reach the driver.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -166,13 +167,14 @@ def fit_quality(docs: DataFrame, text_col: str = "text", sample_rows: int = SAMP
             texts = [t for t in batch.column(0).cast(pa.binary()).to_pylist() if t and t.split()]
             found = [shape_features(t, BUCKETS) for t in texts]
             yield pa.record_batch({
+                "draw": pa.array(map(zlib.crc32, texts), pa.int64()),
                 "pattern": pa.array(map(vote_pattern, texts), pa.int32()),
                 "buckets": pa.array([b.astype(np.int32) for b, _ in found], pa.list_(pa.int32())),
                 "values": pa.array([v for _, v in found], pa.list_(pa.float64()))})
 
     drawn = docs.where(F.pmod(F.xxhash64(text), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
-    samples = (drawn.select(text).mapInArrow(features, "pattern int, buckets array<int>, values array<double>")
-               .limit(sample_rows).collect())
+    samples = (drawn.select(text).mapInArrow(features, "draw bigint, pattern int, buckets array<int>, values array<double>")
+               .orderBy("draw", "pattern", "buckets").limit(sample_rows).collect())  # the same rows every time
     samples = [s for s in samples if s.pattern in labels]
     if not samples:
         return QualityModel(np.zeros(BUCKETS), 30.0, labels)

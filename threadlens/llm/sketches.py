@@ -25,16 +25,15 @@ def add_sketch(df: DataFrame, text_col: str, into: str, words: int = SHINGLE_WOR
     text has an empty sketch. A text of fewer than ``words`` words is one shingle,
     as are null and empty texts, whose sketches are equal.
     """
-    # each step reads the one before as a column, so that nothing is computed per shingle again
-    split = df.withColumn("_words", F.transform(
+    # each step replaces the one before in the same column, so that nothing is computed per shingle again
+    split = df.withColumn(into, F.transform(
         F.split(F.coalesce(F.col(text_col), F.lit("")), _WORD_BREAKS), lambda w: F.xxhash64(w)))
-    last = F.greatest(F.size("_words") - words, F.lit(0))
-    hashed = split.withColumn("_shingles", F.transform(
+    last = F.greatest(F.size(into) - words, F.lit(0))
+    hashed = split.withColumn(into, F.transform(
         F.sequence(F.lit(0), last),
-        lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get(F.col("_words"), i + k) for k in range(words)]), 2)))
-    low = F.filter("_shingles", lambda h: h < int(fraction * _TOP))
-    return (hashed.withColumn(into, F.sort_array(F.array_union(low, F.array(F.array_min("_shingles")))))
-            .drop("_words", "_shingles"))
+        lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get(F.col(into), i + k) for k in range(words)]), 2)))
+    low = F.filter(into, lambda h: h < int(fraction * _TOP))
+    return hashed.withColumn(into, F.sort_array(F.array_union(low, F.array(F.array_min(into)))))
 
 
 def merge_sketches(a: Column, b: Column) -> Column:
@@ -50,3 +49,12 @@ def containment(a: Column, b: Column) -> Column:
 def sketch_text(hashes: Column) -> Column:
     """A sketch as text: 16 hexadecimal digits for each hash."""
     return F.lower(F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), ""))
+
+
+def compare_sketches(df: DataFrame, own: str, *others: str) -> DataFrame:
+    """``df`` with each sketch as text, and ``near_<other>`` telling how much of a text its others have.
+
+    Sketches are replaced by their texts: equal texts have equal ones.
+    """
+    return df.withColumns({f"near_{other}": containment(F.col(own), F.col(other)) for other in others}).withColumns(
+        {sketch: sketch_text(F.col(sketch)) for sketch in (own, *others)})

@@ -155,7 +155,10 @@ def derive_records(responses: DataFrame, id_col: str | None = None) -> DataFrame
 
 
 def write_archive(records: DataFrame, path: str) -> None:
-    """Write derived records as gzipped WARC files, one for each partition."""
+    """Write derived records as WARC files, one for each partition, with every record compressed by itself.
+
+    A reader can so begin at any record.
+    """
     def header(name: str, column: str):
         return F.when(F.col(column).isNotNull(), F.concat(F.lit(f"{name}: "), F.col(column).cast("string"), F.lit("\r\n")))
 
@@ -164,5 +167,15 @@ def write_archive(records: DataFrame, path: str) -> None:
               ("WARC-Refers-To-Target-URI", "target_uri"), ("WARC-Refers-To-Date", "warc_date"),
               ("WARC-Refers-To-Payload-Digest", "refers_to_digest"), ("WARC-Block-Digest", "block_digest"),
               ("Content-Type", "content_type"), ("Content-Length", "content_length")]
-    record = F.concat(F.lit("WARC/1.1\r\n"), *[F.coalesce(header(*f), F.lit("")) for f in fields], F.lit("\r\n"), "block")
-    (records.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path))
+    record = F.concat(F.lit("WARC/1.1\r\n"), *[F.coalesce(header(*f), F.lit("")) for f in fields], F.lit("\r\n"), "block", F.lit("\r\n\r\n"))
+
+    @F.arrow_udf("binary")
+    def compressed(texts: pa.Array) -> pa.Array:
+        """Each record without its last byte, a zero, which the file writer adds."""
+        def member(data: bytes) -> bytes:
+            packed = gzip.compress(data, mtime=0)  # ends with the length, whose last byte is 0 up to 16 MB
+            return (packed if not packed[-1] else packed + gzip.compress(b"", mtime=0))[:-1]
+
+        return pa.array(map(member, texts.cast(pa.binary()).to_pylist()), pa.binary())
+
+    (records.select(compressed(record).cast("string").alias("value")).write.option("lineSep", "\0").text(path))
