@@ -25,7 +25,7 @@ def test_mixture_meets_targets_and_repeats(spark):
     drawn = plan.draw(docs).withColumn("copies", F.size("shards"))
     for r in drawn.groupBy("source").agg(F.first("target").alias("target"), F.max("copies").alias("most"),
                                          F.sum(F.col("copies") * F.col("size")).alias("taken")).collect():
-        assert abs(r.taken - r.target) <= 70 and r.most <= 2
+        assert 0 <= r.target - r.taken <= max(0.005 * r.target, 20) and r.most <= 2
     want = {r.doc_id: r.copies for r in drawn.collect() if r.copies}
     mixed = plan.mix(docs)
     assert mixed.columns == docs.columns
@@ -34,6 +34,29 @@ def test_mixture_meets_targets_and_repeats(spark):
     assert again == {r.doc_id: tuple(r.shards) for r in drawn.collect()}
 
 
+def by_hand(docs, target, places):
+    """Documents in the order of their places, each taken if it fits into what is left."""
+    left, taken = target, []
+    for _, doc, size in sorted((places[doc], doc, size) for doc, size in docs):
+        if size <= left:
+            taken.append(doc)
+            left -= size
+    return taken, left
+
+
+@pytest.mark.parametrize("share", [0.1, 0.3, 0.5, 0.7, 0.95])
+def test_short_documents_fill_what_a_long_one_leaves(spark, share):
+    docs = documents(spark, [(n, "w " * (400 if n % 10 == 0 else 1 + n % 90), "s") for n in range(200)])
+    plan = mixing.plan_mixture(docs, weights=(1.0,), share=share, shards=3)
+    drawn = plan.draw(docs).withColumns({"copies": F.size("shards"), "place": mixing._place(docs, plan.seed)}).collect()
+    size = {r.doc_id: len(r.text.split()) for r in drawn}
+    taken = [r.doc_id for r in drawn if r.copies]
+    want, left = by_hand(size.items(), drawn[0].target, {r.doc_id: r.place for r in drawn})
+    gap = drawn[0].target - sum(size[d] for d in taken)
+    assert set(taken) == set(want) or 0 <= gap < mixing.CLOSE * drawn[0].target and set(taken) <= set(want)
+    assert left <= gap
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = odd_documents(spark)
     drawn = mixing.plan_mixture(docs).draw(docs)

@@ -1,9 +1,12 @@
+import os
 import zlib
 
 import numpy as np
+import pytest
 
 from tests.llm.rows import documents, odd_documents, prose
 from threadlens.llm import shards
+from threadlens.llm.tokens import token_ids
 
 
 def test_slots_are_a_keyed_permutation():
@@ -27,6 +30,29 @@ def test_round_trip_and_resume(spark, tmp_path):
     assert all(r.first_byte == r.slot % 50 * written.stride and r.shard == r.slot // 50 for r in index.values())
 
 
+def test_reordered_documents_raise_an_error(spark, tmp_path):
+    # the order of these rows differs each time they are read
+    docs = documents(spark, [(n, prose(n, 40)) for n in range(60)]).coalesce(1)
+    turned = docs.repartition(1).mapInPandas(_shuffled, docs.schema)
+    with pytest.raises(Exception, match="changed while"):
+        shards.write_shards(turned, str(tmp_path / "shards"), sequence_tokens=64)
+
+
+def _shuffled(frames):
+    for frame in frames:
+        yield frame.sample(frac=1)
+
+
+def test_sequences_equal_the_documents_read_in_slot_order(spark, tmp_path):
+    docs = documents(spark, [(n, prose(n, 30)) for n in range(40)]).coalesce(1)
+    written = shards.write_shards(docs, str(tmp_path / "shards"), sequence_tokens=32, shard_sequences=7)
+    end = (shards.END_ID).to_bytes(4, "little")
+    ids = np.frombuffer(b"".join(token_ids(prose(n, 30), os.environ["TOKENIZER_DIR"]) + end for n in range(40)), "<u4")
+    stream = np.append(ids, [shards.END_ID] * (-len(ids) % 32)).reshape(-1, 32)
+    slots = shards.training_slots(np.arange(len(stream)), len(stream))
+    assert (np.array(list(written.read(spark)))[slots] == stream).all()
+
+
 def test_odd_rows_and_empty_table(spark, tmp_path):
     docs = odd_documents(spark)
     written = shards.write_shards(docs, str(tmp_path / "odd"))

@@ -33,13 +33,14 @@ PIECE_COLUMNS = "piece int, start bigint, length bigint, ids binary"
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 capacity: int = CAPACITY, tokenizer_dir: str | None = None) -> DataFrame:
+                 capacity: int = CAPACITY, tokenizer_dir: str | None = None, id_bytes: int = ID_BYTES) -> DataFrame:
     """Token ids of each document and an end id, in pieces of at most ``capacity``.
 
     ``(id_col, piece, start, length, ids)``: only a document longer than
     ``capacity`` is cut, into full pieces after a first one that may be shorter. A
-    null or empty text has the end id alone. ids are little-endian, 32 bits each; a
-    special token that stands in a text, such as <|endoftext|>, is one id.
+    null or empty text has the end id alone. ids are little-endian, of ``id_bytes`` bytes
+    each (2 hold every id of the vocabulary); a special token that stands in a text, such
+    as <|endoftext|>, is one id.
     """
     folder = tokenizer_folder(tokenizer_dir)
     end = np.array([END_ID], "<u4").tobytes()
@@ -67,7 +68,8 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             id_col: pa.array([d.as_py() for d in docs_], id_type),
             "piece": pa.array((starts + capacity - 1) // capacity, pa.int32()),
             "start": starts, "length": pa.array([len(i) // ID_BYTES for i in ids], pa.int64()),
-            "ids": pa.array(ids, pa.binary())})
+            "ids": pa.array([np.frombuffer(i, "<u4").astype(f"<u{id_bytes}").tobytes() for i in ids] if id_bytes != ID_BYTES
+                            else ids, pa.binary())})
 
     id_type = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(cut, f"`{id_col}` {id_type}, {PIECE_COLUMNS}")
@@ -149,3 +151,10 @@ def pack(pieces: DataFrame, length_col: str = "length", capacity: int = CAPACITY
               .join(begun.withColumn("_length", F.col("_length").cast("bigint")), ["_length", "_strand"]))
     found = placed(F.col("_length"), F.col("_before") + F.col("_rank") - 1)
     return ranked.withColumn("_place", found).select(*kept, "_place.sequence_id", "_place.offset")
+
+
+def whole_sequences(packed: DataFrame) -> DataFrame:
+    """``(sequence_id, ids)``: the token ids of every sequence of :func:`pack`, its pieces side by side."""
+    pieces = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    return packed.groupBy("sequence_id").agg(F.aggregate(
+        pieces, F.lit(b"").cast("binary"), lambda ids, piece: F.concat(ids, piece.ids)).alias("ids"))

@@ -38,12 +38,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document a mixture of the sources by weight takes."""
+    """How many words of every document a mixture of the sources by weight takes, and the shards they go to."""
     docs = _table(spark, tables_dir, "documents")
-    size = F.coalesce(F.regexp_count("text", F.lit(mixing.WORD)), F.lit(0)).cast("bigint")
     return (mixing.plan_mixture(docs).draw(docs)
-            .select("doc_id", size.alias("size"), "source_size", "target", F.size("shards").alias("copies"))
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")))
+            .select("doc_id", mixing.size_of("text").alias("size"), "source_size", "target", "shards")
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards"))
 
 
 def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:

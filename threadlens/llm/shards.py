@@ -29,6 +29,8 @@ SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 16_384
 KEY = 20_240_229
 END_ID = 50_256  # ends each document and fills the last sequence of a partition
+SHARDS_PER_TASK = 16
+_MODULUS = 2 ** 31 - 1
 _ROUNDS = 4
 _SEPARATOR = b"\n"  # the file writer ends each record with one byte
 
@@ -113,8 +115,8 @@ def write_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
     """Write the tokens of ``docs`` to ``path`` in training order.
 
     ``docs`` should come straight from files: it is read twice, first to number the
-    sequences, then to write them, and a partition that changed in between raises an
-    error. Null and empty texts give an end token alone; repeated rows are written as
+    sequences, then to write them, and a partition whose sequences differ in between, be it
+    only in their order, raises an error. Null and empty texts give an end token alone; repeated rows are written as
     often as they occur. An empty table gives no shard.
     """
     spark, folder = docs.sparkSession, tokenizer_folder(tokenizer_dir)
@@ -132,13 +134,15 @@ def write_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
 
     numbered = stored(source.mapInArrow(
         number, "part int, n bigint, tokens int, crc32 bigint, doc_ids array<bigint>")).frame
-    sizes = {r["part"]: r["count"] for r in numbered.groupBy("part").count().collect()}
+    checked = F.sum(F.col("crc32") * (F.col("n") % 1000 + 1) % _MODULUS).alias("check")
+    parts = numbered.groupBy("part").agg(F.count(F.lit(1)).alias("count"), checked).collect()
+    sizes, checks = ({r["part"]: r[name] for r in parts} for name in ("count", "check"))
     starts, total = {}, 0
     for part in sorted(sizes):
         starts[part], total = total, total + sizes[part]
 
     def place(batches):
-        part, first = TaskContext.get().partitionId(), 0
+        part, first, check = TaskContext.get().partitionId(), 0, 0
         for group in _grouped(_sequences(batches, folder, sequence_tokens)):
             if first + len(group) > sizes.get(part, 0):
                 raise ValueError(changed.format(part))
@@ -146,14 +150,17 @@ def write_shards(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
             yield pa.record_batch([pa.array(slots), pa.array((slots // shard_sequences).astype(np.int32)),
                                    pa.array([tokens for _, _, tokens in group], pa.binary())],
                                   ["slot", "shard", "tokens"])
+            check += sum(zlib.crc32(tokens) * (n % 1000 + 1) % _MODULUS for n, (_, _, tokens) in enumerate(group, first))
             first += len(group)
-        if first != sizes.get(part, 0):
+        if (first, check) != (sizes.get(part, 0), checks.get(part, 0)):
             raise ValueError(changed.format(part))
 
     changed = "partition {} of the documents changed while its shards were written"
     shards = max(1, -(-total // shard_sequences))
+    # a task writes one shard, or several where there are thousands
+    per_task = min(SHARDS_PER_TASK, 1 + shards // 1000)
     (source.mapInArrow(place, "slot bigint, shard int, tokens binary")
-     .repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot")
+     .repartitionById(-(-shards // per_task), F.floor(F.col("shard") / per_task).cast("int")).sortWithinPartitions("shard", "slot")
      .select("shard", F.col("tokens").cast("string").alias("value"))
      .write.partitionBy("shard").option("lineSep", _SEPARATOR.decode()).text(path))
 
