@@ -8,7 +8,6 @@ every stage's result to the shared checkpoint folder and reads it back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from threadlens.llm import covering, mixing, packing, quality
 from threadlens.llm.stored import stored
@@ -30,9 +29,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document's tokens and their place in sequences of 2,048."""
-    pieces = packing.token_pieces(docs)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    """Every document's tokens, as 16-bit ids, and their place in sequences of 2,048."""
+    return packing.pack(packing.token_pieces(docs, id_bytes=2))
 
 
 STAGES = [
