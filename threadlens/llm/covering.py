@@ -57,7 +57,7 @@ def fingerprints(docs: DataFrame, text_col: str = "text", shingle_words: int = 3
 
     @F.arrow_udf("bigint")
     def fingerprint(texts: pa.Array) -> pa.Array:
-        found = [simhash(t, shingle_words) for t in texts.cast(pa.binary()).to_pylist()]
+        found = [simhash(t.as_py(), shingle_words) for t in texts.cast(pa.binary())]
         return pa.array(np.array(found, np.uint64).view(np.int64))
 
     return docs.withColumn("fingerprint", fingerprint(F.col(text_col)))

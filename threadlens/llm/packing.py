@@ -48,8 +48,8 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def cut(batches):
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0), batch.column(1).to_pylist()):
-                ids = token_ids(text, folder, special=True) + end
+            for doc, text in zip(batch.column(0), batch.column(1)):
+                ids = token_ids(text.as_py(), folder, special=True) + end
                 total = len(ids) // ID_BYTES
                 start, stop = 0, total % capacity or min(total, capacity)
                 while start < total:

@@ -122,7 +122,7 @@ class QualityModel:
 def _per_text(function: Callable, spark_type: str, arrow_type: pa.DataType) -> Callable:
     @F.arrow_udf(spark_type)
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.array(map(function, texts.cast(pa.binary()).to_pylist()), arrow_type)
+        return pa.array((function(text.as_py()) for text in texts.cast(pa.binary())), arrow_type)
     return apply
 
 

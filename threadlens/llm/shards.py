@@ -89,8 +89,8 @@ def _sequences(batches, folder: str, length: int):
         return np.frombuffer(ids, "<u4").astype("<u2").tobytes()
 
     for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            ids = token_ids(text, folder) + end
+        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            ids = token_ids(text.as_py(), folder) + end
             docs.append(doc)
             buffer.append(ids)
             held += len(ids) // ID_BYTES

@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 import json
 import os
-from array import array
 from functools import lru_cache
 
 import tiktoken
@@ -22,11 +21,9 @@ ID_BYTES = 4
 
 
 @lru_cache(maxsize=4)
-def _encoding(folder: str, special: bool) -> tiktoken.Encoding:
-    added = {}
-    if special:
-        with open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as file:
-            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+def _encoding(folder: str) -> tiktoken.Encoding:
+    with open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     with open(os.path.join(folder, RANK_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
@@ -45,6 +42,5 @@ def token_ids(text: str | None, folder: str, special: bool = False) -> bytes:
     """
     if not text:
         return b""
-    encoding = _encoding(folder, special)
-    ids = encoding.encode(text, allowed_special="all") if special else encoding.encode_ordinary(text)
-    return array("I", ids).tobytes()
+    return _encoding(folder).encode_to_numpy(
+        text, allowed_special="all" if special else set(), disallowed_special=()).astype("<u4", copy=False).tobytes()
