@@ -25,6 +25,18 @@ def test_error_and_winners_equal_dense_ones(corpus_matrix):
     assert found.posts.tolist() == np.bincount(w.argmax(axis=1), minlength=4).tolist()
 
 
+def test_overlap_equals_a_dense_one_whatever_the_scale(corpus_matrix):
+    x, matrix = corpus_matrix
+    h = nmf.fit_nmf(matrix, 25, k=4).h
+    parts = nmf.solve_w(x @ h.T, h @ h.T) * h.sum(axis=1)
+    shares = parts[parts.sum(axis=1) > 0]
+    shares /= shares.sum(axis=1, keepdims=True)
+    found = topic_quality.topic_overlap(matrix, h)
+    np.testing.assert_allclose(found, shares.T @ shares, rtol=1e-9, atol=1e-12)
+    assert found.sum() == pytest.approx(len(shares)) and len(shares) < len(x)
+    np.testing.assert_allclose(topic_quality.topic_overlap(matrix, h * [[1], [2], [5], [9]]), found, rtol=1e-6, atol=1e-9)
+
+
 def test_start_equals_that_of_a_dense_decomposition(corpus_matrix):
     x, matrix = corpus_matrix
     start = topic_quality.exact_start(matrix, 25, k=4)
@@ -67,3 +79,10 @@ def test_term_weights_move_posts_once(spark, small_dir):
     weights = jobs.tfidf(spark, small_dir)
     plan = weights._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_topics_of_real_posts_overlap(spark, small_dir):
+    rows = corpus.topic_overlap(spark, small_dir).collect()
+    found = {(r.topic_a, r.topic_b): r.overlap for r in rows}
+    assert len(rows) == 100 and all(found[a, b] == found[b, a] >= 0 for a, b in found)
+    assert 0 < sum(found.values()) <= jobs.cleaned_posts(spark, small_dir).count() + 1e-6

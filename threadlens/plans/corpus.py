@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators import cleaning, enrich, reports, sentiment, timeseries
+from threadlens.operators import cleaning, enrich, features, reports, sentiment, timeseries, word_moods
 from threadlens.plans import jobs, topics
 from threadlens.sources import landing, store
 from threadlens.session import checkpoint_dir, warehouse_root
@@ -86,6 +86,11 @@ def topic_count_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        read_table(spark, tables_dir, "stop_words"), (5, 10, 15, 20))
 
 
+def topic_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the fitted topics share posts, which one topic per post hides."""
+    return topics.overlap_table(_model(spark, tables_dir))
+
+
 def nmf_reconstruction_bound(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How close the fitted model comes to the best possible reconstruction."""
     return topics.bound_fit(jobs.cleaned_posts(spark, tables_dir), read_table(spark, tables_dir, "stop_words"))
@@ -110,6 +115,20 @@ def community_sentiment_daily(spark: SparkSession, tables_dir: str) -> DataFrame
         _with_sentiment(spark, tables_dir, jobs.cleaned_posts(spark, tables_dir)))
 
 
+def community_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that the lexicon lacks, with the mood of the posts that use them in each community."""
+    checkpoint_dir(spark)
+    scored = _with_sentiment(spark, tables_dir, jobs.cleaned_posts(spark, tables_dir))
+    post = F.struct("post_id", "subreddit", "sentiment_score").alias("post")
+    tokens = features.tokenize(scored.select(post, "document"), read_table(spark, tables_dir, "stop_words"),
+                               "post").select("post.*", "tokens").checkpoint()
+    vocabulary = topics.local_vocabulary(spark, features.build_vocabulary(
+        features.term_stats(features.ngram_terms(tokens)), tokens.count()), features.MAX_FEATURES)
+    known = read_table(spark, tables_dir, "lexicon").select(F.col("token").alias("word"))
+    words = vocabulary.select(F.col("term").alias("word")).where(~F.contains("word", F.lit(" ")))
+    return word_moods.word_moods(tokens, F.broadcast(words.join(known, "word", "left_anti")))
+
+
 def topic_volume(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Daily volume and spikes of the fitted topics, without scoring sentiment.
 

@@ -160,6 +160,13 @@ def diagnostics(model: TopicModel) -> DataFrame:
                                  model.n_terms, model.n_topics)
 
 
+def overlap_table(model: TopicModel) -> DataFrame:
+    """``(topic_a, topic_b, overlap)`` for all ordered pairs of the model's topics."""
+    found = topic_quality.topic_overlap(model.matrix, model.fit.h)
+    return model.vocabulary.sparkSession.createDataFrame(
+        [(a, b, float(overlap)) for (a, b), overlap in np.ndenumerate(found)], "topic_a int, topic_b int, overlap double")
+
+
 def singular_values(model: TopicModel) -> np.ndarray:
     return model.fit.start.singular_values if model.fit.start else np.array([])
 
