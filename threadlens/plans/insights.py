@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators import audience, backtest, change_points, cleaning, emerging, search, sessions
+from threadlens.operators import audience, backtest, change_points, cleaning, emerging, search, seasonal, sessions, votes
 from threadlens.plans import jobs
 from threadlens.session import checkpoint_dir, warehouse_root
 from threadlens.sources import store
@@ -46,6 +46,11 @@ def volume_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_points.change_points(jobs.community_volume(spark, tables_dir))
 
 
+def seasonal_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a community had more posts than its level and weekday explain."""
+    return seasonal.seasonal_spikes(jobs.community_volume(spark, tables_dir))
+
+
 def emerging_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms of the last week that rose beyond chance."""
     checkpoint_dir(spark)
@@ -78,6 +83,16 @@ def community_overlap(spark: SparkSession, tables_dir: str, store_root: str | No
     return audience.shared_authors(daily.withColumn("period", periods), ["period"])
 
 
+def score_percentiles(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Vote percentiles of every community, by month and overall, from stored daily summaries."""
+    posts = cleaning.dedup_posts(jobs.raw_posts(spark, tables_dir).select(
+        "post_id", "ingest_seq", "subreddit", "score", cleaning.utc_date_of_timestamp("created_utc").alias("post_date")))
+    with store.new_run(spark, store_root or warehouse_root(spark)) as run:
+        daily = run.write("community_scores", votes.daily_scores(posts))
+    periods = F.explode(F.array(F.date_format("post_date", "yyyy-MM"), F.lit("all")))
+    return votes.score_percentiles(daily.withColumn("period", periods), ["period", "subreddit"])
+
+
 def spike_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every community's days: was a spike flagged on the day itself, and does it still hold?"""
     dated, _ = split_undated(jobs.submissions(spark, tables_dir))

@@ -109,6 +109,10 @@ SELECT a.period, a.subreddit AS subreddit_a, b.subreddit AS subreddit_b, a.n + b
 FROM sizes a JOIN sizes b ON a.period = b.period AND a.subreddit < b.subreddit
 LEFT JOIN both_ x ON x.period = a.period AND x.subreddit_a = a.subreddit AND x.subreddit_b = b.subreddit"""
 
+# the scores themselves, from which exact ranks follow; the job's percentiles are estimates
+COMMUNITY_SCORES_SQL = f"""WITH {CLEANING_CTES}
+SELECT unnest([strftime(created_utc, '%Y-%m'), 'all']) AS period, subreddit, score FROM deduped"""
+
 INSIGHTS_SQL = {
     "post_search": POST_SEARCH_SQL,
     "author_sessions": AUTHOR_SESSIONS_SQL,
