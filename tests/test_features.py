@@ -60,6 +60,37 @@ def test_tfidf_golden(spark):
     assert all(math.isclose(v, 1.0) for v in per_post.values())
 
 
+def _steps(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_packed_counts_equal_grouped_ones_without_a_shuffle(spark):
+    rows = [("1", ["a", "b", "a", "b"]), ("2", []), (None, ["b"]), ("3", ["c", "c", "c"])]
+    tokens = spark.createDataFrame(rows, "post_id string, tokens array<string>").coalesce(1)
+    packed = features.ngram_terms(tokens, packed=True)
+    assert [r.post_id for r in packed.collect()] == ["1", "2", None, "3"]
+    counts = features.ngram_terms(tokens)
+    assert sorted(map(str, features.unpack_terms(packed).collect())) == sorted(map(str, counts.collect()))
+    assert sorted(features.term_stats(packed).collect()) == sorted(features.term_stats(counts).collect())
+    assert "Aggregate" not in _steps(packed) and "Exchange" not in _steps(packed)
+
+
+def test_packed_weights_equal_grouped_ones_without_a_shuffle(spark):
+    tokens, counts, vocab = _setup(spark)
+    packed = features.tfidf(features.ngram_terms(tokens, packed=True), vocab, len(DOCS))
+    assert "Window" not in _steps(packed) and "Exchange" not in _steps(packed)
+    grouped = {r.post_id: r for r in features.pack_rows(features.tfidf(counts, vocab, len(DOCS))).collect()}
+    for row in features.pack_rows(packed).collect():
+        same = grouped.get(row.post_id)
+        assert row.term_ids == (same.term_ids if same else [])
+        assert all(math.isclose(a, b, rel_tol=1e-12) for a, b in zip(row.weights, same.weights if same else []))
+    assert packed.count() == len(DOCS)
+
+
+def test_term_queries_count_posts_where_they_lie(spark, odd_dir):
+    assert "Aggregate" not in _steps(jobs.ngram_terms(spark, odd_dir)).split("MapInArrow")[0]
+
+
 def test_vocabulary_cap_ties_by_term(spark):
     stats = spark.createDataFrame([("b", 5, 10), ("a", 5, 10), ("c", 5, 11), ("d", 5, 9)],
                                   "term string, df bigint, cf bigint")

@@ -78,7 +78,7 @@ def test_fit_lies_between_its_start_and_the_best(spark, small_dir):
 def test_term_weights_move_posts_once(spark, small_dir):
     weights = jobs.tfidf(spark, small_dir)
     plan = weights._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("Exchange hashpartitioning") == 0
 
 
 def test_topics_of_real_posts_overlap(spark, small_dir):
