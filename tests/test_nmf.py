@@ -132,3 +132,14 @@ def test_fit_on_blocks_equals_fit_on_rows(spark, planted):
     assert w_rows.keys() == w_blocks.keys()
     assert all(np.allclose(w_rows[p], w_blocks[p]) for p in w_rows)
     blocks.unpersist()
+
+
+def test_diagnostics_join_posts_not_their_terms(spark):
+    packed = spark.createDataFrame([("a", [0, 1], [0.6, 0.8]), ("b", [1], [1.0])],
+                                   "post_id string, term_ids array<int>, weights array<double>")
+    weights = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0]), ("c", [0.5, 0.0])],
+                                    "post_id string, weights array<double>")
+    terms = spark.createDataFrame([(0, [0.6, 0.0]), (1, [0.0, 1.0])], "term_id int, weights array<double>")
+    found = nmf.model_diagnostics(packed, weights, terms, 3, 2, 2)
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert abs(found.first().reconstruction_error - (0.8 ** 2 + 0.3 ** 2) ** 0.5) < 1e-12

@@ -498,8 +498,27 @@ def _dot(a: Column, b: Column) -> Column:
 def _gram(df: DataFrame, col: str, k: int) -> Column:
     """Scalar subquery: the k x k sums of outer products of an array column."""
     v = F.col(col)
-    sums = [F.sum(v[s] * v[t]) for s in range(k) for t in range(k)]
-    return df.select(F.array(*sums)).scalar()
+    sums = {(s, t): F.sum(v[s] * v[t]) for s in range(k) for t in range(s, k)}
+    named = df.select(*[total.alias(f"_{s}_{t}") for (s, t), total in sums.items()])
+    return named.select(F.array(*[f"_{min(s, t)}_{max(s, t)}" for s in range(k) for t in range(k)])).scalar()
+
+
+def _projections(packed: DataFrame, h: np.ndarray, id_col: str) -> DataFrame:
+    """``(post_id, squares, products)``: each row's squared norm and its products with the rows of H."""
+    shared = packed.sparkSession.sparkContext.broadcast(h)
+    schema = T.StructType([packed.schema[id_col], T.StructField("squares", T.DoubleType()),
+                           T.StructField("products", T.ArrayType(T.DoubleType()))])
+
+    def run(batches):
+        for batch in batches:
+            rows, idx, data, n = _csr(batch)
+            products = times_dense(rows, idx, data, n, shared.value)
+            offsets = pa.array(np.arange(n + 1, dtype=np.int32) * products.shape[1])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(id_col), pa.array(np.bincount(rows, data * data, n)),
+                 pa.ListArray.from_arrays(offsets, pa.array(products.ravel()))], names=schema.names)
+
+    return packed.select(id_col, "term_ids", "weights").mapInArrow(run, schema)
 
 
 def model_diagnostics(packed: DataFrame, doc_topics: DataFrame, term_topics: DataFrame,
@@ -510,23 +529,23 @@ def model_diagnostics(packed: DataFrame, doc_topics: DataFrame, term_topics: Dat
     ``packed`` holds the sparse rows of X, ``doc_topics`` ``(post_id, weights)``
     for every post (posts without terms included) and ``term_topics``
     ``(term_id, weights)`` the columns of H. Uses
-    ||X - WH||^2 = ||X||^2 - 2 <X, WH> + <W^T W, H H^T>.
+    ||X - WH||^2 = ||X||^2 - 2 <X H^T, W> + <W^T W, H H^T>, so that only ``k``
+    products per post meet the post's topics, not its terms.
     """
-    x2 = packed.select(F.sum(F.aggregate("weights", F.lit(0.0), lambda a, x: a + x * x))).scalar()
-    entries = (packed.join(doc_topics.withColumnRenamed("weights", "_w"), id_col)
-               .select("_w", F.explode(F.arrays_zip("term_ids", "weights")).alias("_e"))
-               .select("_w", F.col("_e.term_ids").alias("term_id"), F.col("_e.weights").alias("x")))
-    hcols = term_topics.withColumnRenamed("weights", "_h")
-    cross = entries.join(hcols, "term_id").select(F.sum(F.col("x") * _dot(F.col("_w"), F.col("_h")))).scalar()
+    columns = term_topics.select("term_id", "weights").collect()  # a capped vocabulary's
+    h = np.zeros((k, 1 + max((r.term_id for r in columns), default=0)))
+    for r in columns:
+        h[:, r.term_id] = r.weights
+    met = _projections(packed, h, id_col).join(doc_topics.select(id_col, "weights"), id_col, "left")
+    sums = met.select(F.struct(F.sum("squares").alias("x2"), F.sum(_dot(F.col("products"), F.col("weights"))).alias("cross"))).scalar()
     gw = _gram(doc_topics, "weights", k)
-    gh = _gram(term_topics, "weights", k)
     nd = F.lit(n_documents) if isinstance(n_documents, int) else n_documents
     nt = F.lit(n_terms) if isinstance(n_terms, int) else n_terms
     parts = packed.sparkSession.range(1).select(
-        nd.cast("long").alias("n_documents"), nt.cast("long").alias("n_terms"),
-        F.coalesce(x2, F.lit(0.0)).alias("_x2"), F.coalesce(cross, F.lit(0.0)).alias("_cross"),
-        gw.alias("_gw"), gh.alias("_gh"))
-    err2 = F.col("_x2") - F.lit(2.0) * F.col("_cross") + F.coalesce(_dot(F.col("_gw"), F.col("_gh")), F.lit(0.0))
+        nd.cast("long").alias("n_documents"), nt.cast("long").alias("n_terms"), sums.alias("_sums"), gw.alias("_gw"))
+    gh = F.array(*[F.lit(float(x)) for x in (h @ h.T).ravel()])
+    err2 = (F.coalesce("_sums.x2", F.lit(0.0)) - F.lit(2.0) * F.coalesce("_sums.cross", F.lit(0.0))
+            + F.coalesce(_dot(F.col("_gw"), gh), F.lit(0.0)))
     return parts.select(
         "n_documents", "n_terms", F.lit(k).cast("int").alias("n_topics"),
         F.sqrt(F.greatest(err2, F.lit(0.0))).alias("reconstruction_error"))
