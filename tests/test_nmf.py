@@ -143,3 +143,14 @@ def test_diagnostics_join_posts_not_their_terms(spark):
     found = nmf.model_diagnostics(packed, weights, terms, 3, 2, 2)
     assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
     assert abs(found.first().reconstruction_error - (0.8 ** 2 + 0.3 ** 2) ** 0.5) < 1e-12
+
+
+def test_matrix_keeps_the_terms_of_a_post_without_an_id(spark):
+    from threadlens.plans import topics
+
+    posts = spark.createDataFrame([("a", "red fox"), (None, "red fox"), ("b", "red"), ("c", "")],
+                                  "post_id string, document string")
+    stops = spark.createDataFrame([], "word string")
+    _, matrix, n_docs = topics.build_matrix(posts, stops, min_df=1, max_df=1.0)
+    found = {r.post_id: r.term_ids for r in matrix.collect()}
+    assert n_docs == 4 and found["c"] == [] and len(found[None]) == 3 and found[None] == found["a"]
