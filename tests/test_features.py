@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from threadlens.operators import features, heavy_terms
@@ -75,6 +76,19 @@ def test_packed_counts_equal_grouped_ones_without_a_shuffle(spark):
     assert "Aggregate" not in _steps(packed) and "Exchange" not in _steps(packed)
 
 
+def test_tokens_are_counted_and_weighed_like_grouped_terms(spark):
+    rows = [("1", ["a1", "b1", "a1", "b1"]), ("2", []), ("3", ["b1"]), ("4", ["b1", "a1"])]
+    tokens = spark.createDataFrame(rows, "post_id string, tokens array<string>")
+    counts = features.ngram_terms(tokens)
+    stats = features.term_stats(tokens)
+    assert sorted(stats.collect()) == sorted(features.term_stats(counts).collect())
+    vocab = features.build_vocabulary(stats, 4, min_df=2, max_df=1.0)
+    found = {(r.post_id, r.term_id): r.weight
+             for r in features.unpack_rows(features.tfidf(tokens, vocab, 4)).collect()}
+    assert found == pytest.approx({(r.post_id, r.term_id): r.weight
+                                   for r in features.tfidf(counts, vocab, 4).collect()})
+
+
 def test_packed_weights_equal_grouped_ones_without_a_shuffle(spark):
     tokens, counts, vocab = _setup(spark)
     packed = features.tfidf(features.ngram_terms(tokens, packed=True), vocab, len(DOCS))
