@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pyarrow.parquet as pq
 import pytest
 
 from threadlens.sources import store
@@ -19,6 +20,12 @@ def test_round_trip_keeps_types_and_replaces(spark, tmp_path):
     assert store.load_table(spark, root, "topic_volume").count() == 1
 
 
+def test_stored_tables_are_compressed_with_zstandard(spark, tmp_path):
+    store.write_table(spark.createDataFrame([("a",)], "k string"), str(tmp_path), "t")
+    files = [pq.ParquetFile(f).metadata for f in tmp_path.glob("t/*/*.parquet")]
+    assert {f.row_group(0).column(0).compression for f in files if f.num_rows} == {"ZSTD"}
+
+
 def test_a_run_that_stops_changes_no_table(spark, tmp_path):
     root = str(tmp_path / "tables")
     df = spark.createDataFrame([(1,), (2,)], "x int")

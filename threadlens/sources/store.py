@@ -1,11 +1,11 @@
 """Result tables, kept by run.
 
 Every table under a root folder is an ordinary Parquet table partitioned by ``run_id``,
-and each run writes partitions of its own, so runs that overlap never touch each
-other's rows. When all its tables are written, a run adds one row to the table
-``runs``. Readers take the run that finished last among those that hold every table
-they ask for: tables read together belong together, and a run that fails or is still
-under way is never seen.
+compressed with Zstandard because texts take most of the space. Each run writes
+partitions of its own, so runs that overlap never touch each other's rows. When all
+its tables are written, a run adds one row to the table ``runs``. Readers take the run
+that finished last among those that hold every table they ask for: tables read together
+belong together, and a run that fails or is still under way is never seen.
 
 Partitions of failed or superseded runs stay on disk until someone deletes them;
 :func:`finished_runs` lists the partitions still in use.
@@ -76,7 +76,7 @@ class Run:
             raise ValueError("'runs' and 'run_id' are the names that tell runs apart")
         counted = Observation(f"rows_{name}")
         (df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-         .parquet(f"{self.root}/{name}/run_id={self.run_id}"))
+         .option("compression", "zstd").parquet(f"{self.root}/{name}/run_id={self.run_id}"))
         return int(counted.get["rows"])
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
